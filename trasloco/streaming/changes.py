@@ -1,0 +1,62 @@
+"""Keyed result tables kept up to date by streaming and incremental jobs.
+
+A table is a folder of change sets, one per micro-batch or load batch,
+written to ``<path>/batch_id=<n>``.  Writing a batch again replaces the same
+folder, so a batch replayed after a failure or restart never adds rows twice.
+The current table is derived with Spark: the newest change per key
+(replacing changes), or the sum of all partial aggregates (additive changes).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+from trasloco.operators.dedup import keep_max
+
+BATCH_COL = "batch_id"
+
+
+def batch_path(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/{BATCH_COL}={int(batch_id)}"
+
+
+def write_changes(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write the change set of one batch (replacing an earlier attempt of the same batch)."""
+    df.write.mode("overwrite").parquet(batch_path(path, batch_id))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(conf).exists(p))
+
+
+def read_changes(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All change sets with their batch id; empty when nothing was written yet."""
+    full = StructType(list(schema.fields)).add(BATCH_COL, LongType())
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
+
+
+def latest_per_key(changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Current table of replacing changes: per key, the row of the newest batch."""
+    return keep_max(changes, keys, [F.col(BATCH_COL)], list(columns))
+
+
+def applied_batches(changes: DataFrame) -> DataFrame:
+    return changes.select(BATCH_COL).distinct()
+
+
+def is_applied(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """True when the change set of ``batch_id`` was written completely."""
+    return path_exists(spark, batch_path(path, batch_id) + "/_SUCCESS")
+
+
+def sum_columns(cols: Sequence[str]) -> list[Column]:
+    return [F.sum(c).alias(c) for c in cols]
