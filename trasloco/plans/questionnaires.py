@@ -85,8 +85,9 @@ def answer_text(tipo: Column) -> Column:
 def build_answer_export(qs: DataFrame) -> DataFrame:
     rows = qs.select("RSQS_Id", "DMND_Id", "NumeroOpzione", "DMND_Tipo",
                      answer_text(F.col("DMND_Tipo")).alias("answer"))
-    return keep_min(rows, ["RSQS_Id", "DMND_Id", "NumeroOpzione"], [F.col("DMND_Tipo"), F.col("answer")],
-                    ["DMND_Tipo", "answer"])
+    # a key seen with different answers keeps a non-null one, the smallest
+    return keep_min(rows, ["RSQS_Id", "DMND_Id", "NumeroOpzione"],
+                    [F.col("DMND_Tipo"), F.col("answer").isNull(), F.col("answer")], ["DMND_Tipo", "answer"])
 
 
 def answer_export(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,7 +133,9 @@ def build_survey_responses(qs: DataFrame) -> DataFrame:
     rows = qs.where((F.col("QSTN_Tipo") == SURVEY) & F.col("RSQS_DataFine").isNotNull()).select(
         "RSQS_Id", "DMND_Id", "RSQS_PRSN_Id", "RSQS_QSTN_Id", "DMND_Tipo", "NumeroOpzione", "TestoOpzione",
         "Valore", "TestoLibero", "Numero").distinct()
-    item = F.struct(F.col("NumeroOpzione").alias("n"), strip_ws("TestoOpzione").alias("opt"),
+    # options in NumeroOpzione order; rows without a number come last
+    item = F.struct(F.col("NumeroOpzione").isNull().alias("nn"), F.col("NumeroOpzione").alias("n"),
+                    strip_ws("TestoOpzione").alias("opt"),
                     F.col("Valore").alias("val"), F.col("TestoLibero").alias("free"), F.col("Numero").alias("num"))
     g = rows.groupBy("RSQS_Id", "DMND_Id").agg(
         F.min("RSQS_PRSN_Id").alias("RSQS_PRSN_Id"), F.min("RSQS_QSTN_Id").alias("RSQS_QSTN_Id"),
@@ -146,8 +149,8 @@ def build_survey_responses(qs: DataFrame) -> DataFrame:
     value = (
         F.when(tipo.isin(CHOICE, DROPDOWN), F.array_join(opts, JOIN))
         .when(tipo == RATING, F.array_join(ratings, JOIN))
-        .when(tipo == TEXT, F.coalesce(F.element_at(free, 1)["free"], F.lit("")))
-        .when(tipo == NUMBER, double_text(F.element_at(nums, 1)["num"]))
+        .when(tipo == TEXT, F.coalesce(F.try_element_at(free, F.lit(1))["free"], F.lit("")))
+        .when(tipo == NUMBER, double_text(F.try_element_at(nums, F.lit(1))["num"]))
     )
     return g.select("RSQS_Id", "DMND_Id", "RSQS_PRSN_Id", "RSQS_QSTN_Id", "DMND_Tipo", value.alias("value"))
 
@@ -340,7 +343,7 @@ def container_courses(spark: SparkSession, source_dir: str) -> DataFrame:
 LAST_ATTEMPTS_SQL = r"""
 SELECT RSQS_PRSN_Id, RSQS_QSTN_Id, RSQS_Id, RSQS_DataInizio, RSQS_DataFine FROM qs_risposta
 WHERE RSQS_IndirizzoIPEnd IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY RSQS_PRSN_Id, RSQS_QSTN_Id ORDER BY RSQS_DataInizio DESC, RSQS_Id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY RSQS_PRSN_Id, RSQS_QSTN_Id ORDER BY RSQS_DataInizio DESC, RSQS_Id DESC, RSQS_DataFine DESC NULLS LAST) = 1
 """
 
 REPEATED_ATTEMPTS_SQL = r"""
@@ -353,7 +356,8 @@ SELECT RSQS_QSTN_Id, RSQS_PRSN_Id, LKQD_NumeroDomanda, DMND_Id, DMND_Tipo, RSQS_
   coalesce((epoch_ms(RSQS_DataInizio) // 1000), 0) AS time_start, coalesce((epoch_ms(RSQS_DataFine) // 1000), 0) AS time_end
 FROM qs_risposta
 WHERE RSQS_QSRD_Id IS NOT NULL AND RSQS_Id IN (SELECT RSQS_Id FROM (""" + LAST_ATTEMPTS_SQL + r"""))
-QUALIFY row_number() OVER (PARTITION BY RSQS_QSTN_Id, RSQS_PRSN_Id, LKQD_NumeroDomanda ORDER BY DMND_Id) = 1
+QUALIFY row_number() OVER (PARTITION BY RSQS_QSTN_Id, RSQS_PRSN_Id, LKQD_NumeroDomanda
+                           ORDER BY DMND_Id, DMND_Tipo NULLS FIRST, RSQS_Id NULLS FIRST) = 1
 """
 
 SURVEY_ANSWERS_SQL = r"""
@@ -364,19 +368,22 @@ FROM qs_risposta WHERE RSQS_QSRD_Id IS NULL AND RSQS_DataFine IS NOT NULL GROUP
 """
 
 ANSWER_EXPORT_SQL = r"""
-SELECT RSQS_Id, DMND_Id, NumeroOpzione, min(DMND_Tipo) AS DMND_Tipo, min(answer) AS answer FROM (
+SELECT RSQS_Id, DMND_Id, NumeroOpzione, DMND_Tipo, answer FROM (
   SELECT RSQS_Id, DMND_Id, NumeroOpzione, DMND_Tipo,
     CASE DMND_Tipo WHEN 3 THEN coalesce(TestoLibero, TestoOpzione) WHEN 4 THEN TestoOpzione
       WHEN 1 THEN TestoOpzione || '@@@' || CAST(Valore AS VARCHAR) WHEN 5 THEN TestoLibero
       WHEN 2 THEN CAST(Numero AS VARCHAR) END AS answer
   FROM qs_risposta)
-GROUP BY RSQS_Id, DMND_Id, NumeroOpzione
+QUALIFY row_number() OVER (PARTITION BY RSQS_Id, DMND_Id, NumeroOpzione
+                           ORDER BY DMND_Tipo NULLS FIRST, answer IS NULL, answer) = 1
 """
 
 QUIZ_ATTEMPT_PLAN_SQL = r"""
-SELECT DISTINCT RSQS_Id, DMND_Id, NumeroOpzione, RSQS_PRSN_Id, RSQS_QSTN_Id, LKQD_NumeroDomanda,
+SELECT RSQS_Id, DMND_Id, NumeroOpzione, RSQS_PRSN_Id, RSQS_QSTN_Id, LKQD_NumeroDomanda,
   NumeroOpzione - 1 AS choice, CASE WHEN DMND_Tipo = 3 THEN isCorretta END AS correct
 FROM qs_risposta WHERE QSTN_Tipo IN (5, 7) AND RSQS_DataFine IS NOT NULL AND NumeroOpzione IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY RSQS_Id, DMND_Id, NumeroOpzione
+  ORDER BY RSQS_PRSN_Id NULLS FIRST, RSQS_QSTN_Id NULLS FIRST, LKQD_NumeroDomanda NULLS FIRST, correct NULLS FIRST) = 1
 """
 
 SURVEY_RESPONSES_SQL = r"""
@@ -388,16 +395,16 @@ WITH r AS (
   SELECT RSQS_Id, DMND_Id, min(RSQS_PRSN_Id) AS RSQS_PRSN_Id, min(RSQS_QSTN_Id) AS RSQS_QSTN_Id, min(DMND_Tipo) AS DMND_Tipo
   FROM r GROUP BY ALL
 ), c AS (
-  SELECT RSQS_Id, DMND_Id, string_agg(opt, ';;;' ORDER BY pos, opt) AS v
+  SELECT RSQS_Id, DMND_Id, string_agg(opt, ';;;' ORDER BY pos NULLS LAST, opt) AS v
   FROM (SELECT RSQS_Id, DMND_Id, opt, min(NumeroOpzione) AS pos FROM r WHERE opt IS NOT NULL GROUP BY ALL) GROUP BY ALL
 ), rt AS (
-  SELECT RSQS_Id, DMND_Id, string_agg(opt || '@@@' || CAST(Valore AS VARCHAR), ';;;' ORDER BY NumeroOpzione, opt, Valore) AS v
+  SELECT RSQS_Id, DMND_Id, string_agg(opt || '@@@' || CAST(Valore AS VARCHAR), ';;;' ORDER BY NumeroOpzione NULLS LAST, opt NULLS FIRST, Valore NULLS FIRST) AS v
   FROM r GROUP BY ALL
 ), tx AS (
-  SELECT RSQS_Id, DMND_Id, first(TestoLibero ORDER BY NumeroOpzione NULLS FIRST, opt NULLS FIRST, Valore NULLS FIRST, TestoLibero) AS v
+  SELECT RSQS_Id, DMND_Id, first(TestoLibero ORDER BY NumeroOpzione NULLS LAST, opt NULLS FIRST, Valore NULLS FIRST, TestoLibero) AS v
   FROM r WHERE TestoLibero IS NOT NULL GROUP BY ALL
 ), nm AS (
-  SELECT RSQS_Id, DMND_Id, CAST(first(Numero ORDER BY NumeroOpzione NULLS FIRST, opt NULLS FIRST) AS VARCHAR) AS v
+  SELECT RSQS_Id, DMND_Id, CAST(first(Numero ORDER BY NumeroOpzione NULLS LAST, opt NULLS FIRST, Valore NULLS FIRST, TestoLibero NULLS FIRST, Numero) AS VARCHAR) AS v
   FROM r WHERE Numero IS NOT NULL GROUP BY ALL
 )
 SELECT g.RSQS_Id, g.DMND_Id, g.RSQS_PRSN_Id, g.RSQS_QSTN_Id, g.DMND_Tipo,
