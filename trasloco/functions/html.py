@@ -9,9 +9,11 @@ is built from Spark expressions.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -20,6 +22,10 @@ from trasloco.functions.text import col_of, strip_ws
 
 TITLE_CUT = 100
 
+# The UDF below and its helpers are shipped to the Python workers by value,
+# so workers need only the standard library and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class _TextCollector(HTMLParser):
     """Collects the document text and the text of every <strong> element."""

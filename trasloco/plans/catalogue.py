@@ -192,3 +192,16 @@ SELECT a.IdCommunity, a.Id_Path, a.name, p.CMNT_nome AS category,
   a.is_diary
 FROM allc a LEFT JOIN comunita p ON p.CMNT_id = a.par
 """
+
+
+def cohort_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohorts to create on the target, one per organisation, with their member
+    courses (every course of the organisation's communities)."""
+    s = Source(spark, source_dir)
+    courses = courses_of(s)
+    orgs = s.comunita.select(F.col("CMNT_id").alias("IdCommunity"), "CMNT_ORGN_id")
+    j = courses.join(orgs, "IdCommunity", "inner")
+    return j.select(
+        F.concat(F.lit("org_"), F.col("CMNT_ORGN_id").cast("string")).alias("cohort_idnumber"),
+        F.concat(F.lit("Organizzazione "), F.col("CMNT_ORGN_id").cast("string")).alias("cohort_name"),
+        "IdCommunity", "Id_Path", "shortname")

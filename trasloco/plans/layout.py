@@ -289,3 +289,18 @@ SELECT Id, source, position,
   TRY_CAST(nullif(regexp_extract(href, '[?&]idCommunity=([^&#]*)', 1), '') AS BIGINT) AS idCommunity
 FROM a WHERE TRY_CAST(nullif(regexp_extract(href, '[?&]idFile=([^&#]*)', 1), '') AS BIGINT) IS NOT NULL
 """
+
+
+def path_materials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files used by path material items, one row per community and file, plus
+    files linked only from the lesson diary of a known community."""
+    s = Source(spark, source_dir)
+    mat = s.ep_subactivity.where(F.col("CodeModule") == "SRVMATER").select(
+        "IdCommunity", F.col("IdObjectLong").alias("idFile")).distinct()
+    o = s.orario.select("EVNT_CMNT_id", F.explode(anchor_hrefs("PREV_ProgrammaSvolto")).alias("href"))
+    diary = o.select(F.col("EVNT_CMNT_id").alias("IdCommunity"),
+                     url_param("href", "idFile").try_cast("long").alias("idFile")).where(
+        F.col("idFile").isNotNull()).distinct()
+    known = s.comunita.select(F.col("CMNT_id").alias("IdCommunity"))
+    diary_only = diary.join(known, "IdCommunity", "left_semi").join(mat, ["IdCommunity", "idFile"], "left_anti")
+    return mat.withColumn("source", F.lit("path")).unionByName(diary_only.withColumn("source", F.lit("diary")))

@@ -182,15 +182,15 @@ def join_receipts(accounts: DataFrame, receipts: DataFrame) -> DataFrame:
     by_mail = receipts.where(F.col("email").isNotNull()).groupBy("email").agg(
         F.min("id").alias("_id_mail"))
     out = accounts.join(by_user, "username", "left").join(by_mail, "email", "left")
-    out = out.withColumn("moodle_user_id", F.coalesce("_id_user", "_id_mail"))
-    return out.select(*accounts.columns, "moodle_user_id")
+    out = out.withColumn("target_user_id", F.coalesce("_id_user", "_id_mail"))
+    return out.select(*accounts.columns, "target_user_id")
 
 
 def build_users_to_delete(accounts: DataFrame, target_accounts: DataFrame, block_size: int = 100) -> DataFrame:
     """Target accounts (id, username) of our users, in blocks for deletion."""
     present = target_accounts.join(accounts.select("username"), "username", "left_semi")
-    present = present.select(F.col("id").alias("moodle_user_id"), "username")
-    return with_blocks(present, [], ["moodle_user_id"], block_size, "block_id", "idx")
+    present = present.select(F.col("id").alias("target_user_id"), "username")
+    return with_blocks(present, [], ["target_user_id"], block_size, "block_id", "idx")
 
 
 # Reference SQL (DuckDB dialect) stating what the account queries return.
@@ -241,3 +241,11 @@ SELECT PRSN_id, tax_code,
   coalesce(regexp_full_match(tax_code, '[A-Z]{6}[0-9]{2}[A-Z][0-9]{2}[A-Z][0-9]{3}[A-Z]'), false) AS valid
 FROM (SELECT PRSN_id, upper(regexp_replace(PRSN_codFiscale, '^\s+|\s+$', '', 'g')) AS tax_code FROM persona)
 """
+
+
+def build_pending_blocks(courses: DataFrame, created: DataFrame) -> DataFrame:
+    """Courses already created on the target (``created``: IdCommunity, Id_Path,
+    target_id, blocks_loaded) whose content blocks are still to load."""
+    c = created.where(F.col("target_id").isNotNull() & ~F.coalesce(F.col("blocks_loaded"), F.lit(False)))
+    return courses.join(c.select("IdCommunity", "Id_Path", "target_id"), ["IdCommunity", "Id_Path"], "inner").select(
+        "IdCommunity", "Id_Path", "shortname", "target_id")
