@@ -329,3 +329,13 @@ SELECT RLPC_TPRL_id, max(RLPC_TPRL_nome) AS TPRL_nome, count(*) AS rows, count(D
   CAST(dense_rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rank
 FROM ruolo_persona_comunita GROUP BY RLPC_TPRL_id
 """
+
+
+def enrolment_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrolment requests of the active plan, one request per course and block."""
+    return enrolment_requests(active_enrolment_plan(spark, source_dir))
+
+
+def group_member_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group member requests for the rows of each enrolment block that join a group."""
+    return group_member_requests(active_enrolment_plan(spark, source_dir))

@@ -413,3 +413,13 @@ SELECT g.RSQS_Id, g.DMND_Id, g.RSQS_PRSN_Id, g.RSQS_QSTN_Id, g.DMND_Tipo,
 FROM g LEFT JOIN c USING (RSQS_Id, DMND_Id) LEFT JOIN rt USING (RSQS_Id, DMND_Id)
   LEFT JOIN tx USING (RSQS_Id, DMND_Id) LEFT JOIN nm USING (RSQS_Id, DMND_Id)
 """
+
+
+def quiz_attempt_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attempt start, answer and finish requests per finished quiz attempt."""
+    return quiz_attempt_requests(quiz_attempt_plan(spark, source_dir))
+
+
+def survey_response_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One response request per finished survey attempt."""
+    return survey_response_requests(survey_responses(spark, source_dir))
