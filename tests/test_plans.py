@@ -8,13 +8,14 @@ from trasloco.plans import catalogue, enrolments, layout, progress, questionnair
 from trasloco.sources.tables import Source
 
 JOBS = [
-    users.user_accounts, users.user_duplicates, users.persona_profile,
+    users.user_accounts, users.user_duplicates, users.persona_profile, users.user_create_plan,
     catalogue.course_catalogue, catalogue.community_categories,
     layout.path_sections, layout.section_slot_placement, layout.description_file_links,
     enrolments.community_enrolments, enrolments.path_enrolments, enrolments.group_members,
     enrolments.members_per_community,
     progress.completed_activities, progress.started_activities, progress.top_learners,
     progress.path_completion_summary, progress.monthly_engagement, progress.learner_transcript,
+    enrolments.active_enrolment_plan, enrolments.inactive_enrolments, catalogue.community_ancestors,
     scorm.scorm_tracks, scorm.package_time_per_learner,
     questionnaires.answer_export, questionnaires.survey_responses, questionnaires.last_attempts,
 ]

@@ -37,6 +37,8 @@ def row_index(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Col
         .withColumn("_pos", F.monotonically_increasing_id())
     )
     tagged = stabilise(tagged)
+    if not partition_by:
+        return _global_index(tagged, name)
     stats = tagged.groupBy("_pid", *partition_by).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt")
     )
@@ -51,6 +53,23 @@ def row_index(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Col
     return out.drop("_pid", "_pos", "_opid", "_first", "_off", *[f"_ok_{c}" for c in partition_by])
 
 
+def _global_index(tagged: DataFrame, name: str) -> DataFrame:
+    """Numbering over all rows: the offsets come from the row count of each
+    range partition (one small row per partition, as zipWithIndex does), so
+    no step runs in a single task."""
+    counts = sorted((r["_pid"], r["_first"], r["_cnt"]) for r in tagged.groupBy("_pid").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt")).collect())
+    rows, before = [], 0
+    for pid, first, cnt in counts:
+        rows.append((pid, first, before))
+        before += cnt
+    spark = tagged.sparkSession
+    offsets = spark.createDataFrame(rows, "_opid int, _first long, _off long")
+    joined = tagged.join(F.broadcast(offsets), tagged["_pid"] == offsets["_opid"], "inner")
+    out = joined.withColumn(name, (F.col("_off") + F.col("_pos") - F.col("_first")).cast("int"))
+    return out.drop("_pid", "_pos", "_opid", "_first", "_off")
+
+
 def with_blocks(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str], size: int,
                 block_col: str = "block_id", index_col: str | None = None) -> DataFrame:
     """Number rows within ``partition_by`` and cut them into blocks of ``size``:
