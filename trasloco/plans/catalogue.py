@@ -205,3 +205,21 @@ def cohort_plan(spark: SparkSession, source_dir: str) -> DataFrame:
         F.concat(F.lit("org_"), F.col("CMNT_ORGN_id").cast("string")).alias("cohort_idnumber"),
         F.concat(F.lit("Organizzazione "), F.col("CMNT_ORGN_id").cast("string")).alias("cohort_name"),
         "IdCommunity", "Id_Path", "shortname")
+
+CATEGORY_LOAD_PLAN_SQL = r"""
+WITH RECURSIVE cats AS (""" + COMMUNITY_CATEGORIES_SQL + r"""),
+c2 AS (
+  SELECT idnumber, name, CASE WHEN parent IN (SELECT idnumber FROM cats) THEN parent ELSE 0 END AS pid FROM cats
+),
+walk(start, cur, steps, seen) AS (
+  SELECT idnumber, pid, 1, [idnumber] FROM c2 WHERE pid <> 0 AND pid <> idnumber
+  UNION ALL
+  SELECT w.start, c.pid, w.steps + 1, list_append(w.seen, w.cur) FROM walk w JOIN c2 c ON c.idnumber = w.cur
+  WHERE c.pid <> 0 AND NOT list_contains(list_append(w.seen, w.cur), c.pid)
+)
+SELECT c2.idnumber, c2.name, c2.pid AS parent_idnumber,
+  CAST(CASE WHEN c2.pid = 0 THEN 1 ELSE (
+    SELECT min(w.steps) + 1 FROM walk w JOIN c2 r ON r.idnumber = w.cur AND r.pid = 0 WHERE w.start = c2.idnumber) END
+  AS INTEGER) AS level
+FROM c2
+"""

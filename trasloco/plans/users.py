@@ -249,3 +249,38 @@ def build_pending_blocks(courses: DataFrame, created: DataFrame) -> DataFrame:
     c = created.where(F.col("target_id").isNotNull() & ~F.coalesce(F.col("blocks_loaded"), F.lit(False)))
     return courses.join(c.select("IdCommunity", "Id_Path", "target_id"), ["IdCommunity", "Id_Path"], "inner").select(
         "IdCommunity", "Id_Path", "shortname", "target_id")
+
+USER_CREATE_PLAN_SQL = r"""
+WITH acc AS (""" + USER_ACCOUNTS_SQL + r"""), p AS (
+  SELECT PRSN_id, regexp_replace(username, '\s', '', 'g') AS login, firstname, lastname, email,
+    lower(email) LIKE '%@ente-fittizio.org' AS institution FROM acc
+)
+SELECT *, CAST((row_number() OVER (ORDER BY login, PRSN_id) - 1) // 100 AS INTEGER) AS block_id,
+  CAST((row_number() OVER (ORDER BY login, PRSN_id) - 1) % 100 AS INTEGER) AS idx
+FROM p
+"""
+
+USER_CREATE_OUTBOX_SQL = r"""
+WITH p AS (""" + USER_CREATE_PLAN_SQL + r""")
+SELECT 'core_user_create_users' AS endpoint, block_id, 'users[' || idx || '][' || f.field || ']' AS param, f.value
+FROM p, LATERAL (VALUES
+  ('username', login), ('password', NULL::VARCHAR), ('firstname', coalesce(firstname, '')),
+  ('lastname', coalesce(lastname, '')), ('email', email), ('auth', 'manual'), ('idnumber', PRSN_id::VARCHAR),
+  ('institution', CASE WHEN institution THEN '1' ELSE '0' END)) AS f(field, value)
+"""
+
+
+def _profile_sql() -> str:
+    from trasloco.sources.schemas import SCHEMAS
+    parts = []
+    for f in SCHEMAS["persona"].fields:
+        c = f.name
+        text = f.dataType.simpleString() == "string"
+        blanks = (f"count(*) FILTER (WHERE {c} IS NOT NULL AND regexp_replace({c}, '\\s', '', 'g') = '')"
+                  if text else "0")
+        parts.append(f"SELECT '{c}' AS \"column\", count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+                     f"{blanks} AS blanks, count(DISTINCT {c}) AS \"distinct\" FROM persona")
+    return "\nUNION ALL\n".join(parts)
+
+
+PERSONA_PROFILE_SQL = _profile_sql()
