@@ -126,3 +126,10 @@ def url_param(url: Column | str, name: str) -> Column:
     """Value of a query parameter (case-sensitive name), null when absent or empty."""
     v = F.regexp_extract(col_of(url), rf"[?&]{name}=([^&#]*)", 1)
     return F.when(v != F.lit(""), v)
+
+
+def anchor_hrefs_raw(c: Column | str) -> Column:
+    """Array of the href values of <a> elements as they are written in the
+    HTML (quotes removed, entities kept), so that they can be replaced in place."""
+    raw = F.regexp_extract_all(F.coalesce(col_of(c), F.lit("")), F.lit(_HREF), 1)
+    return F.transform(raw, lambda h: F.regexp_replace(h, r"""^["']|["']$""", ""))

@@ -207,6 +207,27 @@ def question_bank_by_organisation(spark: SparkSession, source_dir: str) -> DataF
         "QSGR_CMNT_Id", "CMNT_nome", "CMNT_ORGN_id", "QSTN_Id", "QSML_Nome")
 
 
+PAGE_SEPARATOR = "@@"
+
+
+def build_questionnaire_pages(pages: DataFrame, versions: DataFrame) -> DataFrame:
+    """Page names of each questionnaire version (language), in page order,
+    joined by '@@', with the number of pages.  Blank names count as empty
+    pages so that positions stay aligned with page numbers."""
+    p = pages.join(versions, pages["QSPG_QSML_Id"] == versions["QSML_Id"], "inner")
+    ordered = F.array_sort(F.collect_list(F.struct(
+        "QSPG_NumeroPagina", "QSPG_Id", F.coalesce(strip_ws("QSPG_NomePagina"), F.lit("")).alias("name"))))
+    return p.groupBy("QSML_QSTN_Id", "QSML_Id", "QSML_IdLingua").agg(
+        F.concat_ws(PAGE_SEPARATOR, F.transform(ordered, lambda x: x["name"])).alias("pages"),
+        F.count(F.lit(1)).alias("page_count"))
+
+
+def questionnaire_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Page names per questionnaire version of an extract that carries the page tables."""
+    s = Source(spark, source_dir)
+    return build_questionnaire_pages(s.table("qs_questionario_pagina"), s.table("qs_questionario_multilingua"))
+
+
 def questions(qs: DataFrame) -> DataFrame:
     """Questions of each questionnaire, unique per (questionnaire, question, language).
 

@@ -104,6 +104,45 @@ SCHEMAS: dict[str, StructType] = {
 SOURCE_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
 
+# Tables that some extracts carry and others do not.  Jobs that need them take
+# them as DataFrames; when an extract has them, they are read with these schemas.
+EXTRA_SCHEMAS: dict[str, StructType] = {
+    # repository files of a community; FLDS_dimensione is the size in bytes
+    "file_disponibile": _schema(
+        ("FLDS_id", L), ("FLDS_CMNT_id", L), ("FLDS_nome", S), ("FLDS_GUID", S), ("FLDS_isFile", B),
+        ("FLDS_isSCORM", B), ("FLDS_padreID", L), ("FLDS_dimensione", L), ("Extension", S),
+    ),
+    # files copied to the content server, with the folder they landed in
+    "file_transfer": _schema(
+        ("Id", L), ("IdFile", L), ("FileUniqueID", S), ("Path", S), ("Filename", S),
+        ("ModifiedOn", T), ("IdTransferStatus", I),
+    ),
+    # completion rules: an activity is open once its source activity is completed
+    "ep_rule_completion": _schema(("PathId", L), ("IdSource", L), ("IdDestination", L)),
+    # wikis of a community, their sections, topics and topic versions
+    "wiki": _schema(("WIKI_id", S), ("WIKI_nome", S), ("WIKI_CMNT_id", L)),
+    "wiki_sezione": _schema(
+        ("WKSZ_id", S), ("WKSZ_WIKI_id", S), ("WKSZ_nome", S), ("WKSZ_dataInserimento", T),
+        ("WKSZ_PRSN_id", L), ("WKSZ_isDeleted", B), ("WKSZ_isDefault", B), ("WKSZ_Descrizione", S),
+    ),
+    "wiki_topic": _schema(
+        ("WKTP_id", S), ("WKTP_WKSZ_id", S), ("WKTP_nome", S), ("WKTP_contenuto", S),
+        ("WKTP_dataInserimento", T), ("WKTP_PRSN_id", L), ("WKTP_isDeleted", B),
+    ),
+    "wiki_topichistory": _schema(
+        ("WKTH_id", S), ("WKTH_WKTP_id", S), ("WKTH_nome", S), ("WKTH_contenuto", S),
+        ("WKTH_dataModifica", T), ("WKTH_PRSN_id", L), ("WKTH_isDeleted", B),
+    ),
+    # language versions of a questionnaire and their pages
+    "qs_questionario_multilingua": _schema(("QSML_Id", L), ("QSML_QSTN_Id", L), ("QSML_IdLingua", I)),
+    "qs_questionario_pagina": _schema(
+        ("QSPG_Id", L), ("QSPG_QSML_Id", L), ("QSPG_NumeroPagina", I), ("QSPG_NomePagina", S),
+    ),
+    # folders of course material on the content server, named by target course id
+    "material_folder": _schema(("course_id", L), ("path", S)),
+}
+
+
 # Columns each source table promises to fill, and whether its first column is a unique key.
 PROMISES: dict[str, dict[str, object]] = {
     "comunita": {"filled": ["CMNT_ORGN_id", "CMNT_TPCM_id", "CMNT_dataCreazione", "CMNT_id",

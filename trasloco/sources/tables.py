@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trasloco.sources.schemas import SCHEMAS
+from trasloco.sources.schemas import EXTRA_SCHEMAS, SCHEMAS
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -20,7 +20,8 @@ def table_path(source_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    schema = SCHEMAS[name] if name in SCHEMAS else EXTRA_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(source_dir, name))
 
 
 class Source:
