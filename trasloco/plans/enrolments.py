@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trasloco.functions.text import first_digit_run
-from trasloco.operators.numbering import with_blocks
+from trasloco.operators.numbering import row_index, with_blocks
 from trasloco.operators.outbox import outbox
 from trasloco.plans.catalogue import COURSE_CATALOGUE_SQL as _COURSES_SQL
 from trasloco.plans.catalogue import courses_of
@@ -217,15 +217,18 @@ def members_per_community(spark: SparkSession, source_dir: str) -> DataFrame:
 def role_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each role occurs among memberships, most frequent first.
 
-    The ranking window runs over the aggregated table, one row per role id."""
+    The dense rank is the position of a role's row count among the distinct
+    counts, numbered by the distributed row-numbering operator, so no step
+    gathers all roles into one task."""
     r = Source(spark, source_dir).ruolo_persona_comunita
     agg = r.groupBy("RLPC_TPRL_id").agg(
         F.max("RLPC_TPRL_nome").alias("TPRL_nome"),
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("RLPC_PRSN_id").alias("members"))
-    w = Window.orderBy(F.col("rows").desc())
-    return agg.select("RLPC_TPRL_id", "TPRL_nome", "rows", "members",
-                      F.dense_rank().over(w).cast("int").alias("rank")).orderBy("rank", "RLPC_TPRL_id")
+    counts = row_index(agg.select("rows").distinct(), [], [F.negative(F.col("rows"))], "position")
+    ranks = counts.select("rows", (F.col("position") + 1).cast("int").alias("rank"))
+    return agg.join(ranks, "rows", "inner").select(
+        "RLPC_TPRL_id", "TPRL_nome", "rows", "members", "rank").orderBy("rank", "RLPC_TPRL_id")
 
 
 # Reference SQL (DuckDB dialect) for the enrolment queries.

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from trasloco.functions.html import anchor_hrefs, decode_basic_entities, section_title, url_param
 from trasloco.functions.text import is_blank, quote_fix, strip_ws
-from trasloco.operators.dedup import keep_max
 from trasloco.sources.tables import Source
 
 NAME_CUT = 100
@@ -110,23 +109,29 @@ def build_headers(sections: DataFrame, subsections: DataFrame) -> DataFrame:
 
 def build_placement(sections: DataFrame, subsections: DataFrame, modules: DataFrame) -> DataFrame:
     """Each module of a section goes to the last subsection of its unit whose
-    order is below the module's activity order, else to the section itself."""
+    order is below the module's activity order, else to the section itself.
+
+    This is an as-of lookup.  The headers of each unit (its section slot and
+    its subsections, which become the sections of the target course) are
+    gathered into one row per unit and joined to the items on the unit id; each
+    item then picks its subsection from that short array.  No (item,
+    subsection) pairs are emitted, and the items themselves are never grouped,
+    so a unit with many items is spread over as many tasks as its rows."""
     headers = build_headers(sections, subsections)
     items = modules.join(sections.select(F.col("Id").alias("IdUnit")), "IdUnit", "left_semi").select(
         "IdPath", "Id", "IdUnit", "ActivityOrder")
-    subs = headers.where(F.col("is_subsection")).select(
-        F.col("IdUnit").alias("_u"), "sub_order", "_subid", F.col("slot").alias("_slot"),
-        F.col("header_id").alias("_hid"))
-    cand = items.join(subs, (items["IdUnit"] == subs["_u"]) & (subs["sub_order"] < items["ActivityOrder"]), "inner")
-    best = keep_max(cand, ["Id"], [F.col("sub_order"), F.col("_subid")], ["_slot", "_hid"])
-    sec_slots = headers.where(~F.col("is_subsection")).select(
-        F.col("IdUnit").alias("_su"), F.col("slot").alias("_sslot"))
-    placed = items.join(best, "Id", "left").join(sec_slots, items["IdUnit"] == sec_slots["_su"], "left")
+    per_unit = headers.groupBy(F.col("IdUnit").alias("_u")).agg(
+        F.max(F.when(~F.col("is_subsection"), F.col("slot"))).alias("_sslot"),
+        F.collect_list(F.when(F.col("is_subsection"), F.struct(
+            "sub_order", "_subid", F.col("slot").alias("_slot"), F.col("header_id").alias("_hid")))).alias("_subs"))
+    placed = items.join(per_unit, items["IdUnit"] == per_unit["_u"], "left")
+    best = F.array_max(F.filter("_subs", lambda h: h["sub_order"] < F.col("ActivityOrder")))
+    placed = placed.withColumn("_best", best)
     return placed.select(
         "IdPath", "Id", "IdUnit",
-        F.coalesce("_slot", "_sslot").alias("slot"),
-        F.coalesce("_hid", "IdUnit").alias("header_id"),
-        F.col("_slot").isNotNull().alias("is_subsection"),
+        F.coalesce(F.col("_best._slot"), F.col("_sslot")).alias("slot"),
+        F.coalesce(F.col("_best._hid"), F.col("IdUnit")).alias("header_id"),
+        F.col("_best").isNotNull().alias("is_subsection"),
     )
 
 
