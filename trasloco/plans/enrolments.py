@@ -17,7 +17,7 @@ from trasloco.operators.outbox import outbox
 from trasloco.plans.catalogue import COURSE_CATALOGUE_SQL as _COURSES_SQL
 from trasloco.plans.catalogue import courses_of
 from trasloco.plans.users import USER_ACCOUNTS_SQL as _ACCOUNTS_SQL
-from trasloco.plans.users import build_accounts
+from trasloco.plans.users import account_keys
 from trasloco.sources.tables import Source
 
 BLOCKED_ROLE = -3
@@ -62,7 +62,7 @@ class EnrolmentInputs:
 
     def __init__(self, s: Source):
         self.s = s
-        self.accounts = build_accounts(s.persona).select(F.col("PRSN_id").alias("_acc_id"), "username")
+        self.accounts = account_keys(s.persona).select(F.col("PRSN_id").alias("_acc_id"), "username")
         self.courses = courses_of(s).select("IdCommunity", "Id_Path")
 
     def memberships(self) -> DataFrame:
@@ -70,10 +70,14 @@ class EnrolmentInputs:
         return r.join(self.accounts, r["RLPC_PRSN_id"] == self.accounts["_acc_id"], "inner")
 
     def community_enrolments(self) -> DataFrame:
-        m = self.memberships().where(F.col("RLPC_TPRL_id") != BLOCKED_ROLE)
-        j = m.join(self.courses, m["RLPC_CMNT_id"] == self.courses["IdCommunity"], "inner")
-        return j.select("IdCommunity", "Id_Path", "username", target_role(F.col("RLPC_TPRL_id")).alias("roleId"),
-                        F.col("RLPC_TPRL_nome").alias("TPRL_nome")).distinct()
+        """Repeated memberships collapse before the join with the courses, so
+        the rows fanned out to every course of a community are already
+        distinct and the (large) output needs no further shuffle."""
+        m = self.memberships().where(F.col("RLPC_TPRL_id") != BLOCKED_ROLE).select(
+            F.col("RLPC_CMNT_id").alias("IdCommunity"), "username",
+            target_role(F.col("RLPC_TPRL_id")).alias("roleId"), F.col("RLPC_TPRL_nome").alias("TPRL_nome")).distinct()
+        j = m.join(self.courses.distinct(), "IdCommunity", "inner")
+        return j.select("IdCommunity", "Id_Path", "username", "roleId", "TPRL_nome")
 
     def path_enrolments(self) -> DataFrame:
         pr = build_path_roles(self.s.ep_assignment)
@@ -205,7 +209,7 @@ def role_gap_check(spark: SparkSession, source_dir: str, role: int = 44) -> Data
 def members_per_community(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members per community and how many of them have a usable account."""
     s = Source(spark, source_dir)
-    acc = build_accounts(s.persona).select(F.col("PRSN_id").alias("RLPC_PRSN_id"), F.lit(True).alias("_acc"))
+    acc = account_keys(s.persona).select(F.col("PRSN_id").alias("RLPC_PRSN_id"), F.lit(True).alias("_acc"))
     r = s.ruolo_persona_comunita.select("RLPC_CMNT_id", "RLPC_PRSN_id").join(acc, "RLPC_PRSN_id", "left")
     return r.groupBy("RLPC_CMNT_id").agg(
         F.count(F.lit(1)).alias("enrolment_rows"),

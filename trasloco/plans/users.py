@@ -62,10 +62,21 @@ def build_accounts(persona: DataFrame) -> DataFrame:
     )
 
 
+def account_keys(persona: DataFrame) -> DataFrame:
+    """(PRSN_id, username, email) of each kept person, by the same two passes
+    as ``build_accounts`` run on the four columns they need.  Jobs that only
+    need to know who has an account use this: the two shuffles then carry
+    narrow rows instead of whole person records."""
+    cand = account_candidates(persona).select("PRSN_id", "username", "email", "PRSN_ultimoCollegamento")
+    by_user = _newest_first(cand, "username")
+    by_mail = _newest_first(by_user, "email")
+    return by_mail.select("PRSN_id", "username", "email")
+
+
 def build_duplicates(persona: DataFrame) -> DataFrame:
     """Candidates that lose the de-duplication, for manual review."""
     cand = account_candidates(persona).select("PRSN_id", "username", "email")
-    kept = build_accounts(persona).select("PRSN_id")
+    kept = account_keys(persona).select("PRSN_id")
     return cand.join(kept, "PRSN_id", "left_anti")
 
 
