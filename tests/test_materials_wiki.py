@@ -184,3 +184,14 @@ def test_wiki_page_plan(spark):
                  (1, "h2", '<a href="https://new.invalid/mod/resource/view.php?id=9001">nuovo</a>', 1007, E2)]
     assert sum(1 for k in rows if k[0] == "history") == 4
     assert plan.where(F.col("course_id") == 600).count() == 1
+
+
+def test_wiki_page_plan_has_no_pairs_or_single_partition_step(spark):
+    courses = spark.createDataFrame([(1, 501), (2, 600)], "IdCommunity long, target_id long")
+    accounts = spark.createDataFrame([(7, 1007), (8, 1008)], "PRSN_id long, user_id long")
+    modules = spark.createDataFrame([(501, 55, "resource", 9001)], "course_id long, file_id long, module string, cm_id long")
+    plan = build_wiki_page_plan(courses, *_wiki_inputs(spark), accounts, modules, "https://new.invalid/")
+    jvm = spark.sparkContext._jvm
+    text = jvm.PythonSQLUtils.explainString(plan._jdf.queryExecution(), "formatted")
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):
+        assert bad not in text

@@ -4,7 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
-from trasloco.plans import catalogue, enrolments, layout, progress, questionnaires, scorm, users
+from trasloco.plans import (
+    catalogue,
+    diary,
+    enrolments,
+    layout,
+    progress,
+    quality,
+    questionnaires,
+    scorm,
+    sizing,
+    users,
+)
 from trasloco.sources.tables import Source
 
 JOBS = [
@@ -18,6 +29,20 @@ JOBS = [
     enrolments.active_enrolment_plan, enrolments.inactive_enrolments, catalogue.community_ancestors,
     scorm.scorm_tracks, scorm.package_time_per_learner,
     questionnaires.answer_export, questionnaires.survey_responses, questionnaires.last_attempts,
+    enrolments.role_frequency, enrolments.course_groups, enrolments.role_gap_check, enrolments.enrolment_outbox,
+    enrolments.group_member_outbox, catalogue.category_load_plan, catalogue.cohort_plan,
+    layout.path_subsections, layout.path_activities, layout.previous_unit, layout.module_routing,
+    layout.quizzes_in_paths, layout.path_materials, progress.completion_events, progress.duplicate_progress_rows,
+    progress.approx_learners_per_path, sizing.course_route, sizing.course_size_estimate,
+    diary.lesson_diary, diary.diary_session_plan, diary.diary_hours_per_year, diary.diary_materials,
+    scorm.scorm_activity_by_hour, scorm.scorm_track_plan, scorm.scorm_tracking_outbox,
+    questionnaires.repeated_attempts, questionnaires.random_quiz_answers, questionnaires.survey_answers,
+    questionnaires.quiz_attempt_plan, questionnaires.questionnaire_catalogue,
+    questionnaires.question_bank_by_organisation, questionnaires.question_export,
+    questionnaires.rating_question_options, questionnaires.choice_question_options,
+    questionnaires.dropdown_options, questionnaires.numeric_text_questions, questionnaires.question_payload,
+    questionnaires.random_quiz_payload, questionnaires.container_courses, questionnaires.quiz_attempt_outbox,
+    questionnaires.survey_response_outbox, quality.referential_check, users.user_create_outbox,
 ]
 
 

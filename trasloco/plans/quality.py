@@ -44,10 +44,10 @@ def build_referential_check(s: Source) -> DataFrame:
         rows = _checked_rows(s.table(table), column).select(F.col(column).alias("_v"))
         ids = _target_ids(s.table(target), tcol).withColumn("_hit", F.lit(True))
         j = rows.join(ids, rows["_v"] == ids["_ref"], "left")
-        parts.append(j.agg(F.count(F.lit(1)).alias("checked"),
-                           F.count(F.when(F.col("_hit").isNull(), 1)).alias("missing"))
-                     .select(F.lit(f"{table}.{column}").alias("reference"), "checked", "missing"))
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(j.select(F.lit(f"{table}.{column}").alias("reference"), "_hit"))
+    # one grouped aggregation over all references, partially aggregated in every task
+    return reduce(DataFrame.unionByName, parts).groupBy("reference").agg(
+        F.count(F.lit(1)).alias("checked"), F.count(F.when(F.col("_hit").isNull(), 1)).alias("missing"))
 
 
 def referential_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,14 +88,12 @@ def flag_rows(df: DataFrame, table: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows read, kept and bad per source table (no files written)."""
-    parts = []
-    for t in SOURCE_TABLES:
-        f = flag_rows(read_table(spark, source_dir, t), t)
-        parts.append(f.agg(F.count(F.lit(1)).alias("rows_read"),
-                           F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_kept"),
-                           F.count("reason").alias("rows_bad")).select(
-            F.lit(t).alias("table"), "rows_read", "rows_kept", "rows_bad"))
-    return reduce(DataFrame.unionByName, parts)
+    parts = [flag_rows(read_table(spark, source_dir, t), t).select(F.lit(t).alias("table"), "reason")
+             for t in SOURCE_TABLES]
+    return reduce(DataFrame.unionByName, parts).groupBy("table").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_kept"),
+        F.count("reason").alias("rows_bad"))
 
 
 def run_ingest(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
@@ -114,12 +112,14 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
             f.unpersist()
     parts = []
     for t in SOURCE_TABLES:
-        kept = spark.read.schema(SCHEMAS[t]).parquet(f"{root}/kept/{t}").agg(F.count(F.lit(1)).alias("k"))
-        bad = spark.read.parquet(f"{root}/quarantine/{t}").agg(F.count(F.lit(1)).alias("b"))
-        parts.append(kept.crossJoin(bad).select(
-            F.lit(t).alias("table"), (F.col("k") + F.col("b")).alias("rows_read"),
-            F.col("k").alias("rows_kept"), F.col("b").alias("rows_bad")))
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(spark.read.schema(SCHEMAS[t]).parquet(f"{root}/kept/{t}").select(
+            F.lit(t).alias("table"), F.lit(False).alias("_bad")))
+        parts.append(spark.read.parquet(f"{root}/quarantine/{t}").select(
+            F.lit(t).alias("table"), F.lit(True).alias("_bad")))
+    return reduce(DataFrame.unionByName, parts).groupBy("table").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count(F.when(~F.col("_bad"), 1)).alias("rows_kept"),
+        F.count(F.when(F.col("_bad"), 1)).alias("rows_bad"))
 
 
 def source_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
