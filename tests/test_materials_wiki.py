@@ -5,6 +5,7 @@ brute-force Python."""
 from collections import defaultdict
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from trasloco.plans.materials import (
@@ -195,3 +196,92 @@ def test_wiki_page_plan_has_no_pairs_or_single_partition_step(spark):
     text = jvm.PythonSQLUtils.explainString(plan._jdf.queryExecution(), "formatted")
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):
         assert bad not in text
+
+
+# Made-up section texts for the test: every link route, quoting styles,
+# repeated and zero file ids, a link of no route and a null text.
+SECTION_TEXTS = [
+    (1, 10, '<p>Intro <a href="https://old.invalid/Wiki/Page.aspx?id=3">wiki</a> and '
+            '<a href="https://old.invalid/Modules/Scorm/GenericPlayerInline.aspx?fileId=77&amp;x=1">pkg</a> '
+            "<a href='https://old.invalid/Modules/Repository/View.aspx?idFile=78'>doc</a> "
+            '<a href="https://old.invalid/Modules/Repository/View.aspx?idFile=77">again</a></p>'),
+    (2, 10, '<a href="https://old.invalid/questionari/Q.aspx?q=ABC%3D&amp;lang=1">quiz</a> '
+            '<a href="https://old.invalid/modules/communitydiary/D.aspx?c=10">diary</a> '
+            '<a href="https://elsewhere.invalid/x">keep</a> "quoted"'),
+    (3, 20, '<a href="https://old.invalid/Modules/File.repository.aspx?FileID=0">zero</a>'
+            '<a href="https://old.invalid/Modules/ScormPlayerLoader.aspx?FileID=91">old player</a>'),
+    (4, 20, None),
+]
+
+
+def test_section_links_are_routed_and_removed(spark):
+    from trasloco.plans.layout import build_embedded_materials, summary_parts
+
+    df = spark.createDataFrame(SECTION_TEXTS, "Id long, IdCommunity long, text string")
+    got = {r.Id: r for r in summary_parts(df, "text").collect()}
+    assert got[1].files == [77, 78] and got[1].questionnaires == [] and not got[1].all_files
+    assert got[1].summary == "<p>Intro  and   </p>"
+    assert got[2].files == [] and got[2].questionnaires == ["ABC%3D"] and got[2].all_files
+    assert got[2].summary == "  <a href='https://elsewhere.invalid/x'>keep</a> 'quoted'"
+    assert got[3].files == [91] and got[3].summary == ""
+    assert got[4].files == [] and got[4].summary is None and not got[4].all_files
+
+    summaries = summary_parts(df, "text").withColumn("kind", F.lit("section"))
+    files = spark.createDataFrame([(77, 10), (78, 10), (79, 10), (91, 20), (92, 20)], "FLDS_id long, FLDS_CMNT_id long")
+    emb = sorted(tuple(r) for r in build_embedded_materials(summaries, files).select(
+        "Id", "file_id", "via").collect())
+    # section 2 links to the diary: every file of community 10; 78 appears once
+    assert emb == [(1, 77, "link"), (1, 78, "link"), (2, 77, "diary"), (2, 78, "diary"), (2, 79, "diary"),
+                   (3, 91, "link")]
+
+
+def _python_routes(html):
+    """Brute-force routing with the standard-library HTML parser."""
+    from html.parser import HTMLParser
+    from urllib.parse import parse_qsl, urlsplit
+
+    hrefs = []
+
+    class P(HTMLParser):
+        def handle_starttag(self, tag, attrs):
+            if tag == "a":
+                for k, v in attrs:
+                    if k == "href" and v is not None:
+                        hrefs.append(v)
+                        break
+
+    if html is not None:
+        P(convert_charrefs=True).feed(html)
+    files, tokens, diary = [], [], False
+    for h in hrefs:
+        if "/Wiki/" in h or "/wiki/" in h:
+            continue
+        if "/questionari" in h:
+            q = urlsplit(h).query
+            t = q.split("&")[0].split("=", 1)[1] if "=" in q.split("&")[0] else ""
+            if t and t not in tokens:
+                tokens.append(t)
+        elif "/modules/communitydiary" in h:
+            diary = True
+        elif "/Modules/" in h:
+            params = dict(parse_qsl(urlsplit(h).query, keep_blank_values=True))
+            name = ("fileId" if "GenericPlayerInline" in h else
+                    "FileID" if ("ScormPlayerLoader" in h or "File.repository" in h) else "idFile")
+            v = params.get(name, "")
+            if v.isdigit() and int(v) != 0 and int(v) not in files:
+                files.append(int(v))
+    return files, tokens, diary
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_diary_programme_links_match_brute_force(spark, sample):
+    from conftest import sf_dir
+    from trasloco.plans.layout import summary_parts
+    from trasloco.sources.tables import Source
+
+    o = Source(spark, sf_dir(sample)).orario.select("ORRI_id", "PREV_ProgrammaSvolto")
+    rows = summary_parts(o, "PREV_ProgrammaSvolto").collect()
+    assert rows
+    for r in rows:
+        files, tokens, diary = _python_routes(r.PREV_ProgrammaSvolto)
+        assert (list(r.files), list(r.questionnaires), r.all_files) == (files, tokens, diary), r.ORRI_id

@@ -43,6 +43,7 @@ JOBS = [
     questionnaires.dropdown_options, questionnaires.numeric_text_questions, questionnaires.question_payload,
     questionnaires.random_quiz_payload, questionnaires.container_courses, questionnaires.quiz_attempt_outbox,
     questionnaires.survey_response_outbox, quality.referential_check, users.user_create_outbox,
+    layout.section_summaries,
 ]
 
 

@@ -133,3 +133,55 @@ def anchor_hrefs_raw(c: Column | str) -> Column:
     HTML (quotes removed, entities kept), so that they can be replaced in place."""
     raw = F.regexp_extract_all(F.coalesce(col_of(c), F.lit("")), F.lit(_HREF), 1)
     return F.transform(raw, lambda h: F.regexp_replace(h, r"""^["']|["']$""", ""))
+
+
+# Links embedded in section texts, recognised by the path part of their
+# address and tried in this order: wiki pages (dropped), questionnaires (their
+# id token is kept), the community diary (stands for every file of the
+# community), and content modules (their file id is kept).
+LINK_ROUTES = [
+    ("wiki", "/Wiki/"),
+    ("wiki", "/wiki/"),
+    ("questionnaire", "/questionari"),
+    ("diary", "/modules/communitydiary"),
+    ("module", "/Modules/"),
+]
+# Players whose links carry the file id in a parameter of their own; other
+# module links carry it in idFile.
+PLAYER_FILE_PARAMS = [("GenericPlayerInline", "fileId"), ("ScormPlayerLoader", "FileID"), ("File.repository", "FileID")]
+
+
+def _route_kind(h: Column) -> Column:
+    kind = None
+    for name, marker in LINK_ROUTES:
+        kind = F.when(h.contains(marker), F.lit(name)) if kind is None else kind.when(h.contains(marker), F.lit(name))
+    return kind
+
+
+def _module_file_id(h: Column) -> Column:
+    fid = None
+    for player, param in PLAYER_FILE_PARAMS:
+        v = url_param(h, param)
+        fid = F.when(h.contains(player), v) if fid is None else fid.when(h.contains(player), v)
+    return fid.otherwise(url_param(h, "idFile"))
+
+
+def routed_links(c: Column | str) -> Column:
+    """Array of struct(kind, value) for the routed links of an HTML text, in
+    document order: kind is wiki, questionnaire, diary or module; value is the
+    questionnaire's id token (the first query parameter), the module's file id,
+    or null.  Links of no route are left out."""
+    kinds = F.transform(anchor_hrefs(c), lambda h: F.struct(_route_kind(h).alias("kind"), h.alias("href")))
+    routed = F.transform(kinds, lambda r: F.struct(
+        r["kind"].alias("kind"),
+        F.when(r["kind"] == F.lit("questionnaire"), F.regexp_extract(r["href"], r"\?[^=&#]*=([^&#]*)", 1))
+        .when(r["kind"] == F.lit("module"), _module_file_id(r["href"])).alias("value")))
+    return F.filter(routed, lambda r: r["kind"].isNotNull())
+
+
+def remove_routed_links(c: Column | str) -> Column:
+    """The HTML with every routed <a> element (tag and content) removed."""
+    marks = "|".join(m.replace(".", r"\.") for _, m in LINK_ROUTES)
+    pattern = (r"""(?is)<a(?=[\s>])[^>]*?\shref\s*=\s*(?:"[^"]*(?:""" + marks + r""")[^"]*"|'[^']*(?:""" + marks
+               + r""")[^']*'|[^\s>"']*(?:""" + marks + r""")[^\s>"']*)[^>]*>.*?</a\s*>""")
+    return F.regexp_replace(col_of(c), pattern, "")

@@ -3,8 +3,10 @@
 Units of a path become course sections; activities without live content
 become subsections; live content items become modules.  Sections and
 subsections get running slot numbers per path and each module is placed on
-the header that precedes it (an as-of join on the unit with a range
-condition on the display order).
+the header that precedes it (an as-of lookup within the unit).  Section texts
+have their embedded links routed: wiki links are dropped, questionnaire and
+module links become the questionnaires and files the section carries, and a
+diary link brings every file of the community.
 """
 
 from __future__ import annotations
@@ -12,8 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trasloco.functions.html import anchor_hrefs, decode_basic_entities, section_title, url_param
+from trasloco.functions.html import (
+    anchor_hrefs,
+    decode_basic_entities,
+    remove_routed_links,
+    routed_links,
+    section_title,
+    url_param,
+)
 from trasloco.functions.text import is_blank, quote_fix, strip_ws
+from trasloco.operators.dedup import keep_min
 from trasloco.sources.tables import Source
 
 NAME_CUT = 100
@@ -206,6 +216,63 @@ def module_routing(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_module_routing(build_modules(s.ep_activity, s.ep_subactivity), s.qs_risposta)
 
 
+def summary_parts(df: DataFrame, text_col: str) -> DataFrame:
+    """Route the links of ``text_col``: add ``summary`` (the text without its
+    routed links, double quotes made single), ``files`` (distinct module file
+    ids, in order), ``questionnaires`` (distinct questionnaire id tokens) and
+    ``all_files`` (a diary link, standing for every file of the community)."""
+    links = routed_links(text_col)
+    module_ids = F.transform(F.filter(links, lambda r: r["kind"] == F.lit("module")), lambda r: r["value"])
+    q_tokens = F.transform(F.filter(links, lambda r: r["kind"] == F.lit("questionnaire")), lambda r: r["value"])
+    return df.select(
+        "*",
+        quote_fix(remove_routed_links(text_col)).alias("summary"),
+        F.array_distinct(F.filter(F.transform(module_ids, lambda v: v.try_cast("long")),
+                                  lambda v: v.isNotNull() & (v != 0))).alias("files"),
+        F.array_distinct(F.filter(q_tokens, lambda v: v != F.lit(""))).alias("questionnaires"),
+        F.exists(links, lambda r: r["kind"] == F.lit("diary")).alias("all_files"))
+
+
+def build_section_summaries(sections: DataFrame, subsections: DataFrame, ep_activity: DataFrame,
+                            orario: DataFrame) -> DataFrame:
+    """Summary text and embedded links of every target course section: path
+    sections (units), subsections (activities without items) and lesson-diary
+    slots.  ``kind`` tells them apart; diary slots have IdPath 0."""
+    sec = sections.select(F.lit("section").alias("kind"), "Id", "IdCommunity", "IdPath",
+                          F.col("Description").alias("_text"))
+    desc = ep_activity.select("Id", F.col("Description").alias("_text"))
+    sub = subsections.select("Id", "IdCommunity", "IdPath").join(desc, "Id", "inner").select(
+        F.lit("subsection").alias("kind"), "Id", "IdCommunity", "IdPath", "_text")
+    diary = orario.select(F.lit("diary").alias("kind"), F.col("ORRI_id").alias("Id"),
+                          F.col("EVNT_CMNT_id").alias("IdCommunity"), F.lit(0).cast("long").alias("IdPath"),
+                          F.col("PREV_ProgrammaSvolto").alias("_text"))
+    return summary_parts(sec.unionByName(sub).unionByName(diary), "_text").drop("_text")
+
+
+def section_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Section summaries with their embedded links routed and removed."""
+    s = Source(spark, source_dir)
+    return build_section_summaries(build_sections(s.ep_unit), build_subsections(s.ep_unit, s.ep_activity, s.ep_subactivity),
+                                   s.ep_activity, s.orario)
+
+
+def build_embedded_materials(summaries: DataFrame, files: DataFrame) -> DataFrame:
+    """Files to create as modules in each section: the file ids its summary
+    links to, and every file of the community when it links to the diary.
+
+    The "file id or every file of the community" match is a disjunction; it
+    runs as two equi-joins (on the file id, and on the community for diary
+    links) whose union is made distinct, never as a join on an OR condition."""
+    f = files.select(F.col("FLDS_id").alias("file_id"), F.col("FLDS_CMNT_id").alias("IdCommunity"))
+    keys = ["kind", "Id", "IdCommunity"]
+    by_id = summaries.select(*keys, F.explode("files").alias("file_id")).join(
+        f.select("file_id"), "file_id", "left_semi").withColumn("via", F.lit("link"))
+    by_community = summaries.where(F.col("all_files")).select(*keys).join(f, "IdCommunity", "inner").withColumn(
+        "via", F.lit("diary"))
+    both = by_id.select(*keys, "file_id", "via").unionByName(by_community.select(*keys, "file_id", "via"))
+    return keep_min(both, [*keys, "file_id"], [F.col("via")], ["via"])
+
+
 # Reference SQL (DuckDB dialect).  The HTML in the source uses plain tags
 # and '&amp;' only, which regular expressions can state exactly.
 _TITLE_SQL = r"""
