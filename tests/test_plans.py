@@ -103,3 +103,13 @@ def test_every_item_of_a_section_gets_one_slot(spark):
     placed = layout.section_slot_placement(spark, d)
     assert placed.count() == placed.select("Id").distinct().count()
     assert placed.where(F.col("slot").isNull()).count() == 0
+
+
+def test_container_contents_are_loose_questionnaires_once(spark):
+    d = sf_dir("sf0.01")
+    c = questionnaires.container_courses(spark, d)
+    assert c.count() == c.select("IdCommunity", "QSTN_Id").distinct().count() > 0
+    placed = Source(spark, d).ep_subactivity.where(F.col("IdModule") == 30).select(
+        F.col("IdObjectLong").alias("QSTN_Id"))
+    assert c.join(placed, "QSTN_Id", "left_semi").count() == 0
+    assert c.select("IdCommunity", "shortname").distinct().count() == c.select("IdCommunity").distinct().count()

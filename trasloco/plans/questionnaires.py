@@ -345,19 +345,20 @@ def random_quiz_payload(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def container_courses(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One container course per community whose questionnaires are not placed in any path,
-    listing those questionnaires as its contents."""
+    """One container course per community whose questionnaires are not placed in
+    any path, with its contents: one row per (container course, questionnaire),
+    so a community with very many loose questionnaires is never gathered into
+    one row."""
     s = Source(spark, source_dir)
     q = questionnaires(s.qs_risposta).where(F.col("QSTN_Tipo").isin(SURVEY, QUIZ, RANDOM_QUIZ))
     placed = s.ep_subactivity.where(F.col("IdModule") == 30).select(F.col("IdObjectLong").alias("QSTN_Id"))
-    loose = q.join(placed, "QSTN_Id", "left_anti")
-    g = loose.groupBy(F.col("QSGR_CMNT_Id").alias("IdCommunity")).agg(
-        F.array_sort(F.collect_set("QSTN_Id")).alias("questionnaires"))
+    loose = q.join(placed, "QSTN_Id", "left_anti").select(
+        F.col("QSGR_CMNT_Id").alias("IdCommunity"), "QSTN_Id", "QSTN_Tipo")
     c = s.comunita.select(F.col("CMNT_id").alias("IdCommunity"), "CMNT_nome")
-    out = g.join(c, "IdCommunity", "inner")
+    out = loose.join(c, "IdCommunity", "inner")
     return out.select("IdCommunity", F.concat(strip_ws("CMNT_nome"), F.lit(" - questionari")).alias("name"),
                       F.concat(F.col("IdCommunity").cast("string"), F.lit("_container")).alias("shortname"),
-                      "questionnaires")
+                      "QSTN_Id", "QSTN_Tipo")
 
 
 # Reference SQL (DuckDB dialect) for the questionnaire queries.
