@@ -106,10 +106,20 @@ def test_every_item_of_a_section_gets_one_slot(spark):
 
 
 def test_container_contents_are_loose_questionnaires_once(spark):
-    d = sf_dir("sf0.01")
-    c = questionnaires.container_courses(spark, d)
-    assert c.count() == c.select("IdCommunity", "QSTN_Id").distinct().count() > 0
-    placed = Source(spark, d).ep_subactivity.where(F.col("IdModule") == 30).select(
-        F.col("IdObjectLong").alias("QSTN_Id"))
-    assert c.join(placed, "QSTN_Id", "left_semi").count() == 0
-    assert c.select("IdCommunity", "shortname").distinct().count() == c.select("IdCommunity").distinct().count()
+    from datetime import datetime
+
+    from trasloco.sources.schemas import SCHEMAS
+
+    def answer(rsqs, qstn, tipo, comm):
+        row = dict.fromkeys(SCHEMAS["qs_risposta"].fieldNames())
+        row.update(RSQS_Id=rsqs, RSQS_QSTN_Id=qstn, QSTN_Tipo=tipo, QSGR_CMNT_Id=comm, QSML_Nome=f"Q{qstn}",
+                   RSQS_DataInizio=datetime(2019, 1, 1), DMND_Id=1)
+        return tuple(row[c] for c in SCHEMAS["qs_risposta"].fieldNames())
+
+    qs = spark.createDataFrame([answer(1, 10, 0, 5), answer(2, 10, 0, 5), answer(3, 11, 5, 5), answer(4, 12, 1, 5),
+                                answer(5, 13, 7, 6), answer(6, 14, 5, 99)], SCHEMAS["qs_risposta"])
+    sub = spark.createDataFrame([(1, 30, 11), (2, 12, 13)], "Id long, IdModule int, IdObjectLong long")
+    com = spark.createDataFrame([(5, " Alfa "), (6, "Beta")], "CMNT_id long, CMNT_nome string")
+    got = sorted(tuple(r) for r in questionnaires.build_container_courses(qs, sub, com).collect())
+    # 11 is placed in a path, 12 is a question bank, 14 has no known community
+    assert got == [(5, "Alfa - questionari", "5_container", 10, 0), (6, "Beta - questionari", "6_container", 13, 7)]

@@ -350,11 +350,15 @@ def container_courses(spark: SparkSession, source_dir: str) -> DataFrame:
     so a community with very many loose questionnaires is never gathered into
     one row."""
     s = Source(spark, source_dir)
-    q = questionnaires(s.qs_risposta).where(F.col("QSTN_Tipo").isin(SURVEY, QUIZ, RANDOM_QUIZ))
-    placed = s.ep_subactivity.where(F.col("IdModule") == 30).select(F.col("IdObjectLong").alias("QSTN_Id"))
+    return build_container_courses(s.qs_risposta, s.ep_subactivity, s.comunita)
+
+
+def build_container_courses(qs_risposta: DataFrame, ep_subactivity: DataFrame, comunita: DataFrame) -> DataFrame:
+    q = questionnaires(qs_risposta).where(F.col("QSTN_Tipo").isin(SURVEY, QUIZ, RANDOM_QUIZ))
+    placed = ep_subactivity.where(F.col("IdModule") == 30).select(F.col("IdObjectLong").alias("QSTN_Id"))
     loose = q.join(placed, "QSTN_Id", "left_anti").select(
         F.col("QSGR_CMNT_Id").alias("IdCommunity"), "QSTN_Id", "QSTN_Tipo")
-    c = s.comunita.select(F.col("CMNT_id").alias("IdCommunity"), "CMNT_nome")
+    c = comunita.select(F.col("CMNT_id").alias("IdCommunity"), "CMNT_nome")
     out = loose.join(c, "IdCommunity", "inner")
     return out.select("IdCommunity", F.concat(strip_ws("CMNT_nome"), F.lit(" - questionari")).alias("name"),
                       F.concat(F.col("IdCommunity").cast("string"), F.lit("_container")).alias("shortname"),
