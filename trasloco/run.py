@@ -21,12 +21,14 @@ from trasloco.plans import (
     diary,
     enrolments,
     layout,
+    materials,
     progress,
     quality,
     questionnaires,
     scorm,
     sizing,
     users,
+    wiki,
 )
 from trasloco.session import build_session
 from trasloco.sources.handoff import write_csv, write_parquet
@@ -51,6 +53,7 @@ HANDOFF_JOBS: dict[str, Job] = {
     "description_file_links": layout.description_file_links,
     "module_routing": layout.module_routing,
     "path_materials": layout.path_materials,
+    "section_summaries": layout.section_summaries,
     # enrolments and groups
     "enrolment_base": enrolments.enrolment_base,
     "path_role_assignments": enrolments.path_role_assignments,
@@ -88,10 +91,19 @@ HANDOFF_JOBS: dict[str, Job] = {
     "referential_check": quality.referential_check,
 }
 
+# Jobs over tables that not every extract carries (sources.schemas.EXTRA_SCHEMAS);
+# they run only when named.
+EXTRA_JOBS: dict[str, Job] = {
+    "file_materials": materials.file_materials,
+    "file_transfer_paths": materials.file_transfer_paths,
+    "wiki_export": wiki.wiki_export,
+    "questionnaire_pages": questionnaires.questionnaire_pages,
+}
+
 
 def run(spark: SparkSession, source_dir: str, out_dir: str, names: list[str], csv: bool = False) -> None:
     for name in names:
-        df = HANDOFF_JOBS[name](spark, source_dir)
+        df = {**HANDOFF_JOBS, **EXTRA_JOBS}[name](spark, source_dir)
         write_parquet(df, f"{out_dir.rstrip('/')}/{name}")
         if csv and not any(f.dataType.typeName() in ("array", "map", "struct") for f in df.schema.fields):
             write_csv(spark.read.parquet(f"{out_dir.rstrip('/')}/{name}"), f"{out_dir.rstrip('/')}/csv/{name}")
@@ -103,7 +115,8 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--out", required=True, help="folder for the hand-off tables")
     ap.add_argument("--csv", action="store_true", help="also write header CSV files")
     ap.add_argument("--checkpoint-dir", help="shared folder for checkpoints (if the cluster sets none)")
-    ap.add_argument("jobs", nargs="*", help=f"jobs to run (default all): {', '.join(HANDOFF_JOBS)}")
+    ap.add_argument("jobs", nargs="*", help=f"jobs to run (default all of: {', '.join(HANDOFF_JOBS)}; "
+                                            f"on request: {', '.join(EXTRA_JOBS)})")
     args = ap.parse_args(argv)
     spark = build_session()
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():

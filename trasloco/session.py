@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Adaptive execution re-plans joins and partition counts at run time: set
+# spark.sql.shuffle.partitions high for a large extract (the row numbering also
+# range-partitions into that many parts) and let AQE coalesce small shuffle
+# partitions towards the advisory size and split skewed join partitions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
