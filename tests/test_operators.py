@@ -75,3 +75,29 @@ def test_outbox_params(spark):
     got = sorted((r.endpoint, r.block_id, r.param, r.value) for r in rows.collect())
     assert got == [("ep", 0, "users[0][first]", ""), ("ep", 0, "users[0][username]", "a"),
                    ("ep", 0, "users[1][first]", "x"), ("ep", 0, "users[1][username]", "b")]
+
+
+def test_ancestors_match_breadth_first_search_on_random_graphs(spark):
+    """Deep chains, loops, self-loops and nodes with two parents, against BFS in Python."""
+    from collections import deque
+
+    rnd = random.Random(11)
+    edges = [(i, i - 1) for i in range(1, 40)]                       # a chain of depth 39
+    edges += [(100 + i, 100 + (i + 1) % 7) for i in range(7)]         # a loop of seven
+    edges += [(200, 200), (201, 200), (202, 201), (202, 5)]           # self-loop, two parents
+    edges += [(rnd.randint(300, 360), rnd.randint(300, 360)) for _ in range(80)]
+    got = sorted(tuple(r) for r in ancestors(spark.createDataFrame(edges, "node long, parent long")).collect())
+    parents = {}
+    for n, p in edges:
+        parents.setdefault(n, set()).add(p)
+    expected = []
+    for start in parents:
+        dist, q = {start: 0}, deque([start])
+        while q:
+            x = q.popleft()
+            for p in parents.get(x, ()):
+                if p not in dist:
+                    dist[p] = dist[x] + 1
+                    q.append(p)
+        expected += [(start, a, d) for a, d in dist.items() if a != start]
+    assert got == sorted(expected)

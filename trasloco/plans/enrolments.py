@@ -164,7 +164,11 @@ def group_members(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_active_plan(community: DataFrame, path: DataFrame, block_size: int = 10) -> DataFrame:
-    rows = path.unionByName(community.where(F.col("Id_Path") == 0)).where(F.col("roleId") != 0).distinct()
+    """Path enrolments and diary-course enrolments (path 0) with a role, in
+    numbered blocks per course.  Both inputs are distinct rows (as
+    ``EnrolmentInputs`` builds them) and the two sides never share a course,
+    so their union needs no distinct of its own."""
+    rows = path.unionByName(community.where(F.col("Id_Path") == 0)).where(F.col("roleId") != 0)
     blocks = with_blocks(rows, ["IdCommunity", "Id_Path"],
                          ["username", "roleId", F.col("TPRL_nome").asc_nulls_first()], block_size)
     member = F.when(is_group_role(F.col("TPRL_nome")), group_idnumber(F.col("IdCommunity"), F.col("TPRL_nome")))
