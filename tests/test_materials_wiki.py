@@ -285,3 +285,18 @@ def test_diary_programme_links_match_brute_force(spark, sample):
     for r in rows:
         files, tokens, diary = _python_routes(r.PREV_ProgrammaSvolto)
         assert (list(r.files), list(r.questionnaires), r.all_files) == (files, tokens, diary), r.ORRI_id
+
+
+def test_link_rewrite_leaves_longer_addresses_alone(spark):
+    from trasloco.plans.wiki import rewrite_module_links
+
+    short = "https://old.invalid/Modules/Repository/View.aspx?idFile=5"
+    text = f'<a href="{short}">a</a> <a href="{short}5">b</a> <a href=\'{short}\'>c</a>'
+    texts = spark.createDataFrame([("t1", text)], "id string, body string")
+    placed = spark.createDataFrame([("t1", 1)], "id string, course_id long")
+    modules = spark.createDataFrame([(1, 5, "resource", 70), (1, 55, "resource", 71)],
+                                    "course_id long, file_id long, module string, cm_id long")
+    got = rewrite_module_links(texts, "id", "body", placed, modules, "https://new.invalid").first()["body"]
+    assert got == ('<a href="https://new.invalid/mod/resource/view.php?id=70">a</a> '
+                   '<a href="https://new.invalid/mod/resource/view.php?id=71">b</a> '
+                   "<a href='https://new.invalid/mod/resource/view.php?id=70'>c</a>")

@@ -129,10 +129,15 @@ def url_param(url: Column | str, name: str) -> Column:
 
 
 def anchor_hrefs_raw(c: Column | str) -> Column:
-    """Array of the href values of <a> elements as they are written in the
-    HTML (quotes removed, entities kept), so that they can be replaced in place."""
-    raw = F.regexp_extract_all(F.coalesce(col_of(c), F.lit("")), F.lit(_HREF), 1)
-    return F.transform(raw, lambda h: F.regexp_replace(h, r"""^["']|["']$""", ""))
+    """Array of the href values of <a> elements exactly as written in the HTML,
+    quotes and entities included, so that a value can be replaced in place
+    without touching a longer address that starts with it."""
+    return F.regexp_extract_all(F.coalesce(col_of(c), F.lit("")), F.lit(_HREF), 1)
+
+
+def unquote_href(raw: Column) -> Column:
+    """An href value as written, without its quotes and with entities decoded."""
+    return decode_basic_entities(F.regexp_replace(raw, r"""^["']|["']$""", ""))
 
 
 # Links embedded in section texts, recognised by the path part of their
