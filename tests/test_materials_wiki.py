@@ -116,7 +116,7 @@ E0, E1, E2 = 1425204000, 1425290400, 1425376800
 
 # Made-up wiki rows for the test: two sections (one deleted), a default
 # section, topics with a repository link, and versions out of order.
-WIKI = [("w1", "  Wiki uno ", 1), ("w2", "Wiki due", 2), ("w3", "Senza corso", 3)]
+WIKI = [("W1", "  Wiki uno ", 1), ("w2", "Wiki due", 2), ("w3", "Senza corso", 3)]   # ids compare in lower case
 SECTIONS = [
     ("s1", "w1", " Beta ", T0, 7, False, False, "Descr beta"),
     ("s2", "w1", "Alfa", T1, 8, False, True, None),
