@@ -209,7 +209,8 @@ SECTION_TEXTS = [
             '<a href="https://old.invalid/modules/communitydiary/D.aspx?c=10">diary</a> '
             '<a href="https://elsewhere.invalid/x">keep</a> "quoted"'),
     (3, 20, '<a href="https://old.invalid/Modules/File.repository.aspx?FileID=0">zero</a>'
-            '<a href="https://old.invalid/Modules/ScormPlayerLoader.aspx?FileID=91">old player</a>'),
+            '<a href="https://old.invalid/Modules/ScormPlayerLoader.aspx?FileID=91">old player</a>'
+            '<a name="top">no address</a>'),
     (4, 20, None),
 ]
 
@@ -223,7 +224,7 @@ def test_section_links_are_routed_and_removed(spark):
     assert got[1].summary == "<p>Intro  and   </p>"
     assert got[2].files == [] and got[2].questionnaires == ["ABC%3D"] and got[2].all_files
     assert got[2].summary == "  <a href='https://elsewhere.invalid/x'>keep</a> 'quoted'"
-    assert got[3].files == [91] and got[3].summary == ""
+    assert got[3].files == [91] and got[3].summary == "<a name='top'>no address</a>"
     assert got[4].files == [] and got[4].summary is None and not got[4].all_files
 
     summaries = summary_parts(df, "text").withColumn("kind", F.lit("section"))
@@ -300,3 +301,17 @@ def test_link_rewrite_leaves_longer_addresses_alone(spark):
     assert got == ('<a href="https://new.invalid/mod/resource/view.php?id=70">a</a> '
                    '<a href="https://new.invalid/mod/resource/view.php?id=71">b</a> '
                    "<a href='https://new.invalid/mod/resource/view.php?id=70'>c</a>")
+
+
+def test_items_land_on_the_last_subsection_below_their_order(spark):
+    from trasloco.plans.layout import build_placement
+
+    sections = spark.createDataFrame([(1, 10, 100, "U", "d", 0)],
+                                     "Id long, IdCommunity long, IdPath long, Name string, Description string, DisplayOrder int")
+    subsections = spark.createDataFrame([(20, 1, 10, 100, "S3", 3), (21, 1, 10, 100, "S7", 7)],
+                                        "Id long, Id_section long, IdCommunity long, IdPath long, Name string, DisplayOrder int")
+    modules = spark.createDataFrame([(100 + o, 1, 100, o) for o in (0, 1, 3, 5, 9)],
+                                    "Id long, IdUnit long, IdPath long, ActivityOrder int")
+    got = {r.Id: (r.slot, r.header_id, r.is_subsection) for r in build_placement(sections, subsections, modules).collect()}
+    # slots: the section 1, subsection at order 3 is 2, at order 7 is 3; order 3 itself stays before S3
+    assert got == {100: (1, 1, False), 101: (1, 1, False), 103: (1, 1, False), 105: (2, 20, True), 109: (3, 21, True)}
