@@ -315,3 +315,21 @@ def test_items_land_on_the_last_subsection_below_their_order(spark):
     got = {r.Id: (r.slot, r.header_id, r.is_subsection) for r in build_placement(sections, subsections, modules).collect()}
     # slots: the section 1, subsection at order 3 is 2, at order 7 is 3; order 3 itself stays before S3
     assert got == {100: (1, 1, False), 101: (1, 1, False), 103: (1, 1, False), 105: (2, 20, True), 109: (3, 21, True)}
+
+
+def test_material_items_of_package_files_route_to_packages(spark):
+    from trasloco.plans.layout import build_module_routing
+    from trasloco.sources.schemas import SCHEMAS
+
+    modules = spark.createDataFrame(
+        [(1, 9, 90, "SRVMATER", 501), (2, 9, 90, "SRVMATER", 502), (3, 9, 90, "SRVMATER", 503),
+         (4, 9, 90, "SRVQUST", 7), (5, 9, 90, "SRVWIKI", 0)],
+        "Id long, IdPath long, IdCommunity long, CodeModule string, IdObjectLong long")
+    qs = spark.createDataFrame([], SCHEMAS["qs_risposta"])
+    files = _df(spark, "file_disponibile", [(501, 90, "a", "G", True, True, None, 1, None),
+                                            (502, 90, "b", "H", True, False, None, 1, None),
+                                            (502, 90, "b", "H", True, None, None, 1, None)])  # repeated id
+    with_files = {r.Id: r.kind for r in build_module_routing(modules, qs, files).collect()}
+    assert with_files == {1: "package", 2: "resource", 3: "resource", 4: None, 5: None}
+    without = {r.Id: r.kind for r in build_module_routing(modules, qs).collect()}
+    assert without == {1: "resource", 2: "resource", 3: "resource", 4: None, 5: None}

@@ -189,19 +189,30 @@ def quizzes_in_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def build_module_routing(modules: DataFrame, qs_risposta: DataFrame) -> DataFrame:
+def build_module_routing(modules: DataFrame, qs_risposta: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Target module kind of each live content item.
 
-    Material items become resources; questionnaire items become a quiz
-    (type 5 with questions), a random quiz (type 7) or a survey (type 0 with
-    questions); other items and questionnaires without questions get no
+    Material items become packages when their repository file is a content
+    package (``files``: FLDS_id, FLDS_isSCORM), else resources; without a file
+    table every material item is a resource.  Questionnaire items become a
+    quiz (type 5 with questions), a random quiz (type 7) or a survey (type 0
+    with questions); other items and questionnaires without questions get no
     module (kind null)."""
     q = qs_risposta.groupBy("RSQS_QSTN_Id").agg(
         F.max("QSTN_Tipo").alias("_tipo"), F.countDistinct("DMND_Id").alias("_questions"))
     j = modules.join(q, modules["IdObjectLong"] == q["RSQS_QSTN_Id"], "left")
+    if files is not None:
+        pkg = files.groupBy(F.col("FLDS_id").alias("_fid")).agg(
+            F.max(F.coalesce(F.col("FLDS_isSCORM"), F.lit(False))).alias("_pkg"))
+        j = j.join(pkg, j["IdObjectLong"] == pkg["_fid"], "left")
+        is_pkg = F.coalesce(F.col("_pkg"), F.lit(False))
+    else:
+        is_pkg = F.lit(False)
     is_q = F.col("CodeModule") == "SRVQUST"
+    is_mat = F.col("CodeModule") == "SRVMATER"
     kind = (
-        F.when(F.col("CodeModule") == "SRVMATER", F.lit("resource"))
+        F.when(is_mat & is_pkg, F.lit("package"))
+        .when(is_mat, F.lit("resource"))
         .when(is_q & (F.col("_tipo") == 5) & (F.col("_questions") > 0), F.lit("quiz"))
         .when(is_q & (F.col("_tipo") == 7), F.lit("random_quiz"))
         .when(is_q & (F.col("_tipo") == 0) & (F.col("_questions") > 0), F.lit("survey"))
