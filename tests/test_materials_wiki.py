@@ -23,6 +23,7 @@ def _df(spark, name, rows):
     return spark.createDataFrame(rows, EXTRA_SCHEMAS[name])
 
 
+# Made-up repository files for the test (names, GUIDs and sizes are invented).
 FILES = [
     (1, 10, " Guida.pdf ", "ABCD-EF01", True, False, None, 100, "pdf"),
     (2, 10, "Slides", " 00AA-BB ", True, True, None, None, "zip"),
@@ -44,6 +45,7 @@ def test_file_materials_lowercase_and_community_totals(spark):
 
 
 SUB_SCHEMA = "Id long, IdCommunity long, Name string, IdObjectLong long, CodeModule string"
+# Made-up material items and transfers for the test.
 ITEMS = [
     (100, 1, "Guida", 1, "SRVMATER"),
     (101, 1, "Guida bis", 1, "SRVMATER"),   # same file twice in one community
