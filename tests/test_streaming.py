@@ -94,3 +94,23 @@ def test_progress_state_any_split_and_replay(spark):
     split = jobs.progress_state_table(spark, many)
     assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
     assert split.agg(F.sum("rows_seen")).first()[0] == len(rows)
+
+
+def test_progress_state_ignores_an_interrupted_version(spark):
+    rows = _stats(300, seed=9)
+    df = spark.createDataFrame(rows, SCHEMAS["ep_stat"])
+    parts = df.randomSplit([0.5, 0.5], seed=4)
+    path = tempfile.mkdtemp(prefix="state3-", dir=spark._scratch)
+    assert jobs.merge_progress_batch(spark, path, parts[0], 10)
+    # an attempt stopped after writing its state but before its applied list
+    jobs.progress_partial(parts[1]).write.parquet(os.path.join(path, "state", "v=2-0badc0de"))
+    assert jobs.progress_state_table(spark, path).agg(F.sum("rows_seen")).first()[0] == parts[0].count()
+    assert jobs.merge_progress_batch(spark, path, parts[1], 11)
+    assert not jobs.merge_progress_batch(spark, path, parts[0], 10)
+    state = jobs.progress_state_table(spark, path)
+    assert state.agg(F.sum("rows_seen")).first()[0] == len(rows)
+    one = tempfile.mkdtemp(prefix="state4-", dir=spark._scratch)
+    jobs.merge_progress_batch(spark, one, df, 0)
+    whole = jobs.progress_state_table(spark, one)
+    assert whole.exceptAll(state).count() == 0 and state.exceptAll(whole).count() == 0
+    assert len([n for n in os.listdir(os.path.join(path, "applied")) if n.startswith("v=")]) == 2

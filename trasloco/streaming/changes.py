@@ -36,6 +36,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return [st.getPath().getName() for st in p.getFileSystem(conf).listStatus(p)]
+
+
 def read_changes(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All change sets with their batch id; empty when nothing was written yet."""
     full = StructType(list(schema.fields)).add(BATCH_COL, LongType())

@@ -4,9 +4,9 @@
   tracking rows arrive in any order (late rows included).
 * ``daily_completions_stream``: completed progress rows per path and start
   day, with late arrivals folded in.
-* ``progress_latest_state``: incremental merge of progress rows into a keyed
-  latest-state table; batches may come in any split and order, and a batch
-  applied twice changes nothing.
+* ``progress_latest_state``: incremental upsert of progress rows into a keyed
+  latest-state table kept in versions; batches may come in any split and
+  order, and a batch applied twice changes nothing.
 
 The streaming jobs use Spark's stateful aggregation (state kept in the
 query's checkpoint, so a restarted query resumes where it stopped) without a
@@ -17,6 +17,7 @@ sink idempotent under replays.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,9 @@ from trasloco.sources.schemas import SCHEMAS, I, L, S, T
 from trasloco.sources.tables import read_table
 from trasloco.streaming.changes import (
     BATCH_COL,
-    is_applied,
     latest_per_key,
+    list_children,
+    path_exists,
     read_changes,
     write_changes,
 )
@@ -160,28 +162,70 @@ def progress_partial(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows_seen"))
 
 
+# The state table is kept in versions: ``state/v=<n>-<id>`` holds the whole
+# keyed state after n applied batches and ``applied/v=<n>-<id>`` the ids of
+# those batches, written last, so a version counts only once its applied list
+# is complete.  Every attempt writes new folders (nothing is overwritten or
+# removed), and a reader takes the newest complete version.
+STATE_DIR, APPLIED_DIR = "state", "applied"
+APPLIED_SCHEMA = StructType().add(BATCH_COL, L)
+_VERSION = re.compile(r"v=(\d+)-([0-9a-f]+)")
+
+
+def _latest_version(spark: SparkSession, path: str) -> str | None:
+    done = []
+    for name in list_children(spark, f"{path}/{APPLIED_DIR}"):
+        m = _VERSION.fullmatch(name)
+        if m and path_exists(spark, f"{path}/{APPLIED_DIR}/{name}/_SUCCESS"):
+            done.append((int(m.group(1)), name))
+    return max(done)[1] if done else None
+
+
+def fold_progress(partials: DataFrame) -> DataFrame:
+    """Merge partial states per key: newest row by Id, highest completion, summed row counts."""
+    return partials.groupBy(*PROGRESS_KEY).agg(
+        F.max("_latest").alias("_latest"), F.max("completion_max").alias("completion_max"),
+        F.sum("rows_seen").alias("rows_seen"))
+
+
 def merge_progress_batch(spark: SparkSession, state_path: str, rows: DataFrame, batch_id: int) -> bool:
-    """Apply one batch of progress rows to the state table.
-
-    The batch's partial aggregate is stored under its id; a batch already
-    applied is skipped (returns False), and a batch interrupted half-way is
-    rewritten whole, so restarts never double-count."""
-    if is_applied(spark, state_path, batch_id):
-        return False
-    write_changes(progress_partial(rows), state_path, batch_id)
+    """Upsert one batch of progress rows into the keyed state table.
+
+    The newest complete state is merged with the batch's partial aggregate
+    and written as the next version together with the list of applied
+    batches.  A batch already in that list is skipped (returns False); an
+    attempt interrupted before its list was written leaves no complete
+    version, so it is simply done again and restarts never double-count."""
+    path = state_path.rstrip("/")
+    latest = _latest_version(spark, path)
+    batch = progress_partial(rows)
+    if latest is None:
+        applied = spark.createDataFrame([], APPLIED_SCHEMA)
+        merged, version = batch, 1
+    else:
+        applied = spark.read.schema(APPLIED_SCHEMA).parquet(f"{path}/{APPLIED_DIR}/{latest}")
+        if not applied.where(F.col(BATCH_COL) == int(batch_id)).isEmpty():
+            return False
+        old = spark.read.schema(PROGRESS_PARTIAL).parquet(f"{path}/{STATE_DIR}/{latest}")
+        merged, version = fold_progress(old.unionByName(batch)), int(_VERSION.fullmatch(latest).group(1)) + 1
+    name = f"v={version}-{uuid.uuid4().hex}"
+    merged.write.parquet(f"{path}/{STATE_DIR}/{name}")
+    applied.unionByName(spark.createDataFrame([(int(batch_id),)], APPLIED_SCHEMA)).write.parquet(
+        f"{path}/{APPLIED_DIR}/{name}")
     return True
 
 
 def progress_state_table(spark: SparkSession, state_path: str) -> DataFrame:
-    """Current state: partial aggregates of all applied batches folded together
-    (max of latest rows, max completion, sum of row counts)."""
-    ch = read_changes(spark, state_path, PROGRESS_PARTIAL)
-    g = ch.groupBy(*PROGRESS_KEY).agg(
-        F.max("_latest").alias("_latest"), F.max("completion_max").alias("completion_max"),
-        F.sum("rows_seen").alias("rows_seen"))
-    return g.select(*PROGRESS_KEY, *[F.col(f"_latest.{c}").alias(c) for c in
-                                     ("Id", "Completion", "StartDate", "Status", "Mark")],
-                    "completion_max", "rows_seen")
+    """Current state: the newest complete version of the state table."""
+    path = state_path.rstrip("/")
+    latest = _latest_version(spark, path)
+    if latest is None:
+        st = spark.createDataFrame([], PROGRESS_PARTIAL)
+    else:
+        st = spark.read.schema(PROGRESS_PARTIAL).parquet(f"{path}/{STATE_DIR}/{latest}")
+    return st.select(*PROGRESS_KEY, *[F.col(f"_latest.{c}").alias(c) for c in
+                                      ("Id", "Completion", "StartDate", "Status", "Mark")],
+                     "completion_max", "rows_seen")
 
 
 def progress_latest_state(spark: SparkSession, source_dir: str, state_dir: str | None = None,
