@@ -53,9 +53,11 @@ def test_scorm_status_survives_restart_and_late_rows(spark):
     rows = _tracks()
     first, second = rows[:250], rows[250:]
     _write_parts(spark, list(first), SCHEMAS["scorm_track"], table, 3)
-    jobs.start_scorm_status(spark, src, work, max_files=1).awaitTermination()
+    jobs.start_scorm_status(spark, src, work, max_files=1, snapshot_every=2).awaitTermination()
     _write_parts(spark, list(second), SCHEMAS["scorm_track"], table, 2)  # arrives after a restart
-    jobs.start_scorm_status(spark, src, work, max_files=1).awaitTermination()
+    jobs.start_scorm_status(spark, src, work, max_files=1, snapshot_every=2).awaitTermination()
+    # five micro-batches: snapshots after the second and the fourth, read with the change sets after them
+    assert sorted(n.split("-")[0] for n in os.listdir(os.path.join(work, "table_snapshots"))) == ["upto=1", "upto=3"]
     got = jobs.scorm_status_table(spark, os.path.join(work, "table"))
     every = spark.createDataFrame(rows, SCHEMAS["scorm_track"])
     want = every.groupBy("ICN_COCD_PK").agg(
@@ -72,7 +74,7 @@ def test_daily_completions_stream_equals_batch(spark):
     src = os.path.join(work, "src")
     rows = _stats()
     _write_parts(spark, list(rows), SCHEMAS["ep_stat"], os.path.join(src, "ep_stat.parquet"), 4)
-    jobs.start_daily_completions(spark, src, work, max_files=1).awaitTermination()
+    jobs.start_daily_completions(spark, src, work, max_files=1, snapshot_every=3).awaitTermination()
     got = jobs.daily_completions_table(spark, os.path.join(work, "table"))
     done = spark.createDataFrame(rows, SCHEMAS["ep_stat"]).where("Completion = 100")
     want = done.groupBy("IdPath", F.to_date("StartDate").alias("day")).agg(

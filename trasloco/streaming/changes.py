@@ -1,14 +1,19 @@
-"""Keyed result tables kept up to date by streaming and incremental jobs.
-
-A table is a folder of change sets, one per micro-batch or load batch,
-written to ``<path>/batch_id=<n>``.  Writing a batch again replaces the same
-folder, so a batch replayed after a failure or restart never adds rows twice.
-The current table is derived with Spark: the newest change per key
-(replacing changes), or the sum of all partial aggregates (additive changes).
+"""Keyed result tables kept up to date by streaming jobs.
+
+A table is a folder of change sets, one per micro-batch, written to
+``<path>/batch_id=<n>``.  Writing a batch again replaces the same folder, so
+a batch replayed after a failure or restart never adds rows twice.  The
+current table is the newest change per key.  Every few batches a snapshot of
+the current table is written to ``<path>_snapshots/upto=<n>-<id>``; a reader
+takes the newest complete snapshot and only the change sets written after it,
+so reading does not grow with the age of the stream.  Snapshots are new
+folders each time; nothing is removed.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +64,44 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str], columns: Sequence[st
     return keep_max(changes, keys, [F.col(BATCH_COL)], list(columns))
 
 
+_SNAPSHOT = re.compile(r"upto=(\d+)-[0-9a-f]+")
+
+
+def snapshot_root(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """(last batch id included, folder name) of the newest complete snapshot."""
+    root = snapshot_root(path)
+    done = []
+    for name in list_children(spark, root):
+        m = _SNAPSHOT.fullmatch(name)
+        if m and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            done.append((int(m.group(1)), name))
+    return max(done) if done else None
+
+
+def newest_changes(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
+                   columns: Sequence[str]) -> DataFrame:
+    """Per key, the newest change with its batch id: the newest snapshot plus
+    the change sets after it (partition pruning skips the older ones)."""
+    full = StructType(list(schema.fields)).add(BATCH_COL, LongType())
+    changes = read_changes(spark, path, schema)
+    snap = latest_snapshot(spark, path)
+    if snap is not None:
+        base = spark.read.schema(full).parquet(f"{snapshot_root(path)}/{snap[1]}")
+        changes = base.unionByName(changes.where(F.col(BATCH_COL) > snap[0]))
+    return keep_max(changes, keys, [F.col(BATCH_COL)], [*columns, BATCH_COL])
+
+
+def write_snapshot(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
+                   columns: Sequence[str], upto: int) -> None:
+    """Write the current table, as of batch ``upto``, as a new snapshot."""
+    cur = newest_changes(spark, path, schema, keys, columns).where(F.col(BATCH_COL) <= upto)
+    cur.write.parquet(f"{snapshot_root(path)}/upto={int(upto)}-{uuid.uuid4().hex}")
+
+
 def applied_batches(changes: DataFrame) -> DataFrame:
     return changes.select(BATCH_COL).distinct()
 

@@ -30,11 +30,11 @@ from trasloco.sources.schemas import SCHEMAS, I, L, S, T
 from trasloco.sources.tables import read_table
 from trasloco.streaming.changes import (
     BATCH_COL,
-    latest_per_key,
     list_children,
+    newest_changes,
     path_exists,
-    read_changes,
     write_changes,
+    write_snapshot,
 )
 
 DONE = 100
@@ -61,10 +61,19 @@ def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return f"{root.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
 
 
-def _run(query_df: DataFrame, table_path: str, checkpoint: str, once: bool = True, name: str | None = None):
-    """Start the streaming aggregation, writing each micro-batch's updated keys as a change set."""
+# A snapshot of the result table is written after every this many micro-batches.
+SNAPSHOT_EVERY = 20
+
+
+def _run(query_df: DataFrame, table_path: str, checkpoint: str, once: bool = True, name: str | None = None,
+         keys: list[str] | None = None, columns: list[str] | None = None, schema: StructType | None = None,
+         snapshot_every: int = SNAPSHOT_EVERY):
+    """Start the streaming aggregation, writing each micro-batch's updated keys
+    as a change set, and a snapshot of the table every ``snapshot_every`` batches."""
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, table_path, batch_id)
+        if keys and (batch_id + 1) % snapshot_every == 0:
+            write_snapshot(batch.sparkSession, table_path, schema, keys, columns, batch_id)
 
     w = (query_df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(sink))
@@ -92,18 +101,22 @@ def scorm_status_query(tracks: DataFrame) -> DataFrame:
         F.max("INSERT_DATE").alias("last_seen"))
 
 
+SCORM_STATUS_KEY = ["ICN_COCD_PK"]
+SCORM_STATUS_COLUMNS = ["_latest", "rows", "first_seen", "last_seen"]
+
+
 def scorm_status_table(spark: SparkSession, table_path: str) -> DataFrame:
     """Current status table: the newest change per track."""
-    ch = read_changes(spark, table_path, SCORM_STATUS_SCHEMA)
-    cur = latest_per_key(ch, ["ICN_COCD_PK"], ["_latest", "rows", "first_seen", "last_seen"])
+    cur = newest_changes(spark, table_path, SCORM_STATUS_SCHEMA, SCORM_STATUS_KEY, SCORM_STATUS_COLUMNS)
     return cur.select("ICN_COCD_PK", F.col("_latest.status").alias("status"), "rows", "first_seen", "last_seen")
 
 
 def start_scorm_status(spark: SparkSession, source_dir: str, work_dir: str, once: bool = True,
-                       max_files: int | None = None):
+                       max_files: int | None = None, snapshot_every: int = SNAPSHOT_EVERY):
     """Start (or resume) the tracking-status stream; returns the StreamingQuery."""
     q = scorm_status_query(stream_source(spark, source_dir, "scorm_track", max_files))
-    return _run(q, f"{work_dir}/table", f"{work_dir}/checkpoint", once)
+    return _run(q, f"{work_dir}/table", f"{work_dir}/checkpoint", once, keys=SCORM_STATUS_KEY,
+                columns=SCORM_STATUS_COLUMNS, schema=SCORM_STATUS_SCHEMA, snapshot_every=snapshot_every)
 
 
 def scorm_status_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -126,16 +139,19 @@ def daily_completions_query(stat: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
+DAILY_KEY = ["IdPath", "day", "IdPerson"]
+
+
 def daily_completions_table(spark: SparkSession, table_path: str) -> DataFrame:
-    ch = read_changes(spark, table_path, DAILY_SCHEMA)
-    cur = latest_per_key(ch, ["IdPath", "day", "IdPerson"], ["n"])
+    cur = newest_changes(spark, table_path, DAILY_SCHEMA, DAILY_KEY, ["n"])
     return cur.groupBy("IdPath", "day").agg(F.sum("n").alias("completions"), F.count(F.lit(1)).alias("people"))
 
 
 def start_daily_completions(spark: SparkSession, source_dir: str, work_dir: str, once: bool = True,
-                            max_files: int | None = None):
+                            max_files: int | None = None, snapshot_every: int = SNAPSHOT_EVERY):
     q = daily_completions_query(stream_source(spark, source_dir, "ep_stat", max_files))
-    return _run(q, f"{work_dir}/table", f"{work_dir}/checkpoint", once)
+    return _run(q, f"{work_dir}/table", f"{work_dir}/checkpoint", once, keys=DAILY_KEY, columns=["n"],
+                schema=DAILY_SCHEMA, snapshot_every=snapshot_every)
 
 
 def daily_completions_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
