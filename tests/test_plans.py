@@ -30,7 +30,7 @@ JOBS = [
     scorm.scorm_tracks, scorm.package_time_per_learner,
     questionnaires.answer_export, questionnaires.survey_responses, questionnaires.last_attempts,
     enrolments.role_frequency, enrolments.course_groups, enrolments.role_gap_check, enrolments.enrolment_outbox,
-    enrolments.group_member_outbox, catalogue.category_load_plan, catalogue.cohort_plan,
+    enrolments.group_member_outbox, catalogue.category_load_plan,
     layout.path_subsections, layout.path_activities, layout.previous_unit, layout.module_routing,
     layout.quizzes_in_paths, layout.path_materials, progress.completion_events, progress.duplicate_progress_rows,
     progress.approx_learners_per_path, sizing.course_route, sizing.course_size_estimate,
@@ -123,3 +123,12 @@ def test_container_contents_are_loose_questionnaires_once(spark):
     got = sorted(tuple(r) for r in questionnaires.build_container_courses(qs, sub, com).collect())
     # 11 is placed in a path, 12 is a question bank, 14 has no known community
     assert got == [(5, "Alfa - questionari", "5_container", 10, 0), (6, "Beta - questionari", "6_container", 13, 7)]
+
+
+def test_cohorts_take_every_course_of_their_community(spark):
+    cohorts = spark.createDataFrame([("c1", "Uno", 1), ("c1", "Uno", 1), ("c2", "Due", 2), ("c3", "Tre", 9)],
+                                    "idnumber string, name string, IdCommunity long")
+    courses = spark.createDataFrame([(1, 0, "d_1"), (1, 5, "p_1_5"), (2, 7, "p_2_7")],
+                                    "IdCommunity long, Id_Path long, shortname string")
+    got = sorted(tuple(r) for r in catalogue.build_cohort_plan(cohorts, courses).collect())
+    assert got == [("c1", "Uno", 1, 0, "d_1"), ("c1", "Uno", 1, 5, "p_1_5"), ("c2", "Due", 2, 7, "p_2_7")]

@@ -194,17 +194,20 @@ FROM allc a LEFT JOIN comunita p ON p.CMNT_id = a.par
 """
 
 
+def build_cohort_plan(cohorts: DataFrame, courses: DataFrame) -> DataFrame:
+    """Cohorts to create on the target with their member courses: each cohort
+    row (idnumber, name, IdCommunity) takes every course of its community."""
+    c = cohorts.select(F.col("idnumber").alias("cohort_idnumber"), F.col("name").alias("cohort_name"),
+                       "IdCommunity").distinct()
+    return c.join(courses.select("IdCommunity", "Id_Path", "shortname"), "IdCommunity", "inner").select(
+        "cohort_idnumber", "cohort_name", "IdCommunity", "Id_Path", "shortname")
+
+
 def cohort_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cohorts to create on the target, one per organisation, with their member
-    courses (every course of the organisation's communities)."""
+    """Cohorts of an extract that carries the cohort list, with their member courses."""
     s = Source(spark, source_dir)
-    courses = courses_of(s)
-    orgs = s.comunita.select(F.col("CMNT_id").alias("IdCommunity"), "CMNT_ORGN_id")
-    j = courses.join(orgs, "IdCommunity", "inner")
-    return j.select(
-        F.concat(F.lit("org_"), F.col("CMNT_ORGN_id").cast("string")).alias("cohort_idnumber"),
-        F.concat(F.lit("Organizzazione "), F.col("CMNT_ORGN_id").cast("string")).alias("cohort_name"),
-        "IdCommunity", "Id_Path", "shortname")
+    return build_cohort_plan(s.table("cohorts"), courses_of(s))
+
 
 CATEGORY_LOAD_PLAN_SQL = r"""
 WITH RECURSIVE cats AS (""" + COMMUNITY_CATEGORIES_SQL + r"""),

@@ -140,6 +140,8 @@ EXTRA_SCHEMAS: dict[str, StructType] = {
     ),
     # folders of course material on the content server, named by target course id
     "material_folder": _schema(("course_id", L), ("path", S)),
+    # cohorts to create and the community whose courses they join
+    "cohorts": _schema(("idnumber", S), ("name", S), ("IdCommunity", L)),
 }
 
 
