@@ -24,6 +24,7 @@ from trasloco.functions.html import (
 )
 from trasloco.functions.text import is_blank, quote_fix, strip_ws
 from trasloco.operators.dedup import keep_min
+from trasloco.operators.numbering import row_index
 from trasloco.sources.tables import Source
 
 NAME_CUT = 100
@@ -267,9 +268,25 @@ def section_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
                                    s.ep_activity, s.orario)
 
 
-def build_embedded_materials(summaries: DataFrame, files: DataFrame) -> DataFrame:
+def section_slots(sections: DataFrame, subsections: DataFrame, orario: DataFrame) -> DataFrame:
+    """(kind, Id, slot): the target section slot of every section text, path
+    sections and subsections by their running slot in the path, diary slots
+    by their time order in the community (as ``lesson_diary`` numbers them).
+    A repeated id keeps its first slot."""
+    h = build_headers(sections, subsections).select(
+        F.when(F.col("is_subsection"), F.lit("subsection")).otherwise(F.lit("section")).alias("kind"),
+        F.col("header_id").alias("Id"), "slot")
+    d = row_index(orario.select("ORRI_id", "EVNT_CMNT_id", "ORRI_EVNT_id", "ORRI_inizio"), ["EVNT_CMNT_id"],
+                  ["ORRI_inizio", "ORRI_EVNT_id", "ORRI_id"], "number")
+    d = d.select(F.lit("diary").alias("kind"), F.col("ORRI_id").alias("Id"), (F.col("number") + 1).cast("int").alias("slot"))
+    return keep_min(h.unionByName(d), ["kind", "Id"], [F.col("slot")], ["slot"])
+
+
+def build_embedded_materials(summaries: DataFrame, files: DataFrame, slots: DataFrame | None = None) -> DataFrame:
     """Files to create as modules in each section: the file ids its summary
-    links to, and every file of the community when it links to the diary.
+    links to, and every file of the community when it links to the diary;
+    with ``slots`` (kind, Id, slot), the target section slot they go to, so a
+    section's own files stay on its slot even when subsections follow it.
 
     The "file id or every file of the community" match is a disjunction; it
     runs as two equi-joins (on the file id, and on the community for diary
@@ -281,7 +298,10 @@ def build_embedded_materials(summaries: DataFrame, files: DataFrame) -> DataFram
     by_community = summaries.where(F.col("all_files")).select(*keys).join(f, "IdCommunity", "inner").withColumn(
         "via", F.lit("diary"))
     both = by_id.select(*keys, "file_id", "via").unionByName(by_community.select(*keys, "file_id", "via"))
-    return keep_min(both, [*keys, "file_id"], [F.col("via")], ["via"])
+    out = keep_min(both, [*keys, "file_id"], [F.col("via")], ["via"])
+    if slots is not None:
+        out = out.join(slots.select("kind", "Id", "slot"), ["kind", "Id"], "left")
+    return out
 
 
 # Reference SQL (DuckDB dialect).  The HTML in the source uses plain tags
