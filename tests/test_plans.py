@@ -93,6 +93,25 @@ def test_blocks_never_exceed_their_size(spark):
     assert plan.count() == users.user_accounts(spark, d).count()
 
 
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_enrolment_outbox_uses_the_block_numbering(spark, sample):
+    """The outbox takes each row's place in its block from the block
+    numbering; numbering the finished plan within each block again must give
+    the same requests, and every block must hold places 0..n-1."""
+    d = sf_dir(sample)
+    fast = enrolments.enrolment_outbox(spark, d)
+    again = enrolments.enrolment_requests(enrolments.active_enrolment_plan(spark, d))
+    assert fast.count() == again.count() > 0
+    assert fast.exceptAll(again).count() == 0 and again.exceptAll(fast).count() == 0
+    e = enrolments.EnrolmentInputs(Source(spark, d))
+    numbered = enrolments.number_active_rows(e.community_enrolments(), e.path_enrolments())
+    per_block = numbered.groupBy("IdCommunity", "Id_Path", "block_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("block_pos").alias("lo"), F.max("block_pos").alias("hi"),
+        F.countDistinct("block_pos").alias("distinct_pos"))
+    assert per_block.where((F.col("lo") != 0) | (F.col("hi") != F.col("n") - 1)
+                           | (F.col("distinct_pos") != F.col("n")) | (F.col("n") > 10)).count() == 0
+
+
 def test_blocked_members_are_not_enrolled(spark):
     e = enrolments.community_enrolments(spark, sf_dir("sf0.01"))
     assert e.where(F.col("roleId") == 7).count() == 0

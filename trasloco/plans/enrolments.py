@@ -163,19 +163,26 @@ def group_members(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_group_members(e.community_enrolments(), e.path_enrolments())
 
 
-def build_active_plan(community: DataFrame, path: DataFrame, block_size: int = 10) -> DataFrame:
+def number_active_rows(community: DataFrame, path: DataFrame, block_size: int = 10) -> DataFrame:
     """Path enrolments and diary-course enrolments (path 0) with a role, in
-    numbered blocks per course.  Both inputs are distinct rows (as
-    ``EnrolmentInputs`` builds them) and the two sides never share a course,
-    so their union needs no distinct of its own."""
+    numbered blocks per course, with ``block_pos``: each row's 0-based place
+    in its block.  Both inputs are distinct rows (as ``EnrolmentInputs``
+    builds them) and the two sides never share a course, so their union
+    needs no distinct of its own."""
     rows = path.unionByName(community.where(F.col("Id_Path") == 0)).where(F.col("roleId") != 0)
     blocks = with_blocks(rows, ["IdCommunity", "Id_Path"],
-                         ["username", "roleId", F.col("TPRL_nome").asc_nulls_first()], block_size)
+                         ["username", "roleId", F.col("TPRL_nome").asc_nulls_first()], block_size,
+                         index_col="block_pos")
     member = F.when(is_group_role(F.col("TPRL_nome")), group_idnumber(F.col("IdCommunity"), F.col("TPRL_nome")))
-    return blocks.select("IdCommunity", "Id_Path", "username", "roleId", "TPRL_nome", "block_id",
+    return blocks.select("IdCommunity", "Id_Path", "username", "roleId", "TPRL_nome", "block_id", "block_pos",
                          member.alias("member_of_group"))
 
 
+def build_active_plan(community: DataFrame, path: DataFrame, block_size: int = 10) -> DataFrame:
+    """The active enrolment plan: ``number_active_rows`` without the place in the block."""
+    return number_active_rows(community, path, block_size).drop("block_pos")
+
+
 def active_enrolment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active enrolments in blocks of ten per course, with the group each row joins."""
     e = EnrolmentInputs(Source(spark, source_dir))
@@ -183,9 +190,17 @@ def active_enrolment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrolment_requests(plan: DataFrame) -> DataFrame:
-    """Outbox of enrolment requests: one request per (course, block)."""
-    numbered = plan.withColumn("_i", F.row_number().over(
-        Window.partitionBy("IdCommunity", "Id_Path", "block_id").orderBy("username", "roleId", "TPRL_nome")) - 1)
+    """Outbox of enrolment requests: one request per (course, block).
+
+    A plan from ``number_active_rows`` already carries each row's place in
+    its block (``block_pos``) and is used as it is, so the outbox adds no
+    shuffle of its own; for any other plan the rows are numbered within
+    their block here."""
+    if "block_pos" in plan.columns:
+        numbered = plan.withColumnRenamed("block_pos", "_i")
+    else:
+        numbered = plan.withColumn("_i", F.row_number().over(
+            Window.partitionBy("IdCommunity", "Id_Path", "block_id").orderBy("username", "roleId", "TPRL_nome")) - 1)
     fields = {"roleid": F.col("roleId"), "username": F.col("username"),
               "courseidnumber": F.concat_ws("_", "IdCommunity", "Id_Path")}
     return outbox(numbered, "enrol_manual_enrol_users", "enrolments", "block_id", "_i", fields,
@@ -344,7 +359,8 @@ FROM ruolo_persona_comunita GROUP BY RLPC_TPRL_id
 
 def enrolment_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrolment requests of the active plan, one request per course and block."""
-    return enrolment_requests(active_enrolment_plan(spark, source_dir))
+    e = EnrolmentInputs(Source(spark, source_dir))
+    return enrolment_requests(number_active_rows(e.community_enrolments(), e.path_enrolments()))
 
 
 def group_member_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
