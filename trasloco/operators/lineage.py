@@ -8,39 +8,23 @@ physical row positions, which matters for the row numbering operator.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
+def checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder of the session.
 
     Taken from the SparkContext or from ``spark.checkpoint.dir``.  When
-    neither is set and Spark runs in local mode, a new folder is made for the
-    run; on a cluster None is returned, since a machine-local folder would not
-    be shared by the executors."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    try:
-        conf = spark.conf.get("spark.checkpoint.dir", None)
-    except Exception:
-        conf = None
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
-    if spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trasloco-checkpoints-"))
-        return spark.sparkContext.getCheckpointDir()
-    return None
+    neither is set it is the folder ``_checkpoints`` of the SQL warehouse,
+    which every executor can reach by definition."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(named or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    return context.getCheckpointDir()
 
 
 def stabilise(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint and return the result."""
-    if checkpoint_dir(df.sparkSession) is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a shared folder (for example "
-            "spark.sparkContext.setCheckpointDir(...)) before running this job"
-        )
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
