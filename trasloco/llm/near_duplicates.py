@@ -20,7 +20,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trasloco.llm.components import connected_components
@@ -85,12 +85,17 @@ def shingle_sets(docs: DataFrame, key: str, shingle: int) -> DataFrame:
     return worded.select(key, F.sort_array(F.array_distinct(hashes)).alias("shingles"))
 
 
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether two sets have ``percent`` of their union in common."""
+    shared = F.size(F.array_intersect(a, b))
+    return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of sets whose similarity reaches the threshold."""
     one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
     two = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(one, "a").join(two, "b").where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    return pairs.join(one, "a").join(two, "b").where(_alike("of_a", "of_b", percent)).select("a", "b")
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
@@ -103,8 +108,10 @@ def _buckets(classes: DataFrame) -> DataFrame:
     return stabilise(shared.join(hubs, "bucket").select("bucket", "set_id", "n", F.col("hub.set_id").alias("hub"), F.col("hub.n").alias("hub_n")))
 
 
-def _remaining_pairs(buckets: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that share a bucket but no component, and may still be similar enough."""
+def _remaining_links(buckets: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between sets that share a bucket but no component yet.
+
+    The sets are compared inside the join, so it returns links and not pairs."""
     components = connected_components(links).withColumnsRenamed({"node": "set_id"})
     labelled = buckets.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")).select("bucket", "set_id", "n", "component")
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main")).where("low != high").select("bucket", "main")
@@ -112,12 +119,13 @@ def _remaining_pairs(buckets: DataFrame, links: DataFrame, sets: DataFrame, perc
     single = members.select("set_id").distinct().join(sets, "set_id").select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set_id").alias("set_id")).where("sets = 1")
     own = single.groupBy("set_id").agg(F.count("*").alias("own"))
     members = members.join(own, "set_id", "left").withColumn("own", F.coalesce("own", F.lit(0))).where(100 * (F.col("n") - F.col("own")) >= percent * F.col("n"))
-    members = stabilise(members)
-    one = members.where("component != main").select("bucket", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("own").alias("own_a"), F.col("component").alias("of_a"))
-    two = members.select("bucket", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("own").alias("own_b"), F.col("component").alias("of_b"))
-    common_a, common_b = F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b")
+    members = members.join(sets, "set_id")
+    one = members.where("component != main").select("bucket", F.col("set_id").alias("a"), F.col("own").alias("own_a"), F.col("component").alias("of_a"), F.col("shingles").alias("set_a"))
+    two = members.select("bucket", F.col("set_id").alias("b"), F.col("own").alias("own_b"), F.col("component").alias("of_b"), F.col("shingles").alias("set_b"))
+    common_a, common_b = F.size("set_a") - F.col("own_a"), F.size("set_b") - F.col("own_b")
     possible = 100 * F.least(common_a, common_b) >= percent * (F.col("own_a") + F.col("own_b") + F.greatest(common_a, common_b))
-    return one.join(two, "bucket").where((F.col("of_a") != F.col("of_b")) & possible).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = one.join(two, (one["bucket"] == two["bucket"]) & (F.col("of_a") != F.col("of_b")) & possible & _alike("set_a", "set_b", percent))
+    return links.select("a", "b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -140,7 +148,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     sets = stabilise(shingle_sets(named.join(needed, "doc_id"), "set_id", shingle)).where(F.xxhash64("shingles") == F.col("set_id"))
     fits = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")
     links = stabilise(_confirmed(buckets.where((F.col("set_id") != F.col("hub")) & fits).select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent))
-    links = links.unionByName(_confirmed(_remaining_pairs(buckets, links, sets, percent), sets, percent))
+    links = links.unionByName(_remaining_links(buckets, links, sets, percent))
     first = classes.select("set_id", "first")
     near = links.join(first.toDF("a", "one"), "a").join(first.toDF("b", "two"), "b").select("one", "two")
     copies = worded.join(first, "set_id").where("doc_id != first").select("doc_id", "first")
