@@ -136,10 +136,10 @@ def _loss(z: np.ndarray, good: np.ndarray) -> float:
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
     """Adds ``quality``, a probability from 0 to 1, replacing a column of that name.  Null texts count as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def score(buckets: pa.Array) -> pa.Array:
-        model, ends = shared.value, buckets.offsets.to_numpy()
+        model, ends = QualityModel(**shared.value), buckets.offsets.to_numpy()
         x = (features(buckets.values.to_numpy(), ends, model.vectors) - model.mean) / model.scale
         return pa.array(_probability(_forward(x, model.layers)[1] / model.temperature), pa.float64())
 

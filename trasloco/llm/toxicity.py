@@ -244,13 +244,13 @@ def _logistic(best: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Adds ``toxicity``, a probability from 0 to 1, replacing a column of that name.  Null texts count as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     made: list[WordScores] = []
 
     def score(texts: pa.Array) -> pa.Array:
-        one, two, offset = shared.value.curve
+        one, two, offset = shared.value["curve"]
         if not made:
-            made.append(WordScores(shared.value))
+            made.append(WordScores(ToxicityModel(**shared.value)))
         best = made[0].highest([t or "" for t in texts.to_pylist()])
         return pa.array(1 / (1 + np.exp(-np.clip(best[:, 0] * one + best[:, 1] * two + offset, -30, 30))), pa.float64())
 
