@@ -13,7 +13,7 @@ def _fingerprint(links: DataFrame) -> tuple:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Rows (node, component) for each linked node; the component is its smallest node.
+    """Rows (node, component) for each linked node but the smallest of its component, which names it.
 
     ``links`` has two columns of node ids.  Each round moves the neighbours of
     a node to the smallest of them, first those above the node, then those
