@@ -61,10 +61,12 @@ def fit_character_models(samples: DataFrame) -> CharacterModels:
         "random",
         F.explode(F.zip_with(F.slice("codes", 1, F.greatest(F.size("codes") - 1, F.lit(0))), F.slice("codes", 2, F.size("codes")), lambda a, b: a * CODES + b)).alias("pair"),
     )
-    counts = np.full((2, CODES, CODES), 0.5)
+    counts = np.zeros((2, CODES, CODES))
     for row in pairs.where(f"pair >= 0 AND pair < {CODES * CODES}").groupBy("random", "pair").count().collect():
         counts[int(row["random"]), row["pair"] // CODES, row["pair"] % CODES] += row["count"]
-    chance = np.log(counts / counts.sum(axis=2, keepdims=True))
+    # Pairs that are rare or new fall back on how common their second character is.
+    single = counts.sum(axis=1, keepdims=True) + 0.5
+    chance = np.log((counts + 4 * single / single.sum(axis=2, keepdims=True)) / (counts.sum(axis=2, keepdims=True) + 4))
     return CharacterModels(tuple((chance[1] - chance[0]).ravel().tolist()))
 
 
