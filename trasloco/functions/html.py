@@ -187,6 +187,6 @@ def routed_links(c: Column | str) -> Column:
 def remove_routed_links(c: Column | str) -> Column:
     """The HTML with every routed <a> element (tag and content) removed."""
     marks = "|".join(m.replace(".", r"\.") for _, m in LINK_ROUTES)
-    pattern = (r"""(?is)<a(?=[\s>])[^>]*?\shref\s*=\s*(?:"[^"]*(?:""" + marks + r""")[^"]*"|'[^']*(?:""" + marks
-               + r""")[^']*'|[^\s>"']*(?:""" + marks + r""")[^\s>"']*)[^>]*>.*?</a\s*>""")
+    pattern = (r"""(?s)<(?i:a)(?=[\s>])[^>]*?\s(?i:href)\s*=\s*(?:"[^"]*(?:""" + marks + r""")[^"]*"|'[^']*(?:""" + marks
+               + r""")[^']*'|[^\s>"']*(?:""" + marks + r""")[^\s>"']*)[^>]*>.*?</(?i:a)\s*>""")
     return F.regexp_replace(col_of(c), pattern, "")

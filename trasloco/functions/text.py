@@ -16,9 +16,7 @@ _EDGE_WS = rf"(?U)\A{_WS}+|{_WS}+\z"
 
 # A valid e-mail matches this pattern in full (word boundaries at both ends).
 EMAIL_PATTERN = r"\b[A-Za-z0-9._%&'+-]+@[A-Za-z0-9.-]+\.[A-Z|a-z]{2,}\b"
-# The same rule for Java regular expressions: the word boundaries become a
-# leading letter or digit and a trailing letter, anchored at the true end.
-_EMAIL_FULL = r"\A(?=[A-Za-z0-9])[A-Za-z0-9._%&'+-]+@[A-Za-z0-9.-]+\.[A-Z|a-z]{2,}(?<=[A-Za-z])\z"
+_EMAIL_FULL = rf"\A{EMAIL_PATTERN}\z"
 
 # National tax code: six letters, two digits, a letter, two digits, a letter,
 # three digits, a letter.

@@ -117,13 +117,16 @@ def quiz_attempt_plan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quiz_attempt_requests(plan: DataFrame) -> DataFrame:
-    """Outbox per attempt: a start request, one answer parameter per question, a finish request."""
+    """Outbox per attempt: a start request, the question and choice of every numbered answer, a finish request."""
     per_attempt = plan.select("RSQS_Id", "RSQS_QSTN_Id", "RSQS_PRSN_Id").distinct()
     start = per_attempt.select(F.lit("mod_quiz_start_attempt").alias("endpoint"), "RSQS_Id",
                                F.lit("quizid").alias("param"), F.col("RSQS_QSTN_Id").cast("string").alias("value"))
-    answers = plan.select(F.lit("mod_quiz_process_attempt").alias("endpoint"), "RSQS_Id",
-                          F.format_string("data[%d][choice]", F.col("LKQD_NumeroDomanda")).alias("param"),
-                          F.col("choice").cast("string").alias("value"))
+    place = F.row_number().over(Window.partitionBy("RSQS_Id").orderBy("LKQD_NumeroDomanda", "DMND_Id", "choice")) - 1
+    fields = F.array(*(F.struct(F.lit(name).alias("field"), F.col(c).cast("string").alias("value"))
+                       for name, c in (("question", "DMND_Id"), ("choice", "choice"))))
+    answers = plan.withColumn("_i", place).select("RSQS_Id", "_i", F.inline(fields)).select(
+        F.lit("mod_quiz_process_attempt").alias("endpoint"), "RSQS_Id",
+        F.format_string("data[%d][%s]", "_i", "field").alias("param"), "value")
     finish = per_attempt.select(F.lit("mod_quiz_process_attempt").alias("endpoint"), "RSQS_Id",
                                 F.lit("finishattempt").alias("param"), F.lit("1").alias("value"))
     return start.unionByName(answers).unionByName(finish)

@@ -80,6 +80,36 @@ def build_duplicates(persona: DataFrame) -> DataFrame:
     return cand.join(kept, "PRSN_id", "left_anti")
 
 
+def build_account_links(persona: DataFrame) -> DataFrame:
+    """For each person who loses the de-duplication, the account that was kept.
+
+    It is the account with the same username, else the one with the same
+    e-mail.  Failing both, the person lost to someone with the same username
+    who then lost to another by e-mail: that last one's account is taken."""
+    people = account_candidates(persona).select("PRSN_id", "username", "email", "PRSN_ultimoCollegamento")
+    first_pass = _newest_first(people, "username").select("username", F.col("email").alias("_chain"))
+    accounts = account_keys(persona)
+    found = people.join(accounts, "PRSN_id", "left_anti").join(first_pass, "username", "left")
+    for link, key in (("username", "username"), ("email", "email"), ("chain", "_chain")):
+        kept = accounts.select(F.col("username" if key == "username" else "email").alias(key),
+                               F.struct("PRSN_id", "username", F.lit(link).alias("link")).alias(f"_by_{link}"))
+        found = found.join(kept, key, "left")
+    kept = F.coalesce("_by_username", "_by_email", "_by_chain")
+    return found.select("PRSN_id", kept["PRSN_id"].alias("account_PRSN_id"), kept["username"].alias("account_username"),
+                        kept["link"].alias("link"))
+
+
+def duplicate_account_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The kept account of each person who loses the de-duplication, so that their history can follow."""
+    return build_account_links(Source(spark, source_dir).persona)
+
+
+def account_of_person(persona: DataFrame) -> DataFrame:
+    """(PRSN_id, account_PRSN_id, account_username) of everyone with an account, their own or a merged one."""
+    own = account_keys(persona).select("PRSN_id", F.col("PRSN_id").alias("account_PRSN_id"), F.col("username").alias("account_username"))
+    return own.unionByName(build_account_links(persona).drop("link"))
+
+
 def user_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean, de-duplicated accounts: one per person kept."""
     return build_accounts(Source(spark, source_dir).persona)

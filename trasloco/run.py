@@ -25,6 +25,8 @@ from trasloco.plans import (
     progress,
     quality,
     questionnaires,
+    reports,
+    requests,
     scorm,
     sizing,
     users,
@@ -86,8 +88,25 @@ HANDOFF_JOBS: dict[str, Job] = {
     "quiz_attempt_plan": questionnaires.quiz_attempt_plan,
     "survey_responses": questionnaires.survey_responses,
     "container_courses": questionnaires.container_courses,
-    # checks
+    # request tables, in the order in which the target needs them
+    "duplicate_account_links": users.duplicate_account_links,
+    "user_create_outbox": users.user_create_outbox,
+    "category_create_outbox": requests.category_create_outbox,
+    "course_create_outbox": requests.course_create_outbox,
+    "attendance_outbox": requests.attendance_outbox,
+    "group_create_outbox": requests.group_create_outbox,
+    "enrolment_outbox": enrolments.enrolment_outbox,
+    "group_member_outbox": enrolments.group_member_outbox,
+    "suspended_enrolment_outbox": requests.suspended_enrolment_outbox,
+    "completion_outbox": requests.completion_outbox,
+    "scorm_tracking_outbox": scorm.scorm_tracking_outbox,
+    "quiz_attempt_outbox": questionnaires.quiz_attempt_outbox,
+    "survey_response_outbox": questionnaires.survey_response_outbox,
+    # checks and reports
     "referential_check": quality.referential_check,
+    "history_coverage": reports.history_coverage,
+    "survey_results": reports.survey_results,
+    "quiz_item_analysis": reports.quiz_item_analysis,
 }
 
 # Jobs over tables that not every extract carries (sources.schemas.EXTRA_SCHEMAS);
