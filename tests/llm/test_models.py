@@ -73,7 +73,8 @@ def test_pieces_are_those_of_the_library_and_give_the_text_back(spark, odd_docs,
     rng = random.Random(4)
     texts = ["", " ", "a  b", "\n\nfoo\tbar \r\n  {", "日本語 🙂🙂 é é", "x" * 300 + "thethe" * 40, "        deep", *(prose(rng, kind, 300) for kind in SYLLABLES)]
     coder = PieceCoder(**vocabulary)
-    assert coder.encode(texts) == [library.encode(text) for text in texts]
+    ids, ends = coder.encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == [library.encode(text) for text in texts]
     both = decode_pieces(encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary), vocabulary)
     assert [r for r in both.collect() if r.text != r.decoded] == []
     assert encode_texts(odd_docs, vocabulary).where("pieces IS NOT NULL").count() == 6 and encode_texts(no_docs, vocabulary).count() == 0

@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,10 @@ from trasloco.llm.texts import table
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
-CHARACTERS_AT_ONCE = 500_000
+LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Spaces with the Latin letters or with the other characters that follow, or a line's end.
+WORD = re.compile(f"{SPACE}*[{LETTER}]+|{SPACE}*[^{LETTER}{SPACE}\n]+|{SPACE}+|\n")
+CHARACTERS_AT_ONCE = 1_000_000
 WORDS_KEPT = 300_000
 #: Words of more characters are relaxed one by one.
 LONG = 48
@@ -55,6 +59,8 @@ class PieceCoder:
     def __init__(self, pieces: list[str], scores: list[float], bytes: list[int]):
         self.pieces, self.bytes = pieces, bytes
         self.value_of_byte = {i: byte for byte, i in enumerate(bytes)}
+        self.is_byte = np.zeros(len(pieces), bool)
+        self.is_byte[bytes] = True
         self.scores = np.array([*scores, -np.inf])
         self.none = len(pieces)
         self.longest = max(map(len, pieces))
@@ -63,9 +69,8 @@ class PieceCoder:
         self.codes[list(map(ord, letters))] = np.arange(1, len(letters) + 1)
         self.bits = int(len(letters) + 1).bit_length()
         self.packed = 62 // self.bits
-        # Words can be encoded apart if no piece has a space or a line's end inside.
-        apart = all(SPACE not in piece.lstrip(SPACE) and "\n" not in piece for piece in pieces)
-        self.word = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if apart else r"(?s).+")
+        # Words can be encoded apart if no piece reaches from one into the next.
+        self.word = WORD if all(WORD.fullmatch(piece) for piece in pieces if piece) else re.compile(r"(?s).+")
         self.known: dict[str, tuple[int, ...]] = {}
         ids = np.array([i for i, piece in enumerate(pieces) if piece])
         self.ids, self.lengths = ids, np.array([len(pieces[i]) for i in ids])
@@ -193,34 +198,38 @@ class PieceCoder:
             else:
                 self.known[word] = tuple(ids[a:b])
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of the pieces of each text; an empty text has none."""
-        found, at = [], 0
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces of all texts, and where each text's ids start and end; an empty text has none."""
+        found, counts, at = [], [0], 0
         while at < len(texts):
             if len(self.known) > WORDS_KEPT:
                 self.known.clear()
-            group, new, size = [], set(), 0
+            group, size = [], 0
             while at < len(texts) and size < CHARACTERS_AT_ONCE:
-                words = self.word.findall(SPACE + texts[at].replace(" ", SPACE)) if texts[at] else []
-                fresh = {word for word in set(words) if word not in self.known and word not in new}
-                new |= fresh
-                size += sum(map(len, fresh)) + 1
-                group.append(words)
+                group.append(self.word.findall(SPACE + texts[at].replace(" ", SPACE)) if texts[at] else [])
+                size += len(texts[at])
                 at += 1
+            new = [word for word in set().union(*group) if word not in self.known]
             if new:
-                self._learn(list(new))
-            found += [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in group]
-        return found
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of the pieces, without the space that encoding puts in front."""
-        text = "".join(map(self.pieces.__getitem__, ids))
-        if not self.value_of_byte.keys().isdisjoint(ids):
-            parts = bytearray()
-            for i in ids:
-                parts += bytes([self.value_of_byte[i]]) if i in self.value_of_byte else self.pieces[i].encode()
-            text = parts.decode("utf-8", "replace")
-        return text.replace(SPACE, " ").removeprefix(" ")
+                self._learn(new)
+            for words in group:
+                ids = np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
+                found.append(ids)
+                counts.append(len(ids))
+        return np.concatenate([*found, np.zeros(0, np.int32)]), np.cumsum(counts)
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The texts of the pieces, without the space that encoding puts in front."""
+        texts = []
+        for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+            own = ids[start:end]
+            if self.is_byte[own].any():
+                parts = (bytes([self.value_of_byte[i]]) if i in self.value_of_byte else self.pieces[i].encode() for i in own.tolist())
+                text = b"".join(parts).decode("utf-8", "replace")
+            else:
+                text = "".join(map(self.pieces.__getitem__, own.tolist()))
+            texts.append(text.replace(SPACE, " ").removeprefix(" "))
+        return texts
 
 
 def encode_texts(docs: DataFrame, vocabulary: dict, text: str = "text") -> DataFrame:
@@ -230,7 +239,8 @@ def encode_texts(docs: DataFrame, vocabulary: dict, text: str = "text") -> DataF
     def encode(texts: pa.Array) -> pa.Array:
         if not made:
             made.append(PieceCoder(**shared.value))
-        return pa.array(made[0].encode([t or "" for t in texts.to_pylist()]), pa.list_(pa.int32()))
+        ids, ends = made[0].encode([t or "" for t in texts.to_pylist()])
+        return pa.ListArray.from_arrays(ends.astype(np.int32), ids)
 
     return docs.withColumn("pieces", F.arrow_udf(encode, "array<int>")(text))
 
@@ -245,7 +255,8 @@ def decode_pieces(docs: DataFrame, vocabulary: dict, pieces: str = "pieces") ->
     def decode(lists: pa.Array) -> pa.Array:
         if not made:
             made.append(PieceCoder(**shared.value))
-        return pa.array([made[0].decode(ids or []) for ids in lists.to_pylist()], pa.string())
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
+        return pa.array(made[0].decode(lists.flatten().to_numpy(), ends), pa.string())
 
     return docs.withColumn("decoded", F.arrow_udf(decode, "string")(pieces))
 
