@@ -229,12 +229,10 @@ def members_per_community(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members per community and how many of them have a usable account."""
     s = Source(spark, source_dir)
     acc = account_keys(s.persona).select(F.col("PRSN_id").alias("RLPC_PRSN_id"), F.lit(True).alias("_acc"))
-    r = s.ruolo_persona_comunita.select("RLPC_CMNT_id", "RLPC_PRSN_id").join(acc, "RLPC_PRSN_id", "left")
-    return r.groupBy("RLPC_CMNT_id").agg(
-        F.count(F.lit(1)).alias("enrolment_rows"),
-        F.countDistinct("RLPC_PRSN_id").alias("members"),
-        F.countDistinct(F.when(F.col("_acc"), F.col("RLPC_PRSN_id"))).alias("with_account"),
-    )
+    # one row per member first: a hot community is spread over its members
+    r = s.ruolo_persona_comunita.groupBy("RLPC_CMNT_id", "RLPC_PRSN_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return r.join(acc, "RLPC_PRSN_id", "left").groupBy("RLPC_CMNT_id").agg(
+        F.sum("_rows").alias("enrolment_rows"), F.count(F.lit(1)).alias("members"), F.count("_acc").alias("with_account"))
 
 
 def role_frequency(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -41,13 +41,14 @@ def _target_ids(target: DataFrame, column: str) -> DataFrame:
 def build_referential_check(s: Source) -> DataFrame:
     parts = []
     for table, column, target, tcol in REFERENCES:
-        rows = _checked_rows(s.table(table), column).select(F.col(column).alias("_v"))
+        # rows are counted per value first, so a hot value is one row in the join
+        rows = _checked_rows(s.table(table), column).groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
         ids = _target_ids(s.table(target), tcol).withColumn("_hit", F.lit(True))
         j = rows.join(ids, rows["_v"] == ids["_ref"], "left")
-        parts.append(j.select(F.lit(f"{table}.{column}").alias("reference"), "_hit"))
+        parts.append(j.select(F.lit(f"{table}.{column}").alias("reference"), "_n", "_hit"))
     # one grouped aggregation over all references, partially aggregated in every task
     return reduce(DataFrame.unionByName, parts).groupBy("reference").agg(
-        F.count(F.lit(1)).alias("checked"), F.count(F.when(F.col("_hit").isNull(), 1)).alias("missing"))
+        F.sum("_n").alias("checked"), F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).alias("missing"))
 
 
 def referential_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def flag_rows(df: DataFrame, table: str) -> DataFrame:
     reasons: list[Column] = [F.when(F.col(key).isNull(), F.lit(f"{key} is null"))]
     if promise["unique"]:
         counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_k")).agg(
-            F.count(F.lit(1)).alias("_copies"))
+            F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
         df = df.join(counts, df[key] == counts["_k"], "left").drop("_k")
         reasons.append(F.when(F.col("_copies") > 1, F.lit(f"{key} repeated")))
     for c in promise["filled"]:
@@ -97,25 +98,17 @@ def ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
-    """Read every source table with its declared schema, write valid rows to
-    ``out_dir/kept/<table>`` and invalid ones with their reason to
-    ``out_dir/quarantine/<table>``; report counts read back from the output.
-    Each table folder is overwritten, so a rerun after a stop does not
-    duplicate rows."""
-    root = out_dir.rstrip("/")
-    for t in SOURCE_TABLES:
-        f = flag_rows(read_table(spark, source_dir, t), t).persist()
-        try:
-            f.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{root}/kept/{t}")
-            f.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine/{t}")
-        finally:
-            f.unpersist()
+    """Read every source table with its declared schema, write it to
+    ``out_dir/<table>`` with valid rows in the folder ``state=kept`` and
+    invalid ones, with their reason, in ``state=quarantine``; report counts
+    read back from the output.  Each table folder is overwritten, so a rerun
+    after a stop does not duplicate rows."""
     parts = []
     for t in SOURCE_TABLES:
-        parts.append(spark.read.schema(SCHEMAS[t]).parquet(f"{root}/kept/{t}").select(
-            F.lit(t).alias("table"), F.lit(False).alias("_bad")))
-        parts.append(spark.read.parquet(f"{root}/quarantine/{t}").select(
-            F.lit(t).alias("table"), F.lit(True).alias("_bad")))
+        path = f"{out_dir.rstrip('/')}/{t}"
+        state = F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("quarantine"))
+        flag_rows(read_table(spark, source_dir, t), t).withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(path)
+        parts.append(spark.read.parquet(path).select(F.lit(t).alias("table"), (F.col("state") == "quarantine").alias("_bad")))
     return reduce(DataFrame.unionByName, parts).groupBy("table").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count(F.when(~F.col("_bad"), 1)).alias("rows_kept"),
