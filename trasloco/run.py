@@ -120,8 +120,22 @@ EXTRA_JOBS: dict[str, Job] = {
 }
 
 
+# Further tables that some jobs write below the output folder, in a folder of their own.
+SIDE_TABLES: dict[str, Callable[[SparkSession, str, str], object]] = {
+    "answer_export": lambda spark, source_dir, out_dir: questionnaires.write_answer_tables(
+        questionnaires.answer_export(spark, source_dir), out_dir),
+    "referential_check": quality.quarantine_missing_references,
+    "source_ingest": quality.source_ingest,
+}
+
+
 def run(spark: SparkSession, source_dir: str, out_dir: str, names: list[str], csv: bool = False) -> None:
+    """Write the hand-off table of each job; a second run into the same folder replaces them."""
     for name in names:
+        if name in SIDE_TABLES:
+            SIDE_TABLES[name](spark, source_dir, f"{out_dir.rstrip('/')}/{name}_tables")
+        if name not in {**HANDOFF_JOBS, **EXTRA_JOBS}:
+            continue
         df = {**HANDOFF_JOBS, **EXTRA_JOBS}[name](spark, source_dir)
         write_parquet(df, f"{out_dir.rstrip('/')}/{name}")
         if csv and not any(f.dataType.typeName() in ("array", "map", "struct") for f in df.schema.fields):
@@ -135,7 +149,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--csv", action="store_true", help="also write header CSV files")
     ap.add_argument("--checkpoint-dir", help="shared folder for checkpoints (if the cluster sets none)")
     ap.add_argument("jobs", nargs="*", help=f"jobs to run (default all of: {', '.join(HANDOFF_JOBS)}; "
-                                            f"on request: {', '.join(EXTRA_JOBS)})")
+                                            f"on request: source_ingest, {', '.join(EXTRA_JOBS)})")
     args = ap.parse_args(argv)
     spark = build_session()
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
