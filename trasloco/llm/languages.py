@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trasloco.llm.labelled import held_out
-from trasloco.llm.texts import bounded_sample, table
+from trasloco.llm.texts import bounded_sample, in_small_batches, table
 
 UNITS = 8
 SEGMENT = 64
@@ -171,7 +171,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel, text: str = "text")
             names[known], chances[known] = np.array(model.languages, object)[found.argmax(axis=1)], np.minimum(found.max(axis=1), 1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(chances, pa.float64())], ["name", "chance"])
 
-    return docs.withColumn("language", F.arrow_udf(detect, "name string, chance double")(text))
+    return in_small_batches(docs).withColumn("language", F.arrow_udf(detect, "name string, chance double")(text))
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trasloco.llm.license_texts import NOTICES
-from trasloco.llm.texts import table
+from trasloco.llm.texts import in_small_batches, table
 
 WORD = re.compile(r"[^\W_]+")
 SHINGLE, NEIGHBOURS = 3, 2
@@ -132,7 +132,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, text: str
         kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]))
         return pa.array([made[0].find(t, coverage) if t else [] for t in texts.to_pylist()], kind)
 
-    return docs.withColumn("licenses", F.arrow_udf(find, FOUND)(text))
+    return in_small_batches(docs).withColumn("licenses", F.arrow_udf(find, FOUND)(text))
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trasloco.llm.components import connected_components
-from trasloco.llm.texts import shingle_hashes, table, word_array
+from trasloco.llm.texts import in_small_batches, shingle_hashes, table, word_array
 from trasloco.operators.lineage import stabilise
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -137,7 +137,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     words are linked with nothing.  Rows without an id are kept, with a null
     component.  Rows that repeat an id count as one document, linked by any of
     its texts."""
-    named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    named = in_small_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sketches = stabilise(shingle_sets(named, "doc_id", shingle).select("doc_id", F.size("shingles").alias("n"), F.xxhash64("shingles").alias("set_id"), _band_keys(bands_for(percent))("shingles").alias("bands")))
     worded = sketches.where("n > 0 AND doc_id IS NOT NULL")
     classes = stabilise(worded.groupBy("set_id", "n").agg(F.min("doc_id").alias("first"), F.any_value("bands").alias("bands")))

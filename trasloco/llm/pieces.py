@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trasloco.llm.texts import table
+from trasloco.llm.texts import in_small_batches, table
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
@@ -242,7 +242,7 @@ def encode_texts(docs: DataFrame, vocabulary: dict, text: str = "text") -> DataF
         ids, ends = made[0].encode([t or "" for t in texts.to_pylist()])
         return pa.ListArray.from_arrays(ends.astype(np.int32), ids)
 
-    return docs.withColumn("pieces", F.arrow_udf(encode, "array<int>")(text))
+    return in_small_batches(docs).withColumn("pieces", F.arrow_udf(encode, "array<int>")(text))
 
 
 def decode_pieces(docs: DataFrame, vocabulary: dict, pieces: str = "pieces") -> DataFrame:
@@ -258,7 +258,7 @@ def decode_pieces(docs: DataFrame, vocabulary: dict, pieces: str = "pieces") ->
         ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
         return pa.array(made[0].decode(lists.flatten().to_numpy(), ends), pa.string())
 
-    return docs.withColumn("decoded", F.arrow_udf(decode, "string")(pieces))
+    return in_small_batches(docs).withColumn("decoded", F.arrow_udf(decode, "string")(pieces))
 
 
 def default_vocabulary() -> dict:

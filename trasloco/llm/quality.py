@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trasloco.llm.labelled import held_out, training_texts
-from trasloco.llm.texts import table
+from trasloco.llm.texts import in_small_batches, table
 
 #: Words, and runs of punctuation, which tell markup and noise from prose.
 TOKEN = r"[\p{L}\p{M}]+|\p{N}+|[^\s\p{L}\p{M}\p{N}]+"
@@ -144,7 +144,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
         return pa.array(_probability(_forward(x, model.layers)[1] / model.temperature), pa.float64())
 
     others = [c for c in docs.columns if c != "quality"]
-    numbered = word_buckets(docs.select(*others, F.col(text).alias("body of text")), "body of text")
+    numbered = word_buckets(in_small_batches(docs).select(*others, F.col(text).alias("body of text")), "body of text")
     return numbered.select(*others, F.arrow_udf(score, "double")("buckets").alias("quality"))
 
 

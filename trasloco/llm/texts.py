@@ -15,6 +15,12 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows, of which Python workers get a thousand at a time: texts can be long, and workers keep the memory of their largest batch."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-cases A-Z and leaves every other letter as it is."""
     plain = F.octet_length(text) == F.char_length(text)

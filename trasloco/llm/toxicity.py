@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trasloco.llm.labelled import held_out, training_texts
-from trasloco.llm.texts import table
+from trasloco.llm.texts import in_small_batches, table
 
 #: Letters in a run, how many letters a run may skip, and the discount for each of these.
 RUN, SKIPPED, DISCOUNT = 3, 2, 0.5
@@ -33,7 +33,7 @@ FEATURES = LETTERS**RUN
 INSULTS, OTHERS = 160, 32
 TRAINING_ROWS = 4_000
 WORDS_AT_ONCE = 256
-WORDS_KEPT = 500_000
+WORDS_KEPT = 200_000
 #: Landmarks are compared with every word by groups of neighbours in the alphabet before they are one by one.
 GROUPS = 16
 CHARACTERS_AT_ONCE = 1_000_000
@@ -254,7 +254,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         best = made[0].highest([t or "" for t in texts.to_pylist()])
         return pa.array(1 / (1 + np.exp(-np.clip(best[:, 0] * one + best[:, 1] * two + offset, -30, 30))), pa.float64())
 
-    return docs.withColumn("toxicity", F.arrow_udf(score, "double")(text))
+    return in_small_batches(docs).withColumn("toxicity", F.arrow_udf(score, "double")(text))
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame, bound: int = TRAINING_ROWS) -> ToxicityModel:
