@@ -117,6 +117,27 @@ def completion_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
                           {"userid": F.col("login"), "cmid": F.col("IdSubActivity"), "newstate": F.lit(1)})
 
 
+def account_delete_requests(plan: DataFrame) -> DataFrame:
+    """Requests that delete target accounts before a reload, one per block of ``build_users_to_delete``."""
+    return plan.select(F.lit("core_user_delete_users").alias("endpoint"), "block_id",
+                       F.format_string("userids[%d]", "idx").alias("param"), F.col("target_user_id").cast("string").alias("value"))
+
+
+def cohort_create_requests(plan: DataFrame, category: int) -> DataFrame:
+    """One request per cohort of ``build_cohort_plan``, which has those with created courses, in the given target category."""
+    cohorts = plan.groupBy("cohort_idnumber").agg(F.min("cohort_name").alias("cohort_name"))
+    return parameter_rows(cohorts, "core_cohort_create_cohorts", ["cohort_idnumber"], {
+        "cohorts[0][categorytype][type]": F.lit("id"), "cohorts[0][categorytype][value]": F.lit(category),
+        "cohorts[0][name]": F.col("cohort_name"), "cohorts[0][idnumber]": F.col("cohort_idnumber")})
+
+
+def dependency_requests(edges: DataFrame) -> DataFrame:
+    """One request per rule of ``build_dependency_edges``: the target activity opens when the source is completed."""
+    return parameter_rows(edges.distinct(), "local_modcustomfields_update_activity_dependency", ["PathId", "IdSource", "IdDestination"], {
+        "sourceactivity": F.col("source_target_id"), "sourcemodule": F.col("source_module"),
+        "targetactivity": F.col("destination_target_id"), "targetmodule": F.col("destination_module")})
+
+
 def migration_load_run(spark: SparkSession, source_dir: str, out_dir: str | None = None, password: str | None = None) -> DataFrame:
     """Write the request tables in the order in which the target needs them, and count what each holds.
 
