@@ -14,6 +14,7 @@ import heapq
 import os
 import re
 import sys
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -71,13 +72,21 @@ class PieceCoder:
         self.packed = 62 // self.bits
         # Words can be encoded apart if no piece reaches from one into the next.
         self.word = WORD if all(WORD.fullmatch(piece) for piece in pieces if piece) else re.compile(r"(?s).+")
-        self.known: dict[str, tuple[int, ...]] = {}
-        ids = np.array([i for i, piece in enumerate(pieces) if piece])
-        self.ids, self.lengths = ids, np.array([len(pieces[i]) for i in ids])
+        self._forget()
+
+    def _forget(self) -> None:
+        """Starts anew: no word has a number, and there are no ids of words."""
+        self.known: dict[str, int] = {}
+        self.word_ids, self.word_ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    @cached_property
+    def vocabulary(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Id and length of each piece, and its letters as packed codes from each place on."""
+        ids = np.array([i for i, piece in enumerate(self.pieces) if piece])
+        lengths = np.array([len(self.pieces[i]) for i in ids])
         spelled = np.zeros((len(ids), self.longest + self.packed), np.int64)
-        for row, i in enumerate(ids):
-            spelled[row, : len(pieces[i])] = self.codes[list(map(ord, pieces[i]))]
-        self.spelled = spelled
+        spelled[np.arange(spelled.shape[1]) < lengths[:, None]] = self.codes[np.frombuffer("".join(self.pieces).encode("utf-32-le"), np.uint32)]
+        return ids, lengths, self._pack(spelled)
 
     def _pack(self, codes: np.ndarray) -> np.ndarray:
         """As many codes as fit in one number, from each position of the last axis on."""
@@ -100,11 +109,11 @@ class PieceCoder:
             both = rank[: len(codes)] * (len(codes) + 2) + rank[depth:]
             order, depth = np.argsort(both, kind="stable"), 2 * depth
         padded = np.concatenate([keys, np.zeros(self.longest, np.int64)])
-        low, high = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), len(codes))
-        spelled = self._pack(self.spelled)
+        ids, lengths, spelled = self.vocabulary
+        low, high = np.zeros(len(ids), np.int64), np.full(len(ids), len(codes))
         for at in range(0, self.longest, self.packed):
-            open_bits = self.bits * np.clip(self.packed - (self.lengths - at), 0, self.packed)
-            active = np.flatnonzero((self.lengths > at) & (low < high))
+            open_bits = self.bits * np.clip(self.packed - (lengths - at), 0, self.packed)
+            active = np.flatnonzero((lengths > at) & (low < high))
             least, most = spelled[active, at], spelled[active, at] + (np.int64(1) << open_bits[active]) - 1
             first = self._search(padded, order + at, low[active], high[active], least)
             high[active] = self._search(padded, order + at, first, high[active], most + 1)
@@ -112,7 +121,7 @@ class PieceCoder:
         times = high - low
         places = order[np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())]
         edges = np.full((len(codes) + 1, self.longest + 1), self.none, np.int32)
-        edges[places, np.repeat(self.lengths, times)] = np.repeat(self.ids, times)
+        edges[places, np.repeat(lengths, times)] = np.repeat(ids, times)
         return edges
 
     @staticmethod
@@ -188,22 +197,27 @@ class PieceCoder:
         left, right = (np.concatenate(x) for x in zip(*found, strict=True))
         order = np.argsort(left)
         left, right = left[order], right[order]
-        ids = edges[left, right - left].tolist()
-        bounds = np.searchsorted(left, np.append(starts, len(text))).tolist()
-        unknown = {i for i, piece in enumerate(ids) if piece == self.none}
-        for word, a, b in zip(words, bounds[:-1], bounds[1:], strict=True):
-            if unknown and not unknown.isdisjoint(range(a, b)):
-                spelled = ([self.bytes[x] for x in text[left[i]].encode("utf-8", "replace")] if i in unknown else [ids[i]] for i in range(a, b))
-                self.known[word] = tuple(chain.from_iterable(spelled))
-            else:
-                self.known[word] = tuple(ids[a:b])
+        ids = edges[left, right - left]
+        counts = np.diff(np.searchsorted(left, np.append(starts, len(text))))
+        unknown = np.flatnonzero(ids == self.none)
+        if len(unknown):  # characters without a piece are spelled in bytes
+            spelled = [[self.bytes[x] for x in text[left[i]].encode("utf-8", "replace")] for i in unknown.tolist()]
+            extra = np.array(list(map(len, spelled))) - 1
+            np.add.at(counts, np.searchsorted(starts, left[unknown], "right") - 1, extra)
+            times = np.ones(len(ids), np.int64)
+            times[unknown] += extra
+            ids = np.repeat(ids, times)
+            ids[ids == self.none] = list(chain.from_iterable(spelled))
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.word_ids = np.concatenate([self.word_ids, ids])
+        self.word_ends = np.concatenate([self.word_ends, self.word_ends[-1] + np.cumsum(counts)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces of all texts, and where each text's ids start and end; an empty text has none."""
         found, counts, at = [], [0], 0
         while at < len(texts):
             if len(self.known) > WORDS_KEPT:
-                self.known.clear()
+                self._forget()
             group, size = [], 0
             while at < len(texts) and size < CHARACTERS_AT_ONCE:
                 group.append(self.word.findall(SPACE + texts[at].replace(" ", SPACE)) if texts[at] else [])
@@ -212,10 +226,11 @@ class PieceCoder:
             new = [word for word in set().union(*group) if word not in self.known]
             if new:
                 self._learn(new)
-            for words in group:
-                ids = np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
-                found.append(ids)
-                counts.append(len(ids))
+            word = np.fromiter(map(self.known.__getitem__, chain.from_iterable(group)), np.int64)
+            sizes = self.word_ends[word + 1] - self.word_ends[word]
+            upto = np.concatenate([[0], np.cumsum(sizes)])
+            found.append(self.word_ids[np.repeat(self.word_ends[word] - upto[:-1], sizes) + np.arange(upto[-1])])
+            counts += np.diff(upto[np.cumsum([0, *map(len, group)])]).tolist()
         return np.concatenate([*found, np.zeros(0, np.int32)]), np.cumsum(counts)
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
