@@ -53,6 +53,34 @@ def test_toxicity_of_held_out_texts(spark, odd_docs, no_docs):
     assert score_toxicity(odd_docs, fit_toxicity([], np.zeros(0, bool))).where("toxicity between 0 and 1").count() == 6
 
 
+def insulting_model(rng):
+    """A model of texts with short insults, and a function that puts words into a clean text."""
+    insults = ["idiot", "moron", "loser", "clown", "trash"]
+
+    def text(words):
+        clean = prose(rng).split()
+        for place, word in zip(rng.sample(range(60), len(words)), words, strict=True):
+            clean[place] = word
+        return " ".join(clean)
+
+    labels = np.array([True, False, False] * 60)
+    return fit_toxicity([text(rng.sample(insults, 3) if label else []) for label in labels], labels), insults, text
+
+
+def test_insults_with_one_wrong_character_are_found(spark):
+    rng = random.Random(5)
+    model, insults, text = insulting_model(rng)
+    # Deliberately misspelled insults, made up for the test.
+    inserted = [word[:i] + "x" + word[i:] for word in insults for i in range(1, 5)]
+    replaced = [word[:i] + sign + word[i + 1 :] for word in insults for i in range(1, 4) for sign in "x0*"]
+    assert WordScores(model).highest(inserted + replaced)[:, 0].min() > 1
+    assert WordScores(model).highest(["banarito", "lose,", "'rash'", "idiomatic"])[:, 0].max() < 0.5
+    texts = [text(rng.sample(words, 3)) for words in (inserted, replaced) for _ in range(10)] + [text([]) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id for r in score_toxicity(docs, model).where("toxicity >= 0.5").collect()}
+    assert found >= set(range(20)) and len(found) <= 28
+
+
 def test_quality_of_held_out_texts(spark, odd_docs, no_docs):
     rng = random.Random(3)
     text = lambda good: prose(rng) if good else " ".join(w + rng.choice(["!!", "$$$", "%%"]) for w in prose(rng).split())

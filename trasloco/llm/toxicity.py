@@ -7,12 +7,18 @@ labelled texts, mapped to their kernel values with a few landmark words
 (Nystroem's method).  In scoring, a word first has to have enough runs in common
 with the landmarks for any kernel value to matter, which few words do; a text
 is then judged by its two most suspicious words.
+
+In a short word, one wrong character breaks most runs.  So a word that is an
+insult but for one character inserted or replaced scores like that insult,
+unless clean training texts have it as a word of their own.  This holds for the
+insults with few ordinary words around them.
 """
 
 from __future__ import annotations
 
+import re
 import sys
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from itertools import combinations
 
 import numpy as np
@@ -37,6 +43,10 @@ WORDS_KEPT = 200_000
 #: Landmarks are compared with every word by groups of neighbours in the alphabet before they are one by one.
 GROUPS = 16
 CHARACTERS_AT_ONCE = 1_000_000
+#: Stands for any one character in an insult; such insults have at least so many letters of their own.
+ANY, OWN_LETTERS = bytes([LETTERS]), 4
+#: A word with one character that isn't a letter, besides punctuation around it.
+ONE_SIGN = re.compile(r"[^\w$@*#]*([^\W\d_]*)(?:[\d$@*#]|(?<=\w)[\W_](?=[^\W\d_]))([^\W\d_]*)[^\w$@*#]*")
 PATTERNS = [(0, *rest) for rest in combinations(range(1, RUN + SKIPPED), RUN - 1)]
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,12 +54,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What scoring needs: runs by landmark, the landmarks' weights, and the logistic curve over the two highest word scores."""
+    """What scoring needs: runs by landmark, the landmarks' weights, and the logistic curve over the two highest word scores.
+
+    ``altered`` has the scores of insults with one character open, ``ordinary`` the clean words that fit one of them."""
 
     places: np.ndarray
     runs: np.ndarray
     weights: np.ndarray
     curve: tuple[float, float, float]
+    altered: dict[bytes, float] = field(default_factory=dict)
+    ordinary: frozenset[bytes] = frozenset()
 
 
 def _letter_codes() -> np.ndarray:
@@ -147,6 +161,21 @@ def _near_words(letters: np.ndarray, met: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[near], ends[near]
 
 
+def _one_open(word: bytes) -> list[bytes]:
+    """The word with each of its letters in turn left open."""
+    return [word[:i] + ANY + word[i + 1 :] for i in range(len(word))]
+
+
+def _altered_insults(scores: dict[bytes, float]) -> dict[bytes, float]:
+    """Scores of the insults with one character inserted between their letters or put in place of one."""
+    altered: dict[bytes, float] = {}
+    for word, score in scores.items():
+        inserted = [word[:i] + ANY + word[i:] for i in range(1, len(word))] if len(word) >= OWN_LETTERS else []
+        for form in inserted + (_one_open(word) if len(word) > OWN_LETTERS else []):
+            altered[form] = max(score, altered.get(form, 0))
+    return altered
+
+
 class WordScores:
     """Scores words by a model and remembers them from one batch of texts to the next."""
 
@@ -154,6 +183,7 @@ class WordScores:
         self.model, self.codes = model, _letter_codes()
         # Only landmarks that speak for toxicity can raise a score.
         self.met = _group_runs(model.places, model.runs[:, model.weights > 0])
+        self.longest = max(map(len, model.altered), default=0)
         self.seen: set[str] = set()
         self.high: dict[str, float] = {}
 
@@ -164,8 +194,22 @@ class WordScores:
             whole, word = letters.tobytes(), np.cumsum(letters == 0)[starts]
             scores = _kernel([whole[i:j] for i, j in zip(starts.tolist(), ends.tolist(), strict=True)], self.model.places, self.model.runs) @ self.model.weights
             self.high.update((words[i], score) for i, score in zip(word.tolist(), scores.tolist(), strict=True) if score > 0)
+        if self.longest and words:
+            for word, own in zip(words, letters.tobytes().split(b"\0"), strict=True):
+                score = self._altered(word, own)
+                if score > self.high.get(word, 0):
+                    self.high[word] = score
         self.seen.update(words)
 
+    def _altered(self, word: str, letters: bytes) -> float:
+        """Score of the insult that the word is but for one character, else 0."""
+        if not OWN_LETTERS <= len(letters) <= self.longest or letters in self.model.ordinary:
+            return 0
+        forms = _one_open(letters)
+        if not word.isalpha() and (parts := ONE_SIGN.fullmatch(word)):
+            forms.append(ANY.join(_letters(part, self.codes).tobytes() for part in parts.groups()))
+        return max(self.model.altered.get(form, 0) for form in forms)
+
     def highest(self, texts: list[str]) -> np.ndarray:
         """The two highest scores of words in each text, 0 at least; a word that occurs twice counts twice."""
         best, at = np.zeros((len(texts), 2)), 0
@@ -213,7 +257,8 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     letters = np.frombuffer(b"\0".join(sorted(w for w, (times, _) in counts.items() if times and w not in odds)) + b"\0", np.uint8)
     starts, ends = _near_words(letters, _group_runs(places, runs))
     clean = [letters[i:j].tobytes() for i, j in zip(starts.tolist(), ends.tolist(), strict=True)]
-    near = _kernel(clean, places, runs).max(axis=1, initial=0)
+    alike = _kernel(clean, places, runs)
+    near, around = alike.max(axis=1, initial=0), (alike > 0).sum(axis=0)
     clean = [clean[i] for i in np.argsort(-near, kind="stable")[:4000] if near[i] > 0]
     landmarks = bad + clean[:OTHERS]
     places, runs = _landmark_runs(landmarks)
@@ -228,7 +273,12 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     step = 1 / (2 * np.linalg.norm((x * weight[:, None]).T @ x, 2) + ridge)
     for _ in range(2000):  # squared hinge loss; words unlike any landmark score 0, one below the boundary
         w += step * (2 * x.T @ (weight * y * np.maximum(0, 1 - y * (x @ w - 1))) - ridge * w)
-    model = ToxicityModel(places, runs, whiten @ w, (0.0, 0.0, 0.0))
+    weights = whiten @ w
+    # Where clean words crowd around an insult, a new word next to it is rather one of them.
+    own = (_kernel(bad, places, runs) @ weights).tolist()
+    altered = _altered_insults({word: score for word, score, others in zip(bad, own, around.tolist(), strict=True) if score > 0 and others < counts[word][1]})
+    ordinary = frozenset(word for word, (times, _) in counts.items() if times and any(form in altered for form in _one_open(word)))
+    model = ToxicityModel(places, runs, weights, (0.0, 0.0, 0.0), altered, ordinary)
     return replace(model, curve=_logistic(WordScores(model).highest(texts), toxic))
 
 
