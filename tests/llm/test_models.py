@@ -81,6 +81,16 @@ def test_insults_with_one_wrong_character_are_found(spark):
     assert found >= set(range(20)) and len(found) <= 28
 
 
+def test_insults_with_spaces_between_their_letters_are_found(spark):
+    rng = random.Random(6)
+    model, insults, text = insulting_model(rng)
+    # Insults spelled out letter by letter, made up for the test.
+    forms = [" ".join, "  ".join, ". ".join, lambda word: "a " + " ".join(word)]
+    texts = [text([form(word) for word in rng.sample(insults, 3)]) for form in forms for _ in range(5)] + [text(["i d i o t l o s e r"]), text(["a b c", "x y z"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in score_toxicity(docs, model).where("toxicity >= 0.5").collect()} == set(range(21))
+
+
 def test_quality_of_held_out_texts(spark, odd_docs, no_docs):
     rng = random.Random(3)
     text = lambda good: prose(rng) if good else " ".join(w + rng.choice(["!!", "$$$", "%%"]) for w in prose(rng).split())

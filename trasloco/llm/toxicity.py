@@ -11,7 +11,8 @@ is then judged by its two most suspicious words.
 In a short word, one wrong character breaks most runs.  So a word that is an
 insult but for one character inserted or replaced scores like that insult,
 unless clean training texts have it as a word of their own.  This holds for the
-insults with few ordinary words around them.
+insults with few ordinary words around them.  Letters that stand alone, one
+after the other, are read as one word, cut where a learned insult starts or ends.
 """
 
 from __future__ import annotations
@@ -47,6 +48,8 @@ CHARACTERS_AT_ONCE = 1_000_000
 ANY, OWN_LETTERS = bytes([LETTERS]), 4
 #: A word with one character that isn't a letter, besides punctuation around it.
 ONE_SIGN = re.compile(r"[^\w$@*#]*([^\W\d_]*)(?:[\d$@*#]|(?<=\w)[\W_](?=[^\W\d_]))([^\W\d_]*)[^\w$@*#]*")
+#: Three letters or more that each stand alone.
+SPACED = re.compile(r"(?<!\w)\w(?:\W+\w(?!\w)){2,}")
 PATTERNS = [(0, *rest) for rest in combinations(range(1, RUN + SKIPPED), RUN - 1)]
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,7 +59,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class ToxicityModel:
     """What scoring needs: runs by landmark, the landmarks' weights, and the logistic curve over the two highest word scores.
 
-    ``altered`` has the scores of insults with one character open, ``ordinary`` the clean words that fit one of them."""
+    ``altered`` has the scores of insults with one character open, ``ordinary`` the clean words that fit one of them,
+    and ``insults`` the learned insults."""
 
     places: np.ndarray
     runs: np.ndarray
@@ -64,6 +68,7 @@ class ToxicityModel:
     curve: tuple[float, float, float]
     altered: dict[bytes, float] = field(default_factory=dict)
     ordinary: frozenset[bytes] = frozenset()
+    insults: tuple[bytes, ...] = ()
 
 
 def _letter_codes() -> np.ndarray:
@@ -183,6 +188,7 @@ class WordScores:
         self.model, self.codes = model, _letter_codes()
         # Only landmarks that speak for toxicity can raise a score.
         self.met = _group_runs(model.places, model.runs[:, model.weights > 0])
+        self.insults = re.compile(b"|".join(map(re.escape, sorted(model.insults, key=len, reverse=True))) or b"(?!)")
         self.longest = max(map(len, model.altered), default=0)
         self.seen: set[str] = set()
         self.high: dict[str, float] = {}
@@ -210,6 +216,17 @@ class WordScores:
             forms.append(ANY.join(_letters(part, self.codes).tobytes() for part in parts.groups()))
         return max(self.model.altered.get(form, 0) for form in forms)
 
+    def _joined(self, spaced: re.Match) -> str:
+        """Letters that stand alone as one word, with spaces around the insults in it."""
+        if len(spaced[0].split()) == 1:
+            return spaced[0]
+        word = re.sub(r"\W+", "", spaced[0])
+        letters = _letters(word, self.codes).tobytes()
+        if len(letters) != len(word):
+            return word
+        cuts = [0, *(place for insult in self.insults.finditer(letters) for place in insult.span()), len(word)]
+        return " ".join(word[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+
     def highest(self, texts: list[str]) -> np.ndarray:
         """The two highest scores of words in each text, 0 at least; a word that occurs twice counts twice."""
         best, at = np.zeros((len(texts), 2)), 0
@@ -217,7 +234,7 @@ class WordScores:
             group, size = [], 0
             while at + len(group) < len(texts) and size < CHARACTERS_AT_ONCE:
                 size += len(texts[at + len(group)])
-                group.append(texts[at + len(group)].split())
+                group.append(SPACED.sub(self._joined, texts[at + len(group)]).split())
             self._learn(list(set().union(*group) - self.seen))
             for i, words in enumerate(group, at):
                 scores = sorted(self.high[word] for word in words if word in self.high)[-2:]
@@ -278,7 +295,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     own = (_kernel(bad, places, runs) @ weights).tolist()
     altered = _altered_insults({word: score for word, score, others in zip(bad, own, around.tolist(), strict=True) if score > 0 and others < counts[word][1]})
     ordinary = frozenset(word for word, (times, _) in counts.items() if times and any(form in altered for form in _one_open(word)))
-    model = ToxicityModel(places, runs, weights, (0.0, 0.0, 0.0), altered, ordinary)
+    model = ToxicityModel(places, runs, weights, (0.0, 0.0, 0.0), altered, ordinary, tuple(word for word, score in zip(bad, own, strict=True) if score > 0))
     return replace(model, curve=_logistic(WordScores(model).highest(texts), toxic))
 
 
