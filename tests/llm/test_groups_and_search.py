@@ -65,6 +65,14 @@ def test_odd_rows_stay_when_near_copies_go(spark, odd_docs, no_docs):
     assert without_near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays_also_without_ids_and_with_repeated_ones(spark):
+    one, two, three, four = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "abcd")
+    rows = [(1, one), (1, one), (None, one), (2, one + " more"), (None, two), (None, two), (None, two + " more"), (3, three), (3, four), (4, ""), (4, ""), (None, None)]
+    left = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in left if r.text not in (two, two + " more")) == [(0, ""), (1, one), (3, three), (3, four), (4, ""), (4, "")]
+    assert len(left) == 7
+
+
 def test_every_shard_owns_an_equal_part_and_few_slots_move():
     names = [f"s{i}" for i in range(10)]
     before, after = slot_owners(names, 1009), slot_owners(names[:-1], 1009)

@@ -143,9 +143,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     classes = stabilise(worded.groupBy("set_id", "n").agg(F.min("doc_id").alias("first"), F.any_value("bands").alias("bands")))
     buckets = _buckets(classes)
     firsts = stabilise(buckets.select("set_id").distinct().join(classes.select("set_id", F.col("first").alias("doc_id")), "set_id"))
-    needed = F.broadcast(firsts) if firsts.count() <= BROADCAST_ROWS else firsts
+    known = firsts.count()
+    needed = F.broadcast(firsts) if known <= BROADCAST_ROWS else firsts
     # Rows that repeat an id may have another text: they are told apart once the sets are written.
     sets = stabilise(shingle_sets(named.join(needed, "doc_id"), "set_id", shingle)).where(F.xxhash64("shingles") == F.col("set_id"))
+    if sets.count() > known:  # rows that repeat id and text would be paired with each other
+        sets = stabilise(sets.dropDuplicates(["set_id"]))
     fits = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")
     links = stabilise(_confirmed(buckets.where((F.col("set_id") != F.col("hub")) & fits).select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent))
     links = links.unionByName(_remaining_links(buckets, links, sets, percent))
@@ -158,9 +161,19 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies, with all its columns; rows that repeat an id stay together."""
-    dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, with all its columns.
+
+    A document is known by its id and text, so rows without an id and rows that
+    repeat one are compared like all others.  The smallest id stays, and a
+    document without an id only where no copy has one.  Rows without words all
+    stay."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("of_text"))
+    keyed = docs.withColumn("document_key", key)
+    groups = near_duplicate_groups(keyed, "document_key").groupBy("doc_id").agg(F.min("kept").alias("kept"), F.max("n_shingles").alias("n"), F.count("*").alias("times"))
+    several = stabilise(groups.where("NOT kept OR (times > 1 AND n > 0)").select(F.col("doc_id").alias("document_key"), "kept"))
+    single = keyed.join(several, "document_key", "left_anti")
+    repeated = keyed.join(several.where("kept").select("document_key"), "document_key").dropDuplicates(["document_key"])
+    return single.select(docs.columns).unionByName(repeated.select(docs.columns))
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
