@@ -82,6 +82,26 @@ def test_benchmark_passages_are_found_as_by_comparing_all_windows(spark):
     assert benchmark_overlap(docs, bench.where("false")).where(contaminated()).count() == 0
 
 
+def test_licenses_that_differ_in_one_word_keep_their_names(spark):
+    texts = {
+        "This work is licensed under the GNU Affero General Public License, version 3": ["AGPL-3.0"],
+        "licensed under the GNU Affero General Public License, version 3": ["AGPL-3.0"],
+        "This work is licensed under the GNU General Public License, version 3": ["GPL-3.0"],
+        "This work is licensed under the GNU General Public License, version 9": ["GPL"],
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "Licensed under CC BY-ND 4.0": ["CC-BY-ND-4.0"],
+        "Licensed under CC BY-NC-ND 4.0": ["CC-BY-NC-ND-4.0"],
+        "Licensed under CC BY-SA 3.0": ["CC-BY-SA-3.0"],
+        "Licensed under CC BY-SA 7.0": [],
+        "Licensed under CC0 1.0": ["CC0-1.0"],
+        "Released under the Unlicense": ["Unlicense"],
+        "Released under the BSD License": ["BSD"],
+        "Licensed under the Eclipse Public License, Version 2.0": ["EPL-2.0"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.text: [x.license for x in r.licenses] for r in find_licenses(docs).collect()} == texts
+
+
 def test_changed_and_plain_license_notices(spark):
     texts = ["Über: Released under the MIT License. More", "licensed under the well known apache license, version 2.0", "the terms of the license", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

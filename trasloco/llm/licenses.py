@@ -5,7 +5,8 @@ with the smallest hash is kept, in an index from hash to notice and place.  A
 text is winnowed in the same way, so every run of ``SHINGLE + NEIGHBOURS - 1``
 words that it shares with a notice hits the index.  Around each hit the notice
 is aligned with the text in a narrow band, which gives the matched part of the
-notice and its place in the text.
+notice and its place in the text.  Names of licenses often differ in one word,
+so that part also has to agree in the words and numbers that tell them apart.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trasloco.llm.license_texts import NOTICES
+from trasloco.llm.license_texts import NOTICES, TELLING
 from trasloco.llm.texts import in_small_batches, table
 
 WORD = re.compile(r"[^\W_]+")
@@ -35,10 +36,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class NoticeIndex:
     """Winnowed fingerprints of the notices, and alignment with a text."""
 
-    def __init__(self, notices: dict[str, str]):
-        self.names = list(notices)
-        spelled = [WORD.findall(text.lower()) for text in notices.values()]
-        self.number = {word: i for i, word in enumerate(sorted(set().union(*spelled)), 1)}
+    def __init__(self, notices: dict[str, str | tuple[str, ...]]):
+        worded = [(name, text) for name, texts in notices.items() for text in ([texts] if isinstance(texts, str) else texts)]
+        self.names = [name for name, _ in worded]
+        spelled = [WORD.findall(text.lower()) for _, text in worded]
+        self.number = {word: i for i, word in enumerate(sorted(TELLING.union(*spelled)), 1)}
+        self.telling = {self.number[word] for word in TELLING}
+        self.needed = [{self.number[word] for word in words if word in TELLING or word.isdigit()} for words in spelled]
         self.notices = [np.array([self.number[word] for word in words]) for words in spelled]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for notice, words in enumerate(self.notices):
@@ -91,6 +95,11 @@ class NoticeIndex:
             best = max(best, *row)
         return best[1:]
 
+    def _agrees(self, notice: int, part: np.ndarray) -> bool:
+        """Whether a part of a text has all words that tell the notice from others, and none that tells others from it."""
+        words = set(part.tolist())
+        return self.needed[notice] <= words and words & self.telling <= self.needed[notice]
+
     def find(self, text: str, coverage: float) -> list[dict]:
         """Notices of which at least this share was found; of those that overlap, the one with most words."""
         numbers = np.fromiter(map(self.number.get, (words := WORD.findall(text.lower())), [0] * len(words)), np.int64, len(words))
@@ -106,7 +115,7 @@ class NoticeIndex:
                     continue
                 tried.add((notice, shift))
                 matched, first, last = self._align(self.notices[notice], numbers, shift)
-                if matched >= coverage * len(self.notices[notice]):
+                if matched >= coverage * len(self.notices[notice]) and self._agrees(notice, numbers[first : last + 1]):
                     found.append((matched, matched / len(self.notices[notice]), -first, -last, notice))
         kept: list[tuple] = []
         for item in sorted(found, reverse=True):
@@ -118,7 +127,7 @@ class NoticeIndex:
         return sorted(({"license": self.names[n], "coverage": share, "start": spans[-first][0], "end": spans[-last][1]} for _, share, first, last, n in kept), key=lambda x: x["start"])
 
 
-def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, text: str = "text", coverage: float = 0.8) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] = NOTICES, text: str = "text", coverage: float = 0.8) -> DataFrame:
     """Adds ``licenses``, an array of (license, coverage, start, end) in order of start, replacing a column of that name.
 
     ``coverage`` is the share of a notice's words that have to be there, in
