@@ -278,7 +278,7 @@ def _python_routes(html):
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 def test_diary_programme_links_match_brute_force(spark, sample):
-    from conftest import sf_dir
+    from samples import sf_dir
     from trasloco.plans.layout import summary_parts
     from trasloco.sources.tables import Source
 

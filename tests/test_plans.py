@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from samples import sf_dir
 from trasloco.plans import (
     catalogue,
     diary,

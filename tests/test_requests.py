@@ -5,7 +5,7 @@ import re
 
 import pandas as pd
 import pytest
-from conftest import sf_dir
+from samples import sf_dir
 
 from trasloco.functions.html import remove_routed_links, routed_links
 from trasloco.functions.records import element_text

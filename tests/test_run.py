@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import sf_dir
+from samples import sf_dir
 from trasloco import run
 from trasloco.sources.handoff import read_csv
 
