@@ -23,20 +23,18 @@ from pyspark.sql import functions as F
 from trasloco.operators.lineage import stabilise
 
 
+def _tagged(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """The rows range-partitioned and sorted by ``keys``, with their partition and place, checkpointed."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    return stabilise(ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()))
+
+
 def row_index(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str], name: str = "row_number") -> DataFrame:
     """Add ``name``: the 0-based position of each row within ``partition_by``
     in the order ``order_by`` (ascending, nulls first).  ``order_by`` must be
     total within a key for the numbering to be deterministic."""
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in partition_by] + [F.col(c) if isinstance(c, str) else c for c in order_by]
-    tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    tagged = stabilise(tagged)
+    tagged = _tagged(df, [F.col(c) for c in partition_by] + [F.col(c) if isinstance(c, str) else c for c in order_by])
     if not partition_by:
         return _global_index(tagged, name)
     stats = tagged.groupBy("_pid", *partition_by).agg(
@@ -49,7 +47,7 @@ def row_index(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Col
     )
     cond = [tagged["_pid"] == o["_opid"]] + [tagged[c].eqNullSafe(o[f"_ok_{c}"]) for c in partition_by]
     joined = tagged.join(o, reduce(lambda a, b: a & b, cond), "inner")
-    out = joined.withColumn(name, (F.col("_off") + F.col("_pos") - F.col("_first")).cast("int"))
+    out = joined.withColumn(name, F.col("_off") + F.col("_pos") - F.col("_first"))
     return out.drop("_pid", "_pos", "_opid", "_first", "_off", *[f"_ok_{c}" for c in partition_by])
 
 
@@ -66,10 +64,26 @@ def _global_index(tagged: DataFrame, name: str) -> DataFrame:
     spark = tagged.sparkSession
     offsets = spark.createDataFrame(rows, "_opid int, _first long, _off long")
     joined = tagged.join(F.broadcast(offsets), tagged["_pid"] == offsets["_opid"], "inner")
-    out = joined.withColumn(name, (F.col("_off") + F.col("_pos") - F.col("_first")).cast("int"))
+    out = joined.withColumn(name, F.col("_off") + F.col("_pos") - F.col("_first"))
     return out.drop("_pid", "_pos", "_opid", "_first", "_off")
 
 
+def running_total(df: DataFrame, order_by: Sequence[str], weight: str, name: str = "before") -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows that come before in the order ``order_by``.
+
+    ``weight`` is a whole number and never null.  Each range partition adds up
+    its own rows; what the partitions before it hold is one number for each."""
+    tagged = _tagged(df, [F.col(c) for c in order_by])
+    before, rows = 0, []
+    for pid, total in sorted(tagged.groupBy("_pid").agg(F.sum(weight)).collect()):
+        rows.append((pid, before))
+        before += total
+    offsets = df.sparkSession.createDataFrame(rows, "_pid int, _off long")
+    here = F.sum(weight).over(Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1))
+    within = tagged.withColumn(name, F.coalesce(here, F.lit(0)))
+    return within.join(F.broadcast(offsets), "_pid").withColumn(name, F.col(name) + F.col("_off")).drop("_pid", "_pos", "_off")
+
+
 def with_blocks(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str], size: int,
                 block_col: str = "block_id", index_col: str | None = None) -> DataFrame:
     """Number rows within ``partition_by`` and cut them into blocks of ``size``:

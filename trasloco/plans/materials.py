@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trasloco.functions.text import strip_ws
 from trasloco.operators.dedup import keep_min
+from trasloco.operators.numbering import row_index, running_total
 from trasloco.sources.tables import Source
 
 # Module code of repository-material content items.
@@ -107,3 +108,22 @@ def build_dependency_edges(rules: DataFrame, migrated: DataFrame) -> DataFrame:
 def dependency_edges(spark: SparkSession, source_dir: str, migrated: DataFrame) -> DataFrame:
     """Completion rules of the extract resolved against the migrated items."""
     return build_dependency_edges(Source(spark, source_dir).table("ep_rule_completion"), migrated)
+
+
+def build_upload_batches(files: DataFrame, limit: int = 1_000_000_000) -> DataFrame:
+    """Files in batches of at most ``limit`` bytes, or of one larger file, in order of community and id.
+
+    The files are laid end to end and cut at every multiple of the limit; a file
+    that lies across a cut gets a batch of its own.  So no batch depends on how
+    the one before was filled, and there are at most twice as many as needed."""
+    size = F.greatest(F.coalesce("FLDS_dimensione", F.lit(0)), F.lit(0)).cast("long")
+    rows = running_total(files.where("FLDS_isFile").select("FLDS_id", "FLDS_CMNT_id", size.alias("bytes")), ["FLDS_CMNT_id", "FLDS_id"], "bytes")
+    piece = F.expr(f"before div {limit}")
+    rows = rows.withColumn("piece", piece).withColumn("across", F.col("before") + F.col("bytes") > (F.col("piece") + 1) * limit)
+    batches = row_index(rows.select("piece", "across").distinct(), [], ["piece", "across"], "batch_id")
+    return rows.join(batches, ["piece", "across"]).select("FLDS_id", "FLDS_CMNT_id", "bytes", "batch_id")
+
+
+def upload_batches(spark: SparkSession, source_dir: str, limit: int = 1_000_000_000) -> DataFrame:
+    """The repository files in numbered upload batches that stay below a number of bytes."""
+    return build_upload_batches(Source(spark, source_dir).table("file_disponibile"), limit)
