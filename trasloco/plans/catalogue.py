@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trasloco.functions.text import is_blank, short_name, strip_ws
+from trasloco.operators.chains import chain_sums, preorder
 from trasloco.operators.closure import ancestors
 from trasloco.sources.tables import Source
 
@@ -73,12 +74,17 @@ def community_ancestors(spark: SparkSession, source_dir: str) -> DataFrame:
                     F.col("distance").cast("int").alias("distance"))
 
 
-def build_category_plan(categories: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Each category with its parent (when that is a category, else 0) and tree level."""
+def category_parents(categories: DataFrame) -> DataFrame:
+    """(idnumber, name, parent_idnumber): the parent if that is a category, else 0."""
     ids = categories.select(F.col("idnumber").alias("_cid"))
-    cats = categories.join(ids, categories["parent"] == ids["_cid"], "left").select(
+    return categories.join(ids, categories["parent"] == ids["_cid"], "left").select(
         "idnumber", "name", F.when(F.col("_cid").isNotNull(), F.col("parent")).otherwise(F.lit(0)).cast("long")
         .alias("parent_idnumber"))
+
+
+def build_category_plan(categories: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Each category with its parent (when that is a category, else 0) and tree level."""
+    cats = category_parents(categories)
     edges = cats.where(F.col("parent_idnumber") != 0).select(
         F.col("idnumber").alias("node"), F.col("parent_idnumber").alias("parent"))
     anc = ancestors(edges)
@@ -102,6 +108,24 @@ def category_load_plan(spark: SparkSession, source_dir: str, existing: DataFrame
     return plan.orderBy(F.col("level").asc_nulls_last(), "idnumber")
 
 
+def build_display_order(categories: DataFrame) -> DataFrame:
+    """Place of each category in the tree as the target shows it, siblings by name and id.
+
+    Categories whose parents form a loop, and all below them, go to the top level."""
+    parents = category_parents(categories)
+    links = parents.select(F.col("idnumber").alias("node"), F.when(F.col("parent_idnumber") != 0, F.col("parent_idnumber")).alias("next"))
+    rooted = chain_sums(links, []).select(F.col("node").alias("idnumber"), F.lit(True).alias("rooted"))
+    parent = F.when(F.col("rooted") & (F.col("parent_idnumber") != 0), F.col("parent_idnumber"))
+    tree = parents.join(rooted, "idnumber", "left").select(F.col("idnumber").alias("node"), parent.alias("parent"), "name")
+    return preorder(tree, ["name", "node"]).withColumnRenamed("node", "idnumber")
+
+
+def category_display_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The category tree in the order in which the target shows it, with the size of each branch."""
+    s = Source(spark, source_dir)
+    return build_display_order(build_categories(s.comunita, s.ep_path))
+
+
 def build_courses(comunita: DataFrame, ep_path: DataFrame, ep_unit: DataFrame, orario: DataFrame) -> DataFrame:
     """Path courses (live paths with a live unit) and diary courses (communities with diary slots)."""
     comm = comunita.select("CMNT_id", "CMNT_idPadre", "CMNT_nome")

@@ -138,6 +138,8 @@ EXTRA_SCHEMAS: dict[str, StructType] = {
     "qs_questionario_pagina": _schema(
         ("QSPG_Id", L), ("QSPG_QSML_Id", L), ("QSPG_NumeroPagina", I), ("QSPG_NomePagina", S),
     ),
+    # replies of the target to the requests sent to it
+    "risposta_servizio": _schema(("RISP_id", L), ("RISP_richiesta", L), ("RISP_funzione", S), ("RISP_data", T), ("RISP_corpo", S)),
     # folders of course material on the content server, named by target course id
     "material_folder": _schema(("course_id", L), ("path", S)),
     # cohorts to create and the community whose courses they join
@@ -145,6 +147,15 @@ EXTRA_SCHEMAS: dict[str, StructType] = {
 }
 
 
+# Saved versions of wiki topics as an extract carries them: each with its topic, section and wiki.
+WIKI_VERSIONS = _schema(
+    ("WKTH_id", L), ("WKTH_WKTP_id", L), ("WKTH_contenuto", S), ("WKTH_nome", S), ("WKTH_dataModifica", T), ("WKTH_PRSN_id", L),
+    ("WKTH_isDeleted", B), ("WKTP_nome", S), ("WKTP_dataInserimento", T), ("WKTP_PRSN_id", L), ("WKTP_isDeleted", B), ("WKSZ_id", L),
+    ("WKSZ_nome", S), ("WKSZ_Descrizione", S), ("WKSZ_dataInserimento", T), ("WKSZ_PRSN_id", L), ("WKSZ_isDeleted", B),
+    ("WKSZ_isDefault", B), ("WIKI_id", L), ("WIKI_nome", S), ("WIKI_CMNT_id", L), ("DisplayAuthors", B),
+)
+
+
 # Columns each source table promises to fill, and whether its first column is a unique key.
 PROMISES: dict[str, dict[str, object]] = {
     "comunita": {"filled": ["CMNT_ORGN_id", "CMNT_TPCM_id", "CMNT_dataCreazione", "CMNT_id",
