@@ -5,7 +5,6 @@ import random
 import pytest
 from samples import sf_dir
 
-from trasloco.operators.layers import loops
 from trasloco.plans.completion_rules import completion_rule_order, order_activities, rules_in_loops
 from trasloco.sources.tables import read_table
 
@@ -54,7 +53,7 @@ def test_order_matches_a_plain_search(spark):
 
 def test_graph_without_edges(spark):
     none = spark.createDataFrame([], "source long, target long")
-    assert loops(none).count() == 0 and order_activities(none).count() == 0
+    assert order_activities(none).count() == 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -34,19 +34,6 @@ def _peel(edges: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         taken.append(first)
 
 
-def layers(edges: DataFrame) -> DataFrame:
-    """(node, step) for each node of an edge: 1 without sources, else 1 + the largest step of its sources.
-
-    ``step`` is null for nodes in a loop and for all that such a node leads to."""
-    taken, left = _peel(edges)
-    reached = [edges.select(F.col("source").alias("node"), F.lit(1).alias("step"), F.lit(False).alias("stuck")),
-               left.select(F.col("target").alias("node"), F.lit(1).alias("step"), F.lit(True).alias("stuck"))]
-    reached += [part.select(F.col("target").alias("node"), F.lit(number).alias("step"), F.lit(False).alias("stuck"))
-                for number, part in enumerate(taken, 2)]
-    steps = reduce(DataFrame.unionByName, reached).groupBy("node").agg(F.max("step").alias("step"), F.bool_or("stuck").alias("stuck"))
-    return steps.select("node", F.when(~F.col("stuck"), F.col("step")).alias("step"))
-
-
 def _core(edges: DataFrame) -> DataFrame:
     """The edges that lie in loops or between two of them."""
     return _reversed(_peel(_reversed(_peel(edges)[1]))[1])
@@ -65,7 +52,7 @@ def _least_before(edges: DataFrame) -> DataFrame:
         found = found.select("node", "least")
 
 
-def loops(edges: DataFrame) -> DataFrame:
+def _loops(edges: DataFrame) -> DataFrame:
     """(node, loop) for each node that leads to itself; ``loop`` is the smallest node that it leads to and that leads to it.
 
     All nodes get the smallest node that leads to them.  Those that lead back to
@@ -84,3 +71,17 @@ def loops(edges: DataFrame) -> DataFrame:
         rest = edges.join(members.select(F.col("node").alias("source")), "source", "left_anti")
         edges = _core(rest.join(members.select(F.col("node").alias("target")), "target", "left_anti").select("source", "target"))
     return reduce(DataFrame.unionByName, found, nothing)
+
+
+def layers(edges: DataFrame) -> DataFrame:
+    """(node, step, loop) for each node of an edge: ``step`` is 1 without sources, else 1 + the largest step of its sources.
+
+    ``step`` is null for nodes in a loop and for all that such a node leads to.
+    ``loop`` is the smallest node of the node's loop, null outside of loops."""
+    taken, left = _peel(edges)
+    reached = [edges.select(F.col("source").alias("node"), F.lit(1).alias("step"), F.lit(False).alias("stuck")),
+               left.select(F.col("target").alias("node"), F.lit(1).alias("step"), F.lit(True).alias("stuck"))]
+    reached += [part.select(F.col("target").alias("node"), F.lit(number).alias("step"), F.lit(False).alias("stuck"))
+                for number, part in enumerate(taken, 2)]
+    steps = reduce(DataFrame.unionByName, reached).groupBy("node").agg(F.max("step").alias("step"), F.bool_or("stuck").alias("stuck"))
+    return steps.join(_loops(left), "node", "left").select("node", F.when(~F.col("stuck"), F.col("step")).alias("step"), "loop")

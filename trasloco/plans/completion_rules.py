@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trasloco.operators.layers import layers, loops
+from trasloco.operators.layers import layers
 from trasloco.operators.lineage import stabilise
 from trasloco.sources.tables import Source
 
@@ -20,9 +20,7 @@ def live_rules(rules: DataFrame, activities: DataFrame) -> DataFrame:
 
 def order_activities(edges: DataFrame) -> DataFrame:
     """One row per activity named in a rule: when it opens, or why it never does."""
-    edges = stabilise(edges)
-    order = layers(edges).join(loops(edges), "node", "left")
-    return order.select(F.col("node").alias("IdActivity"), F.col("step").cast("int").alias("step"), "loop", F.col("step").isNull().alias("locked"))
+    return layers(stabilise(edges)).select(F.col("node").alias("IdActivity"), F.col("step").cast("int").alias("step"), "loop", F.col("step").isNull().alias("locked"))
 
 
 def completion_rule_order(spark: SparkSession, source_dir: str) -> DataFrame:
