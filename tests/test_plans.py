@@ -100,7 +100,7 @@ def test_enrolment_outbox_uses_the_block_numbering(spark, sample):
     the same requests, and every block must hold places 0..n-1."""
     d = sf_dir(sample)
     fast = enrolments.enrolment_outbox(spark, d)
-    again = enrolments.enrolment_requests(enrolments.active_enrolment_plan(spark, d))
+    again = enrolments.enrolment_requests(enrolments.active_enrolment_plan(spark, d), catalogue.course_catalogue(spark, d))
     assert fast.count() == again.count() > 0
     assert fast.exceptAll(again).count() == 0 and again.exceptAll(fast).count() == 0
     e = enrolments.EnrolmentInputs(Source(spark, d))

@@ -108,10 +108,15 @@ def test_completions_of_merged_people_go_to_their_account(spark, load):
 
 
 def test_quiz_requests_keep_every_chosen_option(spark):
+    s = Source(spark, sf_dir())
     plan = questionnaires.quiz_attempt_plan(spark, sf_dir())
-    sent = questionnaires.quiz_attempt_requests(plan).toPandas()
+    attempts = questionnaires.attempts_of_accounts(s.qs_risposta, s.persona)
+    sent = questionnaires.quiz_attempt_outbox(spark, sf_dir()).toPandas()
     assert not sent.duplicated(["endpoint", "RSQS_Id", "param"]).any()
-    assert sent.param.str.endswith("[choice]").sum() == plan.count()
+    ours = plan.join(attempts, "RSQS_Id", "left_semi")
+    assert sent.param.str.endswith("[choice]").sum() == ours.count() > 0
+    assert sent.param.str.endswith("][value]").sum() == ours.select("RSQS_Id", "DMND_Id", "LKQD_NumeroDomanda").distinct().count()
+    assert set(sent[sent.param == "userid"].RSQS_Id) == {r.RSQS_Id for r in ours.select("RSQS_Id").distinct().collect()}
 
 
 def test_history_adds_up_to_the_tables(spark):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trasloco.functions.text import first_digit_run
+from trasloco.functions.text import first_digit_run, remove_all_ws
 from trasloco.operators.numbering import row_index, with_blocks
 from trasloco.operators.outbox import outbox
 from trasloco.plans.catalogue import COURSE_CATALOGUE_SQL as _COURSES_SQL
@@ -189,9 +189,12 @@ def active_enrolment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_active_plan(e.community_enrolments(), e.path_enrolments())
 
 
-def enrolment_requests(plan: DataFrame) -> DataFrame:
+def enrolment_requests(plan: DataFrame, courses: DataFrame) -> DataFrame:
     """Outbox of enrolment requests: one request per (course, block).
 
+    People and courses are named as the requests that create them do: by login
+    and by the ``shortname`` that ``courses`` gives for (IdCommunity, Id_Path).
+
     A plan from ``number_active_rows`` already carries each row's place in
     its block (``block_pos``) and is used as it is, so the outbox adds no
     shuffle of its own; for any other plan the rows are numbered within
@@ -201,8 +204,8 @@ def enrolment_requests(plan: DataFrame) -> DataFrame:
     else:
         numbered = plan.withColumn("_i", F.row_number().over(
             Window.partitionBy("IdCommunity", "Id_Path", "block_id").orderBy("username", "roleId", "TPRL_nome")) - 1)
-    fields = {"roleid": F.col("roleId"), "username": F.col("username"),
-              "courseidnumber": F.concat_ws("_", "IdCommunity", "Id_Path")}
+    numbered = numbered.join(courses.select("IdCommunity", "Id_Path", "shortname"), ["IdCommunity", "Id_Path"])
+    fields = {"courseid": F.col("shortname"), "roleid": F.col("roleId"), "userid": remove_all_ws("username")}
     return outbox(numbered, "enrol_manual_enrol_users", "enrolments", "block_id", "_i", fields,
                   keys=["IdCommunity", "Id_Path"])
 
@@ -212,7 +215,7 @@ def group_member_requests(plan: DataFrame) -> DataFrame:
     g = plan.where(F.col("member_of_group").isNotNull())
     numbered = g.withColumn("_i", F.row_number().over(
         Window.partitionBy("IdCommunity", "Id_Path", "block_id").orderBy("username", "roleId", "TPRL_nome")) - 1)
-    fields = {"groupidnumber": F.col("member_of_group"), "username": F.col("username")}
+    fields = {"groupid": F.col("member_of_group"), "userid": remove_all_ws("username")}
     return outbox(numbered, "core_group_add_group_members", "members", "block_id", "_i", fields,
                   keys=["IdCommunity", "Id_Path"])
 
@@ -357,8 +360,9 @@ FROM ruolo_persona_comunita GROUP BY RLPC_TPRL_id
 
 def enrolment_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrolment requests of the active plan, one request per course and block."""
-    e = EnrolmentInputs(Source(spark, source_dir))
-    return enrolment_requests(number_active_rows(e.community_enrolments(), e.path_enrolments()))
+    s = Source(spark, source_dir)
+    e = EnrolmentInputs(s)
+    return enrolment_requests(number_active_rows(e.community_enrolments(), e.path_enrolments()), courses_of(s))
 
 
 def group_member_outbox(spark: SparkSession, source_dir: str) -> DataFrame:

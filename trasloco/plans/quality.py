@@ -46,6 +46,8 @@ def build_referential_check(s: Source) -> DataFrame:
         ids = _target_ids(s.table(target), tcol).withColumn("_hit", F.lit(True))
         j = rows.join(ids, rows["_v"] == ids["_ref"], "left")
         parts.append(j.select(F.lit(f"{table}.{column}").alias("reference"), "_n", "_hit"))
+    # a reference without rows still has its row
+    parts.append(s.spark.createDataFrame([(f"{table}.{column}", 0, True) for table, column, _, _ in REFERENCES], "reference string, _n long, _hit boolean"))
     # one grouped aggregation over all references, partially aggregated in every task
     return reduce(DataFrame.unionByName, parts).groupBy("reference").agg(
         F.sum("_n").alias("checked"), F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).alias("missing"))
@@ -87,14 +89,18 @@ def flag_rows(df: DataFrame, table: str) -> DataFrame:
     return out.drop("_copies") if promise["unique"] else out
 
 
+def _ingest_counts(rows: DataFrame) -> DataFrame:
+    """Counts of (table, bad) rows, with a row for each source table, also for empty ones."""
+    names = rows.sparkSession.createDataFrame([(t,) for t in SOURCE_TABLES], "table string").withColumn("bad", F.lit(None).cast("boolean"))
+    return rows.unionByName(names).groupBy("table").agg(
+        F.count("bad").alias("rows_read"), F.count_if(~F.col("bad")).alias("rows_kept"), F.count_if("bad").alias("rows_bad"))
+
+
 def ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows read, kept and bad per source table (no files written)."""
-    parts = [flag_rows(read_table(spark, source_dir, t), t).select(F.lit(t).alias("table"), "reason")
+    parts = [flag_rows(read_table(spark, source_dir, t), t).select(F.lit(t).alias("table"), F.col("reason").isNotNull().alias("bad"))
              for t in SOURCE_TABLES]
-    return reduce(DataFrame.unionByName, parts).groupBy("table").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_kept"),
-        F.count("reason").alias("rows_bad"))
+    return _ingest_counts(reduce(DataFrame.unionByName, parts))
 
 
 def run_ingest(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
@@ -108,11 +114,9 @@ def run_ingest(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
         path = f"{out_dir.rstrip('/')}/{t}"
         state = F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("quarantine"))
         flag_rows(read_table(spark, source_dir, t), t).withColumn("state", state).write.mode("overwrite").partitionBy("state").parquet(path)
-        parts.append(spark.read.parquet(path).select(F.lit(t).alias("table"), (F.col("state") == "quarantine").alias("_bad")))
-    return reduce(DataFrame.unionByName, parts).groupBy("table").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(~F.col("_bad"), 1)).alias("rows_kept"),
-        F.count(F.when(F.col("_bad"), 1)).alias("rows_bad"))
+        written = spark.read.schema("state string").parquet(path)  # an empty table leaves no files to read a schema from
+        parts.append(written.select(F.lit(t).alias("table"), (F.col("state") == "quarantine").alias("bad")))
+    return _ingest_counts(reduce(DataFrame.unionByName, parts))
 
 
 def source_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trasloco.functions.html import html_text
-from trasloco.functions.text import double_text, strip_ws
+from trasloco.functions.text import double_text, remove_all_ws, strip_ws
 from trasloco.functions.timefmt import epoch_or_zero
 from trasloco.operators.dedup import keep_max, keep_min
-from trasloco.operators.outbox import outbox
+from trasloco.operators.outbox import outbox, parameter_rows
+from trasloco.plans.users import account_of_person
 from trasloco.sources.tables import Source
 
 SURVEY, BANK, QUIZ, RANDOM_QUIZ = 0, 1, 5, 7
@@ -83,11 +84,8 @@ def answer_text(tipo: Column) -> Column:
 
 
 def build_answer_export(qs: DataFrame) -> DataFrame:
-    rows = qs.select("RSQS_Id", "DMND_Id", "NumeroOpzione", "DMND_Tipo",
-                     answer_text(F.col("DMND_Tipo")).alias("answer"))
-    # a key seen with different answers keeps a non-null one, the smallest
-    return keep_min(rows, ["RSQS_Id", "DMND_Id", "NumeroOpzione"],
-                    [F.col("DMND_Tipo"), F.col("answer").isNull(), F.col("answer")], ["DMND_Tipo", "answer"])
+    """Distinct answers: a question answered twice with different texts keeps both."""
+    return qs.select("RSQS_Id", "DMND_Id", "NumeroOpzione", "DMND_Tipo", answer_text(F.col("DMND_Tipo")).alias("answer")).distinct()
 
 
 def answer_export(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,46 +114,55 @@ def quiz_attempt_plan(spark: SparkSession, source_dir: str) -> DataFrame:
                     [F.col("RSQS_PRSN_Id"), F.col("RSQS_QSTN_Id"), F.col("LKQD_NumeroDomanda"), F.col("correct")])
 
 
-def quiz_attempt_requests(plan: DataFrame) -> DataFrame:
-    """Outbox per attempt: a start request, the question and choice of every numbered answer, a finish request."""
-    per_attempt = plan.select("RSQS_Id", "RSQS_QSTN_Id", "RSQS_PRSN_Id").distinct()
-    start = per_attempt.select(F.lit("mod_quiz_start_attempt").alias("endpoint"), "RSQS_Id",
-                               F.lit("quizid").alias("param"), F.col("RSQS_QSTN_Id").cast("string").alias("value"))
-    place = F.row_number().over(Window.partitionBy("RSQS_Id").orderBy("LKQD_NumeroDomanda", "DMND_Id", "choice")) - 1
-    fields = F.array(*(F.struct(F.lit(name).alias("field"), F.col(c).cast("string").alias("value"))
-                       for name, c in (("question", "DMND_Id"), ("choice", "choice"))))
-    answers = plan.withColumn("_i", place).select("RSQS_Id", "_i", F.inline(fields)).select(
-        F.lit("mod_quiz_process_attempt").alias("endpoint"), "RSQS_Id",
-        F.format_string("data[%d][%s]", "_i", "field").alias("param"), "value")
-    finish = per_attempt.select(F.lit("mod_quiz_process_attempt").alias("endpoint"), "RSQS_Id",
-                                F.lit("finishattempt").alias("param"), F.lit("1").alias("value"))
-    return start.unionByName(answers).unionByName(finish)
+def attempts_of_accounts(qs: DataFrame, persona: DataFrame) -> DataFrame:
+    """(RSQS_Id, login, time_start, time_end) of the finished attempts of people who have an account, their own or a merged one."""
+    attempts = qs.where(F.col("RSQS_DataFine").isNotNull()).groupBy("RSQS_Id").agg(
+        F.min("RSQS_PRSN_Id").alias("PRSN_id"), epoch_or_zero(F.min("RSQS_DataInizio")).alias("time_start"), epoch_or_zero(F.max("RSQS_DataFine")).alias("time_end"))
+    accounts = account_of_person(persona).select("PRSN_id", remove_all_ws("account_username").alias("login"))
+    return attempts.join(accounts, "PRSN_id").drop("PRSN_id")
+
+
+def question_keys(qs: DataFrame) -> DataFrame:
+    """(DMND_Id, question_key) of each question."""
+    return qs.groupBy("DMND_Id").agg(F.min("DMML_Testo").alias("text")).select("DMND_Id", question_key(F.col("text"), F.col("DMND_Id")).alias("question_key"))
+
+
+def quiz_attempt_requests(plan: DataFrame, attempts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Outbox per attempt of an account: start it with the questions that were asked, answer them, finish it.
+
+    ``attempts`` and ``keys`` come from ``attempts_of_accounts`` and ``question_keys``."""
+    plan = plan.join(attempts, "RSQS_Id")
+    per_attempt = plan.select("RSQS_Id", "RSQS_QSTN_Id", "login", "time_start", "time_end").distinct()
+    start = parameter_rows(per_attempt, "mod_quiz_start_attempt", ["RSQS_Id"],
+                           {"quizid": F.col("RSQS_QSTN_Id"), "userid": F.col("login"), "time_start": F.col("time_start")})
+    attempt = Window.partitionBy("RSQS_Id")
+    asked = plan.select("RSQS_Id", "DMND_Id", "LKQD_NumeroDomanda").distinct().join(keys, "DMND_Id").withColumn(
+        "_i", F.row_number().over(attempt.orderBy("LKQD_NumeroDomanda", "DMND_Id")) - 1).withColumn("_block", F.lit(0))
+    forced = outbox(asked, "mod_quiz_start_attempt", "forcequestions", "_block", "_i", {"slot": F.col("LKQD_NumeroDomanda"), "value": F.col("question_key")}, ["RSQS_Id"])
+    place = F.row_number().over(attempt.orderBy("LKQD_NumeroDomanda", "DMND_Id", "choice")) - 1
+    chosen = plan.join(keys, "DMND_Id").withColumn("_i", place).withColumn("_block", F.lit(0))
+    answers = outbox(chosen, "mod_quiz_process_attempt", "data", "_block", "_i",
+                     {"slot": F.col("LKQD_NumeroDomanda"), "question": F.col("question_key"), "choice": F.col("choice")}, ["RSQS_Id"])
+    finish = parameter_rows(per_attempt, "mod_quiz_process_attempt", ["RSQS_Id"], {"finishattempt": F.lit(1), "time_end": F.col("time_end")})
+    return start.unionByName(forced.drop("block_id")).unionByName(answers.drop("block_id")).unionByName(finish)
 
 
 def build_survey_responses(qs: DataFrame) -> DataFrame:
-    rows = qs.where((F.col("QSTN_Tipo") == SURVEY) & F.col("RSQS_DataFine").isNotNull()).select(
-        "RSQS_Id", "DMND_Id", "RSQS_PRSN_Id", "RSQS_QSTN_Id", "DMND_Tipo", "NumeroOpzione", "TestoOpzione",
-        "Valore", "TestoLibero", "Numero").distinct()
-    # options in NumeroOpzione order; rows without a number come last
-    item = F.struct(F.col("NumeroOpzione").isNull().alias("nn"), F.col("NumeroOpzione").alias("n"),
-                    strip_ws("TestoOpzione").alias("opt"),
-                    F.col("Valore").alias("val"), F.col("TestoLibero").alias("free"), F.col("Numero").alias("num"))
-    g = rows.groupBy("RSQS_Id", "DMND_Id").agg(
-        F.min("RSQS_PRSN_Id").alias("RSQS_PRSN_Id"), F.min("RSQS_QSTN_Id").alias("RSQS_QSTN_Id"),
-        F.min("DMND_Tipo").alias("DMND_Tipo"), F.array_sort(F.collect_list(item)).alias("_items"))
-    items = F.col("_items")
-    opts = F.array_distinct(F.filter(F.transform(items, lambda x: x["opt"]), lambda t: t.isNotNull()))
-    ratings = F.transform(items, lambda x: F.concat(x["opt"], F.lit(RATING_SEP), x["val"].cast("string")))
-    free = F.filter(items, lambda x: x["free"].isNotNull())
-    nums = F.filter(items, lambda x: x["num"].isNotNull())
-    tipo = F.col("DMND_Tipo")
-    value = (
-        F.when(tipo.isin(CHOICE, DROPDOWN), F.array_join(opts, JOIN))
-        .when(tipo == RATING, F.array_join(ratings, JOIN))
-        .when(tipo == TEXT, F.coalesce(F.try_element_at(free, F.lit(1))["free"], F.lit("")))
-        .when(tipo == NUMBER, double_text(F.try_element_at(nums, F.lit(1))["num"]))
-    )
-    return g.select("RSQS_Id", "DMND_Id", "RSQS_PRSN_Id", "RSQS_QSTN_Id", "DMND_Tipo", value.alias("value"))
+    """One row per finished survey attempt and question, with its parts in order of option number, then text.
+
+    Parts that lack something are left out, and repeated ones count once."""
+    option = strip_ws("TestoOpzione")
+    part = (F.when(F.col("DMND_Tipo").isin(CHOICE, DROPDOWN), option)
+            .when(F.col("DMND_Tipo") == RATING, F.concat(option, F.lit(RATING_SEP), F.col("Valore").cast("string")))
+            .when(F.col("DMND_Tipo") == TEXT, F.col("TestoLibero"))
+            .when(F.col("DMND_Tipo") == NUMBER, double_text(F.col("Numero"))))
+    item = F.struct(F.col("NumeroOpzione").isNull().alias("last"), "NumeroOpzione", F.col("part"))
+    g = qs.where((F.col("QSTN_Tipo") == SURVEY) & F.col("RSQS_DataFine").isNotNull()).withColumn("part", part).groupBy("RSQS_Id", "DMND_Id").agg(
+        F.min("RSQS_PRSN_Id").alias("RSQS_PRSN_Id"), F.min("RSQS_QSTN_Id").alias("RSQS_QSTN_Id"), F.min("DMND_Tipo").alias("DMND_Tipo"),
+        F.sort_array(F.collect_set(F.when(F.col("part").isNotNull(), item))).alias("items"))
+    parts = F.transform("items", lambda x: x["part"])
+    once = F.when(F.col("DMND_Tipo").isin(CHOICE, DROPDOWN), F.array_distinct(parts)).otherwise(parts)
+    return g.select("RSQS_Id", "DMND_Id", "RSQS_PRSN_Id", "RSQS_QSTN_Id", "DMND_Tipo", F.array_join(once, JOIN).alias("value"))
 
 
 def survey_responses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,13 +170,17 @@ def survey_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_survey_responses(Source(spark, source_dir).qs_risposta)
 
 
-def survey_response_requests(responses: DataFrame) -> DataFrame:
-    """Outbox with one response request per attempt: responses[i][questionid] and [value]."""
+def survey_response_requests(responses: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Outbox with one response request per attempt of an account: who answered when, and each question with its value."""
+    keys = ["RSQS_Id", "RSQS_QSTN_Id", "RSQS_PRSN_Id"]
+    known = responses.join(attempts, "RSQS_Id")
     w = Window.partitionBy("RSQS_Id").orderBy("DMND_Id")
-    numbered = responses.withColumn("_i", F.row_number().over(w) - 1).withColumn("_blk", F.lit(0))
+    numbered = known.withColumn("_i", F.row_number().over(w) - 1).withColumn("_blk", F.lit(0))
+    endpoint = "mod_questionnaire_submit_questionnaire_response"
+    head = parameter_rows(known.select(*keys, "login", "time_end").distinct(), endpoint, keys,
+                          {"questionnaireid": F.col("RSQS_QSTN_Id"), "userid": F.col("login"), "time": F.col("time_end")})
     fields = {"questionid": F.col("DMND_Id"), "value": F.col("value")}
-    return outbox(numbered, "mod_questionnaire_submit_questionnaire_response", "responses", "_blk", "_i", fields,
-                  keys=["RSQS_Id", "RSQS_QSTN_Id", "RSQS_PRSN_Id"]).drop("block_id")
+    return head.unionByName(outbox(numbered, endpoint, "responses", "_blk", "_i", fields, keys=keys).drop("block_id"))
 
 
 # ---------------------------------------------------------------------------
@@ -397,14 +408,11 @@ FROM qs_risposta WHERE RSQS_QSRD_Id IS NULL AND RSQS_DataFine IS NOT NULL GROUP
 """
 
 ANSWER_EXPORT_SQL = r"""
-SELECT RSQS_Id, DMND_Id, NumeroOpzione, DMND_Tipo, answer FROM (
-  SELECT RSQS_Id, DMND_Id, NumeroOpzione, DMND_Tipo,
-    CASE DMND_Tipo WHEN 3 THEN coalesce(TestoLibero, TestoOpzione) WHEN 4 THEN TestoOpzione
-      WHEN 1 THEN TestoOpzione || '@@@' || CAST(Valore AS VARCHAR) WHEN 5 THEN TestoLibero
-      WHEN 2 THEN CAST(Numero AS VARCHAR) END AS answer
-  FROM qs_risposta)
-QUALIFY row_number() OVER (PARTITION BY RSQS_Id, DMND_Id, NumeroOpzione
-                           ORDER BY DMND_Tipo NULLS FIRST, answer IS NULL, answer) = 1
+SELECT DISTINCT RSQS_Id, DMND_Id, NumeroOpzione, DMND_Tipo,
+  CASE DMND_Tipo WHEN 3 THEN coalesce(TestoLibero, TestoOpzione) WHEN 4 THEN TestoOpzione
+    WHEN 1 THEN TestoOpzione || '@@@' || CAST(Valore AS VARCHAR) WHEN 5 THEN TestoLibero
+    WHEN 2 THEN CAST(Numero AS VARCHAR) END AS answer
+FROM qs_risposta
 """
 
 QUIZ_ATTEMPT_PLAN_SQL = r"""
@@ -417,38 +425,27 @@ QUALIFY row_number() OVER (PARTITION BY RSQS_Id, DMND_Id, NumeroOpzione
 
 SURVEY_RESPONSES_SQL = r"""
 WITH r AS (
-  SELECT DISTINCT RSQS_Id, DMND_Id, RSQS_PRSN_Id, RSQS_QSTN_Id, DMND_Tipo, NumeroOpzione, TestoOpzione,
-    regexp_replace(TestoOpzione, '^\s+|\s+$', '', 'g') AS opt, Valore, TestoLibero, Numero
-  FROM qs_risposta WHERE QSTN_Tipo = 0 AND RSQS_DataFine IS NOT NULL
-), g AS (
-  SELECT RSQS_Id, DMND_Id, min(RSQS_PRSN_Id) AS RSQS_PRSN_Id, min(RSQS_QSTN_Id) AS RSQS_QSTN_Id, min(DMND_Tipo) AS DMND_Tipo
-  FROM r GROUP BY ALL
-), c AS (
-  SELECT RSQS_Id, DMND_Id, string_agg(opt, ';;;' ORDER BY pos NULLS LAST, opt) AS v
-  FROM (SELECT RSQS_Id, DMND_Id, opt, min(NumeroOpzione) AS pos FROM r WHERE opt IS NOT NULL GROUP BY ALL) GROUP BY ALL
-), rt AS (
-  SELECT RSQS_Id, DMND_Id, string_agg(opt || '@@@' || CAST(Valore AS VARCHAR), ';;;' ORDER BY NumeroOpzione NULLS LAST, opt NULLS FIRST, Valore NULLS FIRST) AS v
-  FROM r GROUP BY ALL
-), tx AS (
-  SELECT RSQS_Id, DMND_Id, first(TestoLibero ORDER BY NumeroOpzione NULLS LAST, opt NULLS FIRST, Valore NULLS FIRST, TestoLibero) AS v
-  FROM r WHERE TestoLibero IS NOT NULL GROUP BY ALL
-), nm AS (
-  SELECT RSQS_Id, DMND_Id, CAST(first(Numero ORDER BY NumeroOpzione NULLS LAST, opt NULLS FIRST, Valore NULLS FIRST, TestoLibero NULLS FIRST, Numero) AS VARCHAR) AS v
-  FROM r WHERE Numero IS NOT NULL GROUP BY ALL
-)
-SELECT g.RSQS_Id, g.DMND_Id, g.RSQS_PRSN_Id, g.RSQS_QSTN_Id, g.DMND_Tipo,
-  CASE WHEN g.DMND_Tipo IN (3, 4) THEN coalesce(c.v, '') WHEN g.DMND_Tipo = 1 THEN coalesce(rt.v, '')
-       WHEN g.DMND_Tipo = 5 THEN coalesce(tx.v, '') WHEN g.DMND_Tipo = 2 THEN nm.v END AS value
-FROM g LEFT JOIN c USING (RSQS_Id, DMND_Id) LEFT JOIN rt USING (RSQS_Id, DMND_Id)
-  LEFT JOIN tx USING (RSQS_Id, DMND_Id) LEFT JOIN nm USING (RSQS_Id, DMND_Id)
+  SELECT *, regexp_replace(TestoOpzione, '^\s+|\s+$', '', 'g') AS opt FROM qs_risposta WHERE QSTN_Tipo = 0 AND RSQS_DataFine IS NOT NULL
+), p AS (
+  SELECT DISTINCT RSQS_Id, DMND_Id, DMND_Tipo, NumeroOpzione AS n, CASE DMND_Tipo WHEN 3 THEN opt WHEN 4 THEN opt
+    WHEN 1 THEN opt || '@@@' || CAST(Valore AS VARCHAR) WHEN 5 THEN TestoLibero WHEN 2 THEN CAST(Numero AS VARCHAR) END AS part
+  FROM r
+), o AS (
+  SELECT RSQS_Id, DMND_Id, part, n FROM p WHERE DMND_Tipo NOT IN (3, 4) AND part IS NOT NULL
+  UNION ALL SELECT RSQS_Id, DMND_Id, part, min(n) FROM p WHERE DMND_Tipo IN (3, 4) AND part IS NOT NULL GROUP BY ALL
+), v AS (SELECT RSQS_Id, DMND_Id, string_agg(part, ';;;' ORDER BY n NULLS LAST, part) AS value FROM o GROUP BY ALL)
+SELECT RSQS_Id, DMND_Id, min(RSQS_PRSN_Id) AS RSQS_PRSN_Id, min(RSQS_QSTN_Id) AS RSQS_QSTN_Id, min(DMND_Tipo) AS DMND_Tipo, coalesce(any_value(value), '') AS value
+FROM r LEFT JOIN v USING (RSQS_Id, DMND_Id) GROUP BY ALL
 """
 
 
 def quiz_attempt_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attempt start, answer and finish requests per finished quiz attempt."""
-    return quiz_attempt_requests(quiz_attempt_plan(spark, source_dir))
+    s = Source(spark, source_dir)
+    return quiz_attempt_requests(quiz_attempt_plan(spark, source_dir), attempts_of_accounts(s.qs_risposta, s.persona), question_keys(s.qs_risposta))
 
 
 def survey_response_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
     """One response request per finished survey attempt."""
-    return survey_response_requests(survey_responses(spark, source_dir))
+    s = Source(spark, source_dir)
+    return survey_response_requests(build_survey_responses(s.qs_risposta), attempts_of_accounts(s.qs_risposta, s.persona))

@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trasloco.functions.text import remove_all_ws
 from trasloco.operators.numbering import row_index
-from trasloco.operators.outbox import outbox
+from trasloco.operators.outbox import outbox, parameter_rows
 from trasloco.plans import catalogue, diary, enrolments, layout, progress, scorm, sizing, users
 from trasloco.sources.handoff import scratch_folder, write_parquet
 from trasloco.sources.tables import Source
@@ -23,13 +23,6 @@ COURSE_FORMAT = "remuiformat"
 COURSE_FORMAT_OPTION = "remuicourseformat"
 
 
-def parameter_rows(df: DataFrame, endpoint: str, keys: list[str], parameters: dict[str, Column]) -> DataFrame:
-    """One row per parameter of each request (endpoint, [keys...], param, value)."""
-    pairs = F.array(*(F.struct(F.lit(name).alias("param"), value.cast("string").alias("value"))
-                      for name, value in parameters.items()))
-    return df.select(F.lit(endpoint).alias("endpoint"), *keys, F.inline(pairs))
-
-
 def category_create_outbox(spark: SparkSession, source_dir: str, existing: DataFrame | None = None) -> DataFrame:
     """Requests that create the course categories, to be sent level by level.
 
