@@ -53,12 +53,11 @@ def test_scorm_status_survives_restart_and_late_rows(spark):
     rows = _tracks()
     first, second = rows[:250], rows[250:]
     _write_parts(spark, list(first), SCHEMAS["scorm_track"], table, 3)
-    jobs.start_scorm_status(spark, src, work, max_files=1, snapshot_every=2).awaitTermination()
+    assert jobs.scorm_status_stream(spark, src, work, max_files=1).agg(F.sum("rows")).first()[0] == len(first)
     _write_parts(spark, list(second), SCHEMAS["scorm_track"], table, 2)  # arrives after a restart
-    jobs.start_scorm_status(spark, src, work, max_files=1, snapshot_every=2).awaitTermination()
-    # five micro-batches: snapshots after the second and the fourth, read with the change sets after them
-    assert sorted(n.split("-")[0] for n in os.listdir(os.path.join(work, "table_snapshots"))) == ["upto=1", "upto=3"]
-    got = jobs.scorm_status_table(spark, os.path.join(work, "table"))
+    got = jobs.scorm_status_stream(spark, src, work, max_files=1)
+    # five micro-batches and the empty one
+    assert sorted(n for n in os.listdir(os.path.join(work, "table")) if n.startswith("batch_id")) == [f"batch_id={i}" for i in range(-1, 5)]
     every = spark.createDataFrame(rows, SCHEMAS["scorm_track"])
     want = every.groupBy("ICN_COCD_PK").agg(
         F.max(F.struct("INSERT_DATE", "PK", F.lower(F.trim("CMI_LESSON_STATUS")).alias("s"))).alias("b"),
@@ -74,8 +73,7 @@ def test_daily_completions_stream_equals_batch(spark):
     src = os.path.join(work, "src")
     rows = _stats()
     _write_parts(spark, list(rows), SCHEMAS["ep_stat"], os.path.join(src, "ep_stat.parquet"), 4)
-    jobs.start_daily_completions(spark, src, work, max_files=1, snapshot_every=3).awaitTermination()
-    got = jobs.daily_completions_table(spark, os.path.join(work, "table"))
+    got = jobs.daily_completions_stream(spark, src, work, max_files=1)
     done = spark.createDataFrame(rows, SCHEMAS["ep_stat"]).where("Completion = 100")
     want = done.groupBy("IdPath", F.to_date("StartDate").alias("day")).agg(
         F.count(F.lit(1)).alias("completions"), F.countDistinct("IdPerson").alias("people"))
@@ -85,34 +83,25 @@ def test_daily_completions_stream_equals_batch(spark):
 def test_progress_state_any_split_and_replay(spark):
     rows = _stats(700)
     df = spark.createDataFrame(rows, SCHEMAS["ep_stat"])
-    one = tempfile.mkdtemp(prefix="state1-", dir=spark._scratch)
-    jobs.merge_progress_batch(spark, one, df, 0)
+    one, many = (tempfile.mkdtemp(prefix="state-", dir=spark._scratch) for _ in range(2))
+    assert jobs.progress_state_table(spark, one).count() == 0
+    jobs.load_progress(df, one, 0)
     whole = jobs.progress_state_table(spark, one)
-    many = tempfile.mkdtemp(prefix="state2-", dir=spark._scratch)
     parts = df.randomSplit([0.3, 0.3, 0.4], seed=2)
-    for i in (2, 0, 1):  # any order
-        assert jobs.merge_progress_batch(spark, many, parts[i], i)
-    assert not jobs.merge_progress_batch(spark, many, parts[1], 1)  # replay changes nothing
+    for i in (2, 0, 1, 1, 2):  # any order, and two batches once more
+        jobs.load_progress(parts[i], many, i)
     split = jobs.progress_state_table(spark, many)
     assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
     assert split.agg(F.sum("rows_seen")).first()[0] == len(rows)
 
 
-def test_progress_state_ignores_an_interrupted_version(spark):
-    rows = _stats(300, seed=9)
-    df = spark.createDataFrame(rows, SCHEMAS["ep_stat"])
+def test_progress_state_ignores_an_interrupted_batch(spark):
+    df = spark.createDataFrame(_stats(300, seed=9), SCHEMAS["ep_stat"])
     parts = df.randomSplit([0.5, 0.5], seed=4)
-    path = tempfile.mkdtemp(prefix="state3-", dir=spark._scratch)
-    assert jobs.merge_progress_batch(spark, path, parts[0], 10)
-    # an attempt stopped after writing its state but before its applied list
-    jobs.progress_partial(parts[1]).write.parquet(os.path.join(path, "state", "v=2-0badc0de"))
+    path = tempfile.mkdtemp(prefix="state-", dir=spark._scratch)
+    jobs.load_progress(parts[0], path, 10)
+    # an attempt that stopped while its tasks were writing leaves files that no commit has moved into place
+    jobs.progress_summary(parts[1]).write.parquet(os.path.join(path, "batch_id=11", "_temporary", "0"))
     assert jobs.progress_state_table(spark, path).agg(F.sum("rows_seen")).first()[0] == parts[0].count()
-    assert jobs.merge_progress_batch(spark, path, parts[1], 11)
-    assert not jobs.merge_progress_batch(spark, path, parts[0], 10)
-    state = jobs.progress_state_table(spark, path)
-    assert state.agg(F.sum("rows_seen")).first()[0] == len(rows)
-    one = tempfile.mkdtemp(prefix="state4-", dir=spark._scratch)
-    jobs.merge_progress_batch(spark, one, df, 0)
-    whole = jobs.progress_state_table(spark, one)
-    assert whole.exceptAll(state).count() == 0 and state.exceptAll(whole).count() == 0
-    assert len([n for n in os.listdir(os.path.join(path, "applied")) if n.startswith("v=")]) == 2
+    jobs.load_progress(parts[1], path, 11)
+    assert jobs.progress_state_table(spark, path).agg(F.sum("rows_seen")).first()[0] == df.count()

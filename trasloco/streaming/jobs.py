@@ -4,40 +4,32 @@
   tracking rows arrive in any order (late rows included).
 * ``daily_completions_stream``: completed progress rows per path and start
   day, with late arrivals folded in.
-* ``progress_latest_state``: incremental upsert of progress rows into a keyed
-  latest-state table kept in versions; batches may come in any split and
-  order, and a batch applied twice changes nothing.
-
-The streaming jobs use Spark's stateful aggregation (state kept in the
-query's checkpoint, so a restarted query resumes where it stopped) without a
-watermark, so no row is ever dropped for being late.  Each micro-batch's
-updated keys are written as a change set (see ``changes``), which makes the
-sink idempotent under replays.
+* ``progress_latest_state``: latest state of each person and path item, loaded
+  in batches that may come in any split and order.
+
+Every batch is summed up on its own and written to a folder named by its number.
+The result is one aggregation over all folders.  A batch that runs again, after
+a failure or a restart, replaces its folder, so nothing counts twice; and since
+no state has to expire, no row is ever too late.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from trasloco.functions.text import strip_ws
-from trasloco.operators.lineage import checkpoint_dir
-from trasloco.sources.schemas import SCHEMAS, I, L, S, T
+from trasloco.sources.handoff import scratch_folder
+from trasloco.sources.schemas import SCHEMAS
 from trasloco.sources.tables import read_table
-from trasloco.streaming.changes import (
-    BATCH_COL,
-    list_children,
-    newest_changes,
-    path_exists,
-    write_changes,
-    write_snapshot,
-)
 
 DONE = 100
+PROGRESS_KEY = ["IdPerson", "IdPath", "IdUnit", "IdActivity", "IdSubActivity"]
+PROGRESS_VALUES = ["Id", "Completion", "StartDate", "Status", "Mark"]
+Summary = Callable[[DataFrame], DataFrame]
 
 
 def stream_source(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -52,210 +44,88 @@ def stream_source(spark: SparkSession, source_dir: str, name: str, max_files: in
     return r.parquet(f"{source_dir.rstrip('/')}/{name}.parque[t]")
 
 
-def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
-    if work_dir:
-        return work_dir.rstrip("/")
-    root = checkpoint_dir(spark)
-    if root is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass work_dir")
-    return f"{root.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
-
-
-# A snapshot of the result table is written after every this many micro-batches.
-SNAPSHOT_EVERY = 20
-
+def write_batch(rows: DataFrame, summarise: Summary, folder: str, batch_id: int) -> None:
+    """Write the summary of one batch, in place of an earlier attempt at the same batch."""
+    summarise(rows).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
-def _run(query_df: DataFrame, table_path: str, checkpoint: str, once: bool = True, name: str | None = None,
-         keys: list[str] | None = None, columns: list[str] | None = None, schema: StructType | None = None,
-         snapshot_every: int = SNAPSHOT_EVERY):
-    """Start the streaming aggregation, writing each micro-batch's updated keys
-    as a change set, and a snapshot of the table every ``snapshot_every`` batches."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, table_path, batch_id)
-        if keys and (batch_id + 1) % snapshot_every == 0:
-            write_snapshot(batch.sparkSession, table_path, schema, keys, columns, batch_id)
 
-    w = (query_df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(sink))
-    if name:
-        w = w.queryName(name)
-    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
-    return w.start()
+def read_batches(spark: SparkSession, summarise: Summary, folder: str, name: str) -> DataFrame:
+    """The summaries of all batches of a source table; none if no batch has come yet."""
+    nothing = summarise(spark.createDataFrame([], SCHEMAS[name]))
+    # number -1 is an empty batch, so that there is always something to read
+    nothing.write.mode("overwrite").parquet(f"{folder}/batch_id=-1")
+    return spark.read.schema(nothing.schema).parquet(folder)
 
 
-# -- latest lesson status per track ---------------------------------------------------
+def start_stream(rows: DataFrame, summarise: Summary, work_dir: str, once: bool = True) -> StreamingQuery:
+    """Start a stream, or resume it where its checkpoint says that it stopped.
 
-SCORM_STATUS_SCHEMA = (
-    StructType().add("ICN_COCD_PK", L)
-    .add("_latest", StructType().add("INSERT_DATE", T).add("PK", L).add("status", S))
-    .add("rows", L).add("first_seen", T).add("last_seen", T))
+    ``once`` stops it when everything that is there has been read."""
+    writer = rows.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(
+        lambda batch, batch_id: write_batch(batch, summarise, f"{work_dir}/table", batch_id))
+    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")).start()
 
 
-def scorm_status_query(tracks: DataFrame) -> DataFrame:
-    """Streaming aggregation: per track the newest row (by INSERT_DATE, then PK) and counts."""
+def track_summary(tracks: DataFrame) -> DataFrame:
+    """Per track: its newest row (by INSERT_DATE, then PK), number of rows, first and last date."""
     status = F.lower(strip_ws("CMI_LESSON_STATUS"))
     return tracks.groupBy("ICN_COCD_PK").agg(
-        F.max(F.struct("INSERT_DATE", "PK", status.alias("status"))).alias("_latest"),
-        F.count(F.lit(1)).alias("rows"),
-        F.min("INSERT_DATE").alias("first_seen"),
-        F.max("INSERT_DATE").alias("last_seen"))
+        F.max(F.struct("INSERT_DATE", "PK", status.alias("status"))).alias("latest"), F.count(F.lit(1)).alias("rows"),
+        F.min("INSERT_DATE").alias("first_seen"), F.max("INSERT_DATE").alias("last_seen"))
 
 
-SCORM_STATUS_KEY = ["ICN_COCD_PK"]
-SCORM_STATUS_COLUMNS = ["_latest", "rows", "first_seen", "last_seen"]
+def scorm_status_table(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Status of each track after all batches so far."""
+    return read_batches(spark, track_summary, f"{work_dir}/table", "scorm_track").groupBy("ICN_COCD_PK").agg(
+        F.max("latest")["status"].alias("status"), F.sum("rows").alias("rows"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
 
 
-def scorm_status_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current status table: the newest change per track."""
-    cur = newest_changes(spark, table_path, SCORM_STATUS_SCHEMA, SCORM_STATUS_KEY, SCORM_STATUS_COLUMNS)
-    return cur.select("ICN_COCD_PK", F.col("_latest.status").alias("status"), "rows", "first_seen", "last_seen")
-
-
-def start_scorm_status(spark: SparkSession, source_dir: str, work_dir: str, once: bool = True,
-                       max_files: int | None = None, snapshot_every: int = SNAPSHOT_EVERY):
-    """Start (or resume) the tracking-status stream; returns the StreamingQuery."""
-    q = scorm_status_query(stream_source(spark, source_dir, "scorm_track", max_files))
-    return _run(q, f"{work_dir}/table", f"{work_dir}/checkpoint", once, keys=SCORM_STATUS_KEY,
-                columns=SCORM_STATUS_COLUMNS, schema=SCORM_STATUS_SCHEMA, snapshot_every=snapshot_every)
-
-
-def scorm_status_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+def scorm_status_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Run the tracking-status stream over everything available, then return the current table."""
-    wd = _work_dir(spark, "scorm_status", work_dir)
-    start_scorm_status(spark, source_dir, wd).awaitTermination()
-    return scorm_status_table(spark, f"{wd}/table")
-
+    folder = work_dir or scratch_folder(spark, "scorm_status")
+    start_stream(stream_source(spark, source_dir, "scorm_track", max_files), track_summary, folder).awaitTermination()
+    return scorm_status_table(spark, folder)
 
-# -- daily completions per path ----------------------------------------------------------
 
-DAILY_SCHEMA = StructType().add("IdPath", L).add("day", DateType()).add("IdPerson", L).add("n", L)
+def completion_summary(progress: DataFrame) -> DataFrame:
+    """Completed rows per path, day and person: people who come in several batches are told apart later."""
+    done = progress.where(F.col("Completion") == DONE)
+    return done.groupBy("IdPath", F.to_date("StartDate").alias("day"), "IdPerson").agg(F.count(F.lit(1)).alias("n"))
 
 
-def daily_completions_query(stat: DataFrame) -> DataFrame:
-    """Streaming aggregation keyed by (path, day, person): the running number of completed rows.
-    Keying by person keeps exact distinct counts possible without unbounded per-group state."""
-    done = stat.where(F.col("Completion") == DONE)
-    return done.groupBy("IdPath", F.to_date("StartDate").alias("day"), "IdPerson").agg(
-        F.count(F.lit(1)).alias("n"))
+def daily_completions_table(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Completions and distinct people per path and day after all batches so far."""
+    people = read_batches(spark, completion_summary, f"{work_dir}/table", "ep_stat").groupBy("IdPath", "day", "IdPerson").agg(F.sum("n").alias("n"))
+    return people.groupBy("IdPath", "day").agg(F.sum("n").alias("completions"), F.count("IdPerson").alias("people"))
 
 
-DAILY_KEY = ["IdPath", "day", "IdPerson"]
-
-
-def daily_completions_table(spark: SparkSession, table_path: str) -> DataFrame:
-    cur = newest_changes(spark, table_path, DAILY_SCHEMA, DAILY_KEY, ["n"])
-    return cur.groupBy("IdPath", "day").agg(F.sum("n").alias("completions"), F.count(F.lit(1)).alias("people"))
-
+def daily_completions_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Run the daily-completions stream over everything available, then return the result."""
+    folder = work_dir or scratch_folder(spark, "daily_completions")
+    start_stream(stream_source(spark, source_dir, "ep_stat", max_files), completion_summary, folder).awaitTermination()
+    return daily_completions_table(spark, folder)
 
-def start_daily_completions(spark: SparkSession, source_dir: str, work_dir: str, once: bool = True,
-                            max_files: int | None = None, snapshot_every: int = SNAPSHOT_EVERY):
-    q = daily_completions_query(stream_source(spark, source_dir, "ep_stat", max_files))
-    return _run(q, f"{work_dir}/table", f"{work_dir}/checkpoint", once, keys=DAILY_KEY, columns=["n"],
-                schema=DAILY_SCHEMA, snapshot_every=snapshot_every)
 
+def progress_summary(rows: DataFrame) -> DataFrame:
+    """Per key: the row with the highest Id, the highest completion and the number of rows."""
+    return rows.groupBy(*PROGRESS_KEY).agg(
+        F.max(F.struct(*PROGRESS_VALUES)).alias("latest"), F.max("Completion").alias("completion_max"), F.count(F.lit(1)).alias("rows_seen"))
 
-def daily_completions_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run the daily-completions stream over everything available, then return the result."""
-    wd = _work_dir(spark, "daily_completions", work_dir)
-    start_daily_completions(spark, source_dir, wd).awaitTermination()
-    return daily_completions_table(spark, f"{wd}/table")
 
+def load_progress(rows: DataFrame, state_dir: str, batch_id: int) -> None:
+    """Load one batch of progress rows; loading it again changes nothing."""
+    write_batch(rows, progress_summary, state_dir, batch_id)
 
-# -- keyed latest state of progress rows -------------------------------------------------
 
-PROGRESS_KEY = ["IdPerson", "IdPath", "IdUnit", "IdActivity", "IdSubActivity"]
-PROGRESS_PARTIAL = (StructType([f for f in SCHEMAS["ep_stat"].fields if f.name in PROGRESS_KEY])
-                    .add("_latest", StructType().add("Id", L).add("Completion", I)
-                         .add("StartDate", T).add("Status", I).add("Mark", I))
-                    .add("completion_max", I).add("rows_seen", L))
+def progress_state_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """State of each key after all loaded batches."""
+    state = read_batches(spark, progress_summary, state_dir, "ep_stat").groupBy(*PROGRESS_KEY).agg(
+        F.max("latest").alias("latest"), F.max("completion_max").alias("completion_max"), F.sum("rows_seen").alias("rows_seen"))
+    return state.select(*PROGRESS_KEY, *(F.col("latest")[c].alias(c) for c in PROGRESS_VALUES), "completion_max", "rows_seen")
 
 
-def progress_partial(rows: DataFrame) -> DataFrame:
-    """Per key: the row with the highest Id, the highest completion and the number of rows."""
-    return rows.groupBy(*PROGRESS_KEY).agg(
-        F.max(F.struct("Id", "Completion", "StartDate", "Status", "Mark")).alias("_latest"),
-        F.max("Completion").alias("completion_max"),
-        F.count(F.lit(1)).alias("rows_seen"))
-
-
-# The state table is kept in versions: ``state/v=<n>-<id>`` holds the whole
-# keyed state after n applied batches and ``applied/v=<n>-<id>`` the ids of
-# those batches, written last, so a version counts only once its applied list
-# is complete.  Every attempt writes new folders (nothing is overwritten or
-# removed), and a reader takes the newest complete version.
-STATE_DIR, APPLIED_DIR = "state", "applied"
-APPLIED_SCHEMA = StructType().add(BATCH_COL, L)
-_VERSION = re.compile(r"v=(\d+)-([0-9a-f]+)")
-
-
-def _latest_version(spark: SparkSession, path: str) -> str | None:
-    done = []
-    for name in list_children(spark, f"{path}/{APPLIED_DIR}"):
-        m = _VERSION.fullmatch(name)
-        if m and path_exists(spark, f"{path}/{APPLIED_DIR}/{name}/_SUCCESS"):
-            done.append((int(m.group(1)), name))
-    return max(done)[1] if done else None
-
-
-def fold_progress(partials: DataFrame) -> DataFrame:
-    """Merge partial states per key: newest row by Id, highest completion, summed row counts."""
-    return partials.groupBy(*PROGRESS_KEY).agg(
-        F.max("_latest").alias("_latest"), F.max("completion_max").alias("completion_max"),
-        F.sum("rows_seen").alias("rows_seen"))
-
-
-def merge_progress_batch(spark: SparkSession, state_path: str, rows: DataFrame, batch_id: int) -> bool:
-    """Upsert one batch of progress rows into the keyed state table.
-
-    The newest complete state is merged with the batch's partial aggregate
-    and written as the next version together with the list of applied
-    batches.  A batch already in that list is skipped (returns False); an
-    attempt interrupted before its list was written leaves no complete
-    version, so it is simply done again and restarts never double-count."""
-    path = state_path.rstrip("/")
-    latest = _latest_version(spark, path)
-    batch = progress_partial(rows)
-    if latest is None:
-        applied = spark.createDataFrame([], APPLIED_SCHEMA)
-        merged, version = batch, 1
-    else:
-        applied = spark.read.schema(APPLIED_SCHEMA).parquet(f"{path}/{APPLIED_DIR}/{latest}")
-        if not applied.where(F.col(BATCH_COL) == int(batch_id)).isEmpty():
-            return False
-        old = spark.read.schema(PROGRESS_PARTIAL).parquet(f"{path}/{STATE_DIR}/{latest}")
-        merged, version = fold_progress(old.unionByName(batch)), int(_VERSION.fullmatch(latest).group(1)) + 1
-    name = f"v={version}-{uuid.uuid4().hex}"
-    merged.write.parquet(f"{path}/{STATE_DIR}/{name}")
-    applied.unionByName(spark.createDataFrame([(int(batch_id),)], APPLIED_SCHEMA)).write.parquet(
-        f"{path}/{APPLIED_DIR}/{name}")
-    return True
-
-
-def progress_state_table(spark: SparkSession, state_path: str) -> DataFrame:
-    """Current state: the newest complete version of the state table."""
-    path = state_path.rstrip("/")
-    latest = _latest_version(spark, path)
-    if latest is None:
-        st = spark.createDataFrame([], PROGRESS_PARTIAL)
-    else:
-        st = spark.read.schema(PROGRESS_PARTIAL).parquet(f"{path}/{STATE_DIR}/{latest}")
-    return st.select(*PROGRESS_KEY, *[F.col(f"_latest.{c}").alias(c) for c in
-                                      ("Id", "Completion", "StartDate", "Status", "Mark")],
-                     "completion_max", "rows_seen")
-
-
-def progress_latest_state(spark: SparkSession, source_dir: str, state_dir: str | None = None,
-                          batch_id: int = 0) -> DataFrame:
-    """Load the progress table into the keyed latest-state table as one batch
-    and return the state.  Loading again with the same batch id changes nothing."""
-    path = _work_dir(spark, "progress_state", state_dir)
-    merge_progress_batch(spark, path, read_table(spark, source_dir, "ep_stat"), batch_id)
-    return progress_state_table(spark, path)
-
-
-__all__ = [
-    "BATCH_COL",
-    "daily_completions_stream",
-    "progress_latest_state",
-    "scorm_status_stream",
-]
+def progress_latest_state(spark: SparkSession, source_dir: str, state_dir: str | None = None, batch_id: int = 0) -> DataFrame:
+    """Load the progress table as one batch and return the latest state of each person and path item."""
+    folder = state_dir or scratch_folder(spark, "progress_state")
+    load_progress(read_table(spark, source_dir, "ep_stat"), folder, batch_id)
+    return progress_state_table(spark, folder)
