@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trasloco.llm import contamination, near_duplicates, pieces, secrets, toxicity
@@ -19,15 +19,30 @@ from trasloco.llm.texts import table
 from trasloco.operators.lineage import checkpoint_dir
 
 
+OWN = " of the documents"
+
+
+def _aside(docs: DataFrame, name: str) -> DataFrame:
+    """Renames an extra column of the documents whose name a stage needs for itself."""
+    return docs.withColumnRenamed(name, name + OWN)
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs`` under the names that they had before ``_aside``."""
+    return [F.col(f"`{c}`").alias(c.removesuffix(OWN)) for c in docs.columns]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic, judged by a model trained on the labelled ones."""
     model = toxicity.train_on_labels(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    docs = _aside(docs, "toxicity")
+    return toxicity.score_toxicity(docs, model).where("toxicity < 0.5").select(_columns(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group that shares at least 80 of 100 five-word shingles."""
-    return near_duplicates.without_near_duplicates(docs)
+    docs = _aside(docs, "document_key")
+    return near_duplicates.without_near_duplicates(docs).select(_columns(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -36,16 +51,22 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents, with passwords, keys and tokens replaced by a mark and ``n_chars`` brought up to date."""
-    models = secrets.fit_character_models(secrets.labelled_samples(docs))
-    return secrets.mask_secrets(docs, models).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, with passwords, keys and tokens replaced by a mark and ``n_chars``, if there is one, brought up to date."""
+    docs = _aside(docs, "secrets")
+    masked = secrets.mask_secrets(docs, secrets.fit_character_models(secrets.labelled_samples(docs)))
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return masked.select(_columns(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents with the ids of their pieces, and whether these give the text back."""
+    """All documents with the ids of their ``pieces``, and ``restored``, whether these give the text back.
+
+    Columns of these two names are replaced."""
     vocabulary = pieces.default_vocabulary()
+    docs = _aside(docs.drop("pieces", "restored"), "decoded")
     both = pieces.decode_pieces(pieces.encode_texts(docs, vocabulary), vocabulary)
-    return both.withColumn("restored", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
+    return both.select(*_columns(docs), "pieces", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
 
 
 STAGES = [

@@ -23,6 +23,9 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_KEY = r"[0-9a-f]{24,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 IDENTIFIER = r"[A-Za-z_]{8,}"
+#: Identifiers that look random but open nothing.
+UNIQUE_ID = r"(?i)\A[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
+SEPARATORS = [ord(c) for c in "/_-+"]
 KINDS = ("assign", "access", "hex", "random")
 CODES = 128
 SPAN = "array<struct<start:int,rank:int,end:int>>"
@@ -39,16 +42,20 @@ class CharacterModels:
 
 
 def labelled_samples(docs: DataFrame, text: str = "text", bound: int = 2_000, key: str = "doc_id") -> DataFrame:
-    """Identifiers and random strings (sample, random), from about ``bound`` documents.
+    """Ordinary names and random strings (sample, random), from about ``bound`` documents.
 
-    The identifiers are the long plain words of the texts.  The random strings
-    are digests of those words in hexadecimal, in base 64 and in upper case."""
+    The ordinary ones are the long plain words of the texts, alone and as parts
+    of names: joined in camel case, in capitals, with a number behind, and long
+    numbers.  The random strings are digests of those words in hexadecimal, in
+    base 64 and in upper case."""
     chosen = bounded_sample(docs.select(F.col(key).alias("key"), F.col(text).alias("body")), F.col("key"), bound)
     words = chosen.select(F.explode(F.array_distinct(F.regexp_extract_all("body", F.lit(IDENTIFIER), F.lit(0)))).alias("word"))
-    digest = F.sha2("word", 256)
-    sample = lambda text, random: F.struct(text.alias("sample"), F.lit(random).alias("random"))
+    digest, number = F.sha2("word", 256), F.abs(F.xxhash64("word")).cast("string")
     encoded = F.base64(F.unhex(digest))
-    return words.select(F.inline(F.array(sample(F.col("word"), False), sample(digest, True), sample(encoded, True), sample(F.upper(encoded), True))))
+    ordinary = [F.col("word"), F.concat(F.lower("word"), F.initcap("word")), F.upper("word"), F.concat(F.initcap("word"), F.substring(number, 1, 3)), number]
+    samples = [F.struct(name.alias("sample"), F.lit(False).alias("random")) for name in ordinary]
+    samples += [F.struct(secret.alias("sample"), F.lit(True).alias("random")) for secret in (digest, encoded, F.upper(encoded))]
+    return words.select(F.inline(F.array(*samples)))
 
 
 def fit_character_models(samples: DataFrame) -> CharacterModels:
@@ -92,11 +99,11 @@ def _spans(text: Column, pattern: str, kind: str, keep: Column | None = None) ->
 
 
 def _log_odds(token: Column, ratios: Column) -> Column:
-    """Sum of the ratios over the token's adjacent characters."""
+    """Sum of the ratios over the token's adjacent characters; separators tell nothing, since paths and keys both have them."""
     return F.aggregate(
         F.transform(F.split(token, ""), lambda c: F.ascii(c)),
         F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum")),
-        lambda so, c: F.struct(c.alias("last"), (so["sum"] + F.when(so["last"] >= 0, F.element_at(ratios, so["last"] * CODES + c + 1)).otherwise(0.0)).alias("sum")),
+        lambda so, c: F.struct(c.alias("last"), (so["sum"] + F.when((so["last"] >= 0) & ~so["last"].isin(SEPARATORS) & ~c.isin(SEPARATORS), F.element_at(ratios, so["last"] * CODES + c + 1)).otherwise(0.0)).alias("sum")),
         lambda so: so["sum"],
     )
 
@@ -112,7 +119,7 @@ def find_secrets(docs: DataFrame, models: CharacterModels, text: str = "text", r
     secrets; a column named ``secrets`` is replaced."""
     body = F.coalesce(F.col(text), F.lit(""))
     assigned = F.transform(F.regexp_extract_all(body, F.lit(ASSIGNMENT), F.lit(1)), lambda value: F.length(value) >= ASSIGNED_LENGTH)
-    suspicious = F.transform(F.regexp_extract_all(body, F.lit(CANDIDATE), F.lit(0)), lambda token: _log_odds(token, models.column()) > float(np.log(rarity)))
+    suspicious = F.transform(F.regexp_extract_all(body, F.lit(CANDIDATE), F.lit(0)), lambda token: (_log_odds(token, models.column()) > float(np.log(rarity))) & ~token.rlike(UNIQUE_ID))
     keys = F.concat(_spans(body, ACCESS_KEY, "access"), _spans(body, HEX_KEY, "hex"))
     random = F.filter(_spans(body, CANDIDATE, "random", suspicious), lambda r: ~F.array_contains(F.transform(keys, lambda k: F.struct(k["start"], k["end"])), F.struct(r["start"], r["end"])))
     return docs.withColumn("secrets", F.array_sort(F.concat(_spans(body, ASSIGNMENT, "assign", assigned), keys, random)))
