@@ -31,7 +31,7 @@ MODEL = "piece_bpe_32k.model"
 LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: Spaces with the Latin letters or with the other characters that follow, or a line's end.
 WORD = re.compile(f"{SPACE}*[{LETTER}]+|{SPACE}*[^{LETTER}{SPACE}\n]+|{SPACE}+|\n")
-CHARACTERS_AT_ONCE = 1_000_000
+CHARACTERS_AT_ONCE = 3_000_000
 WORDS_KEPT = 300_000
 #: Words of more characters are relaxed one by one.
 LONG = 48
@@ -60,8 +60,6 @@ class PieceCoder:
     def __init__(self, pieces: list[str], scores: list[float], bytes: list[int]):
         self.pieces, self.bytes = pieces, bytes
         self.value_of_byte = {i: byte for byte, i in enumerate(bytes)}
-        self.is_byte = np.zeros(len(pieces), bool)
-        self.is_byte[bytes] = True
         self.scores = np.array([*scores, -np.inf])
         self.none = len(pieces)
         self.longest = max(map(len, pieces))
@@ -100,14 +98,14 @@ class PieceCoder:
     def _edges(self, codes: np.ndarray) -> np.ndarray:
         """For each position and length, the piece that lies there."""
         keys = self._pack(codes)
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         depth = self.packed
         while depth < self.longest:  # suffixes that agree so far are told apart by what follows
             rank = np.zeros(len(codes) + depth, np.int64)
             now = keys[order] if depth == self.packed else both[order]
             rank[order] = np.cumsum(np.diff(now, prepend=now[0]) != 0) + 1
             both = rank[: len(codes)] * (len(codes) + 2) + rank[depth:]
-            order, depth = np.argsort(both, kind="stable"), 2 * depth
+            order, depth = np.argsort(both), 2 * depth
         padded = np.concatenate([keys, np.zeros(self.longest, np.int64)])
         ids, lengths, spelled = self.vocabulary
         low, high = np.zeros(len(ids), np.int64), np.full(len(ids), len(codes))
@@ -233,18 +231,29 @@ class PieceCoder:
             counts += np.diff(upto[np.cumsum([0, *map(len, group)])]).tolist()
         return np.concatenate([*found, np.zeros(0, np.int32)]), np.cumsum(counts)
 
-    def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+    @cached_property
+    def spelled(self) -> tuple[pa.Array, np.ndarray]:
+        """The text of each piece, and which ones are bytes that aren't a character of their own."""
+        texts = [piece.replace(SPACE, " ") for piece in self.pieces]
+        for i, byte in self.value_of_byte.items():
+            texts[i] = chr(byte) if byte < 128 else ""
+        partial = np.zeros(len(texts), bool)
+        partial[[i for i, byte in self.value_of_byte.items() if byte >= 128]] = True
+        return pa.array(texts, pa.string()), partial
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The texts of the pieces, without the space that encoding puts in front."""
-        texts = []
-        for start, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
-            own = ids[start:end]
-            if self.is_byte[own].any():
-                parts = (bytes([self.value_of_byte[i]]) if i in self.value_of_byte else self.pieces[i].encode() for i in own.tolist())
-                text = b"".join(parts).decode("utf-8", "replace")
-            else:
-                text = "".join(map(self.pieces.__getitem__, own.tolist()))
-            texts.append(text.replace(SPACE, " ").removeprefix(" "))
-        return texts
+        spelled, partial = self.spelled
+        texts = pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), spelled.take(pa.array(ids))), "")
+        in_bytes = np.diff(np.concatenate([[0], np.cumsum(partial[ids])])[ends]) > 0
+        if in_bytes.any():
+            whole = [self._decode_bytes(ids[ends[i] : ends[i + 1]]) for i in np.flatnonzero(in_bytes).tolist()]
+            texts = pc.replace_with_mask(texts, pa.array(in_bytes), pa.array(whole, pa.string()))
+        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts.cast(pa.binary()), 0, 1, b"").cast(pa.string()), texts)
+
+    def _decode_bytes(self, ids: np.ndarray) -> str:
+        parts = (bytes([self.value_of_byte[i]]) if i in self.value_of_byte else self.pieces[i].encode() for i in ids.tolist())
+        return b"".join(parts).decode("utf-8", "replace").replace(SPACE, " ")
 
 
 def encode_texts(docs: DataFrame, vocabulary: dict, text: str = "text") -> DataFrame:
@@ -271,7 +280,7 @@ def decode_pieces(docs: DataFrame, vocabulary: dict, pieces: str = "pieces") ->
         if not made:
             made.append(PieceCoder(**shared.value))
         ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())])
-        return pa.array(made[0].decode(lists.flatten().to_numpy(), ends), pa.string())
+        return made[0].decode(lists.flatten().to_numpy(), ends)
 
     return in_small_batches(docs).withColumn("decoded", F.arrow_udf(decode, "string")(pieces))
 
