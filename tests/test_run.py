@@ -37,3 +37,15 @@ def test_side_tables_are_written_and_replaced(spark):
     assert counts[0] == counts[1]
     assert counts[0][0] == sum(counts[0][1:6])
     assert counts[0][7] == run.users.Source(spark, d).persona.count()
+
+
+def test_side_tables_of_jobs_over_optional_tables(spark):
+    out, d = tempfile.mkdtemp(prefix="run-", dir=spark._scratch), sf_dir("sf0.001")
+    run.run(spark, d, out, ["request_outcomes", "module_create_outbox", "wiki_version_changes", "completion_rule_order"])
+    rows = lambda *path: spark.read.parquet(os.path.join(out, *path))
+    assert rows("request_outcomes_tables", "to_repeat").count() == rows("request_outcomes").where("outcome != 'done'").count()
+    assert rows("request_outcomes_tables", "created").count() > 0
+    assert rows("wiki_version_changes_tables").count() == rows("wiki_version_changes").where("migrate").count()
+    placed = run.layout.section_slot_placement(spark, d).count()
+    assert rows("module_create_outbox_tables").count() + rows("module_create_outbox").select("Id").distinct().count() == placed
+    assert rows("completion_rule_order_tables").columns == ["source", "target", "loop"]

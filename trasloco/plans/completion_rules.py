@@ -38,3 +38,10 @@ def rules_in_loops(edges: DataFrame, order: DataFrame) -> DataFrame:
     ends = order.where("loop IS NOT NULL").select("IdActivity", "loop")
     return edges.join(ends.withColumnRenamed("IdActivity", "source"), "source").join(
         ends.withColumnRenamed("IdActivity", "target"), ["target", "loop"]).select("source", "target", "loop")
+
+
+def write_rules_in_loops(spark: SparkSession, source_dir: str, out_dir: str) -> None:
+    """Write the rules that keep activities locked, for someone to remove one of each loop."""
+    s = Source(spark, source_dir)
+    edges = stabilise(live_rules(s.table("ep_rule_completion"), s.ep_activity))
+    rules_in_loops(edges, order_activities(edges)).write.mode("overwrite").parquet(out_dir)

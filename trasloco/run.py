@@ -18,22 +18,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trasloco.plans import (
     catalogue,
+    completion_rules,
+    course_content,
     diary,
     enrolments,
     layout,
     materials,
+    profiles,
     progress,
     quality,
+    question_banks,
     questionnaires,
+    replies,
     reports,
     requests,
     scorm,
     sizing,
     users,
     wiki,
+    wiki_versions,
 )
 from trasloco.session import build_session
 from trasloco.sources.handoff import write_csv, write_parquet
+from trasloco.sources.schemas import WIKI_VERSIONS
+from trasloco.sources.tables import read_table, table_path
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -102,11 +110,16 @@ HANDOFF_JOBS: dict[str, Job] = {
     "scorm_tracking_outbox": scorm.scorm_tracking_outbox,
     "quiz_attempt_outbox": questionnaires.quiz_attempt_outbox,
     "survey_response_outbox": questionnaires.survey_response_outbox,
+    "section_update_outbox": course_content.section_update_outbox,
+    "question_bank_outbox": question_banks.question_bank_outbox,
     # checks and reports
     "referential_check": quality.referential_check,
     "history_coverage": reports.history_coverage,
     "survey_results": reports.survey_results,
     "quiz_item_analysis": reports.quiz_item_analysis,
+    "category_display_order": catalogue.category_display_order,
+    "learning_sessions": scorm.learning_sessions,
+    "extract_profile": profiles.extract_profile,
 }
 
 # Jobs over tables that not every extract carries (sources.schemas.EXTRA_SCHEMAS);
@@ -117,6 +130,11 @@ EXTRA_JOBS: dict[str, Job] = {
     "file_transfer_paths": materials.file_transfer_paths,
     "wiki_export": wiki.wiki_export,
     "questionnaire_pages": questionnaires.questionnaire_pages,
+    "completion_rule_order": completion_rules.completion_rule_order,
+    "upload_batches": materials.upload_batches,
+    "module_create_outbox": course_content.module_create_outbox,
+    "wiki_version_changes": wiki_versions.wiki_version_changes,
+    "request_outcomes": replies.request_outcomes,
 }
 
 
@@ -126,6 +144,11 @@ SIDE_TABLES: dict[str, Callable[[SparkSession, str, str], object]] = {
         questionnaires.answer_export(spark, source_dir), out_dir),
     "referential_check": quality.quarantine_missing_references,
     "source_ingest": quality.source_ingest,
+    "completion_rule_order": completion_rules.write_rules_in_loops,
+    "module_create_outbox": lambda spark, source_dir, out_dir: write_parquet(course_content.items_without_module(spark, source_dir), out_dir),
+    "wiki_version_changes": lambda spark, source_dir, out_dir: wiki_versions.write_versions_to_migrate(
+        spark.read.schema(WIKI_VERSIONS).parquet(table_path(source_dir, "wiki_topichistory")), out_dir),
+    "request_outcomes": lambda spark, source_dir, out_dir: replies.write_load_results(read_table(spark, source_dir, "risposta_servizio"), out_dir),
 }
 
 
