@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trasloco.functions.text import double_text, strip_ws
+from trasloco.functions.text import double_text
 from trasloco.operators.outbox import outbox, parameter_rows
 from trasloco.plans.catalogue import build_categories
-from trasloco.plans.questionnaires import BANK, CHOICE, DROPDOWN
+from trasloco.plans.questionnaires import BANK, CHOICE, DROPDOWN, question_key
 from trasloco.sources.tables import Source
 
 ENDPOINT = "local_modcustomfields_create_question_bank"
@@ -28,9 +28,8 @@ def bank_questions(answers: DataFrame) -> DataFrame:
     choice = F.array_join(F.transform("options", lambda o: F.concat(o["TestoOpzione"], F.lit("$$"), double_text(o["Peso"] / 100))), "@@")
     percent = F.array_join(F.transform("options", lambda o: F.concat(F.lit("%"), F.regexp_replace(double_text(o["Peso"]), r"\.0$", ""), F.lit("%"), o["TestoOpzione"])), "~")
     dropdown = F.when(percent.contains("%100%"), percent).otherwise(F.replace(percent, F.lit("%0%"), F.lit("")))
-    title = strip_ws(F.regexp_replace(F.substring("text", 1, 20), "<[^>]*(>|$)", ""))
     return questions.join(several, key).select(
-        *key, "number", "text", "type", F.concat(title, F.lit("_"), F.col("DMND_Id").cast("string")).alias("name"),
+        *key, "number", "text", "type", question_key(F.col("text"), F.col("DMND_Id")).alias("name"),
         F.when(F.col("type") == CHOICE, choice).when(F.col("type") == DROPDOWN, dropdown).alias("answers"),
         F.when(F.col("type") == CHOICE, F.when(F.col("several"), "0").otherwise("1")).alias("single"))
 

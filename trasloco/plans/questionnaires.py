@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trasloco.functions.html import html_text
 from trasloco.functions.text import double_text, remove_all_ws, strip_ws
 from trasloco.functions.timefmt import epoch_or_zero
 from trasloco.operators.dedup import keep_max, keep_min
@@ -321,8 +320,11 @@ def numeric_text_questions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def question_key(text: Column, question_id: Column) -> Column:
-    """Key of a question on the target: its plain text's first 20 characters, '_', its id."""
-    return F.concat(F.substring(strip_ws(html_text(text)), 1, 20), F.lit("_"), question_id.cast("string"))
+    """Name of a question on the target: its text's first 20 characters without tags, '_', its id.
+
+    Banks create questions under this name, and attempts ask for them by it."""
+    start = F.regexp_replace(F.substring(F.coalesce(text, F.lit("")), 1, 20), "<[^>]*(>|$)", "")
+    return F.concat(strip_ws(start), F.lit("_"), question_id.cast("string"))
 
 
 def question_payload(spark: SparkSession, source_dir: str) -> DataFrame:
