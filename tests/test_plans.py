@@ -6,15 +6,20 @@ from pyspark.sql import functions as F
 from samples import sf_dir
 from trasloco.plans import (
     catalogue,
+    course_content,
     diary,
     enrolments,
     layout,
+    materials,
     progress,
     quality,
+    question_banks,
     questionnaires,
+    replies,
     scorm,
     sizing,
     users,
+    wiki_versions,
 )
 from trasloco.sources.tables import Source
 
@@ -43,6 +48,8 @@ JOBS = [
     questionnaires.dropdown_options, questionnaires.numeric_text_questions, questionnaires.question_payload,
     questionnaires.random_quiz_payload, questionnaires.container_courses, questionnaires.quiz_attempt_outbox,
     questionnaires.survey_response_outbox, quality.referential_check, users.user_create_outbox,
+    scorm.learning_sessions, materials.upload_batches, wiki_versions.wiki_version_changes, replies.request_outcomes,
+    course_content.section_update_outbox, course_content.module_create_outbox, question_banks.question_bank_outbox,
     layout.section_summaries,
 ]
 
