@@ -26,6 +26,12 @@ PERMANENT = "Formazione permanente"
 PERMANENT_GROUP_SUFFIX = "123456"
 EDITION = "edizione"
 SUSPENDED_UNTIL = 1588485600
+COURSE = ["IdCommunity", "Id_Path"]
+
+# The members of a community are dealt over this many groups before they meet its courses.
+MEMBER_GROUPS = 32
+# Members are put in order once per community and kept in lists of this length.
+LIST_LENGTH = 250
 
 # Source role id -> target role id; any other source role maps to 5.
 ROLE_MAP = {-4: 6, -3: 7, -2: 2, 1: 1, 4: 6, 8: 4, 29: 3, 15: 5, 44: 5, 10: 10, 16: 11, 17: 12, 18: 13}
@@ -57,36 +63,53 @@ def path_role_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_path_roles(Source(spark, source_dir).ep_assignment)
 
 
+def in_courses(members: DataFrame, courses: DataFrame) -> DataFrame:
+    """Each member with each course of its community.
+
+    A large community has many members and many courses.  Its members are dealt
+    over groups that each meet all its courses, so the rows come from many tasks
+    and none of them is shuffled."""
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = members.withColumn("_group", F.pmod(F.hash("username"), F.lit(MEMBER_GROUPS))).repartition(tasks, "IdCommunity", "_group")
+    copies = courses.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(MEMBER_GROUPS - 1))))
+    return dealt.join(copies, ["IdCommunity", "_group"]).drop("_group")
+
+
+def not_blocked(roles: Column) -> Column:
+    return F.exists(roles, lambda role: role != BLOCKED_ROLE)
+
+
 class EnrolmentInputs:
     """Shared building blocks of the enrolment queries for one source."""
 
     def __init__(self, s: Source):
         self.s = s
         self.accounts = account_keys(s.persona).select(F.col("PRSN_id").alias("_acc_id"), "username")
-        self.courses = courses_of(s).select("IdCommunity", "Id_Path")
+        self.courses = courses_of(s).select(*COURSE)
 
-    def memberships(self) -> DataFrame:
+    def members(self) -> DataFrame:
+        """Accounts in communities, once per target role and role name, with the source ``roles`` behind these.
+
+        Repeated memberships collapse here, before the join with the courses, so
+        the many rows after it are distinct without a shuffle of their own."""
         r = self.s.ruolo_persona_comunita
-        return r.join(self.accounts, r["RLPC_PRSN_id"] == self.accounts["_acc_id"], "inner")
+        m = r.join(self.accounts, r["RLPC_PRSN_id"] == self.accounts["_acc_id"], "inner")
+        return m.groupBy(F.col("RLPC_CMNT_id").alias("IdCommunity"), "username", target_role(F.col("RLPC_TPRL_id")).alias("roleId"),
+                         F.col("RLPC_TPRL_nome").alias("TPRL_nome")).agg(F.collect_set("RLPC_TPRL_id").alias("roles"))
+
+    def path_courses(self) -> DataFrame:
+        """The path courses that community roles are assigned to, with these ``assigned`` roles."""
+        roles = build_path_roles(self.s.ep_assignment).groupBy(F.col("Id_Community").alias("IdCommunity"), F.col("IdPath").alias("Id_Path")).agg(
+            F.collect_set("IdRoleCommunity").alias("assigned"))
+        return self.courses.where(F.col("Id_Path") > 0).distinct().join(roles, COURSE)
 
     def community_enrolments(self) -> DataFrame:
-        """Repeated memberships collapse before the join with the courses, so
-        the rows fanned out to every course of a community are already
-        distinct and the (large) output needs no further shuffle."""
-        m = self.memberships().where(F.col("RLPC_TPRL_id") != BLOCKED_ROLE).select(
-            F.col("RLPC_CMNT_id").alias("IdCommunity"), "username",
-            target_role(F.col("RLPC_TPRL_id")).alias("roleId"), F.col("RLPC_TPRL_nome").alias("TPRL_nome")).distinct()
-        j = m.join(self.courses.distinct(), "IdCommunity", "inner")
-        return j.select("IdCommunity", "Id_Path", "username", "roleId", "TPRL_nome")
+        m = self.members().where(not_blocked(F.col("roles")))
+        return m.join(self.courses.distinct(), "IdCommunity").select(*COURSE, "username", "roleId", "TPRL_nome")
 
     def path_enrolments(self) -> DataFrame:
-        pr = build_path_roles(self.s.ep_assignment)
-        m = self.memberships()
-        j = pr.join(m, (pr["Id_Community"] == m["RLPC_CMNT_id"]) & (pr["IdRoleCommunity"] == m["RLPC_TPRL_id"]))
-        pc = self.courses.where(F.col("Id_Path") > 0)
-        j = j.join(pc, (j["Id_Community"] == pc["IdCommunity"]) & (j["IdPath"] == pc["Id_Path"]), "inner")
-        return j.select("IdCommunity", "Id_Path", "username", target_role(F.col("RLPC_TPRL_id")).alias("roleId"),
-                        F.col("RLPC_TPRL_nome").alias("TPRL_nome")).distinct()
+        rows = in_courses(self.members(), self.path_courses())
+        return rows.where(F.arrays_overlap("roles", "assigned")).select(*COURSE, "username", "roleId", "TPRL_nome")
 
 
 def community_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:
