@@ -105,7 +105,7 @@ class EnrolmentInputs:
 
     def community_enrolments(self) -> DataFrame:
         m = self.members().where(not_blocked(F.col("roles")))
-        return m.join(self.courses.distinct(), "IdCommunity").select(*COURSE, "username", "roleId", "TPRL_nome")
+        return in_courses(m, self.courses.distinct()).select(*COURSE, "username", "roleId", "TPRL_nome")
 
     def path_enrolments(self) -> DataFrame:
         rows = in_courses(self.members(), self.path_courses())
