@@ -33,6 +33,7 @@ def community(spark, tmp_path_factory):
 @pytest.mark.parametrize(("job", "rows"), [
     (enrolments.path_enrolments, 300 * 10),
     (enrolments.community_enrolments, 600 * 13),
+    (enrolments.group_members, 300 * 13),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_rows_of_one_community_come_from_several_tasks(spark, community, job, rows):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -173,17 +173,23 @@ def course_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_groups(EnrolmentInputs(Source(spark, source_dir)))
 
 
-def build_group_members(community: DataFrame, path: DataFrame) -> DataFrame:
-    rows = community.unionByName(path).where(is_group_role(F.col("TPRL_nome")))
+def build_group_members(e: EnrolmentInputs) -> DataFrame:
+    """Members of the groups of each course.
+
+    They are made distinct per community before they meet its courses."""
     gid = group_idnumber(F.col("IdCommunity"), F.col("TPRL_nome"))
-    return rows.select("IdCommunity", "Id_Path", gid.alias("group_idnumber"), "username").where(
-        F.col("group_idnumber").isNotNull()).distinct()
+    members = e.members().where(is_group_role(F.col("TPRL_nome"))).select("IdCommunity", gid.alias("group_idnumber"), "username", "roles").where(
+        F.col("group_idnumber").isNotNull())
+    members = members.groupBy("IdCommunity", "group_idnumber", "username").agg(F.flatten(F.collect_list("roles")).alias("roles"))
+    courses = e.courses.distinct().join(e.path_courses(), COURSE, "left")
+    # blocked members are only in path courses that their role is assigned to
+    enrolled = not_blocked(F.col("roles")) | F.coalesce(F.arrays_overlap("roles", "assigned"), F.lit(False))
+    return in_courses(members, courses).where(enrolled).select(*COURSE, "group_idnumber", "username")
 
 
 def group_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members of each course group: enrolled accounts with an edition or 'Formazione permanente' role."""
-    e = EnrolmentInputs(Source(spark, source_dir))
-    return build_group_members(e.community_enrolments(), e.path_enrolments())
+    return build_group_members(EnrolmentInputs(Source(spark, source_dir)))
 
 
 def number_active_rows(community: DataFrame, path: DataFrame, block_size: int = 10) -> DataFrame:
