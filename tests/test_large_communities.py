@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from trasloco.operators import numbering
 from trasloco.plans import enrolments
 from trasloco.sources.schemas import SCHEMAS
 from trasloco.sources.tables import table_path
@@ -43,3 +44,25 @@ def test_rows_of_one_community_come_from_several_tasks(spark, community, job, ro
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sum(tasks) == rows
     assert len(tasks) > 1
+
+
+@pytest.mark.parametrize(("job", "rows"), [
+    (enrolments.active_enrolment_plan, 300 * 10 + 600),
+], ids=lambda x: getattr(x, "__name__", None))
+def test_members_are_numbered_once_whatever_the_number_of_courses(spark, community, monkeypatch, job, rows):
+    kept, stabilise = [], numbering.stabilise
+
+    def noted(df):
+        kept.append((out := stabilise(df)).count())
+        return out
+
+    monkeypatch.setattr(numbering, "stabilise", noted)
+    assert job(spark, community).count() == rows
+    assert kept and max(kept) <= MEMBERS
+
+
+def test_blocks_follow_the_order_of_members_across_lists(spark, community):
+    e = enrolments.EnrolmentInputs(enrolments.Source(spark, community))
+    numbered = enrolments.build_active_rows(e)
+    again = enrolments.number_active_rows(e.community_enrolments(), e.path_enrolments())
+    assert numbered.exceptAll(again).count() == again.exceptAll(numbered).count() == 0

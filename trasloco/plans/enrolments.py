@@ -192,30 +192,55 @@ def group_members(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_group_members(EnrolmentInputs(Source(spark, source_dir)))
 
 
+def member_of_group() -> Column:
+    return F.when(is_group_role(F.col("TPRL_nome")), group_idnumber(F.col("IdCommunity"), F.col("TPRL_nome")))
+
+
 def number_active_rows(community: DataFrame, path: DataFrame, block_size: int = 10) -> DataFrame:
-    """Path enrolments and diary-course enrolments (path 0) with a role, in
-    numbered blocks per course, with ``block_pos``: each row's 0-based place
-    in its block.  Both inputs are distinct rows (as ``EnrolmentInputs``
-    builds them) and the two sides never share a course, so their union
-    needs no distinct of its own."""
+    """``build_active_rows`` for enrolments that are tables already, such as hand-off tables.
+
+    Both inputs are distinct rows (as ``EnrolmentInputs`` builds them) and the
+    two sides never share a course, so their union needs no distinct of its own."""
     rows = path.unionByName(community.where(F.col("Id_Path") == 0)).where(F.col("roleId") != 0)
-    blocks = with_blocks(rows, ["IdCommunity", "Id_Path"],
-                         ["username", "roleId", F.col("TPRL_nome").asc_nulls_first()], block_size,
+    blocks = with_blocks(rows, COURSE, ["username", "roleId", F.col("TPRL_nome").asc_nulls_first()], block_size,
                          index_col="block_pos")
-    member = F.when(is_group_role(F.col("TPRL_nome")), group_idnumber(F.col("IdCommunity"), F.col("TPRL_nome")))
-    return blocks.select("IdCommunity", "Id_Path", "username", "roleId", "TPRL_nome", "block_id", "block_pos",
-                         member.alias("member_of_group"))
+    return blocks.select(*COURSE, "username", "roleId", "TPRL_nome", "block_id", "block_pos", member_of_group().alias("member_of_group"))
 
 
-def build_active_plan(community: DataFrame, path: DataFrame, block_size: int = 10) -> DataFrame:
-    """The active enrolment plan: ``number_active_rows`` without the place in the block."""
-    return number_active_rows(community, path, block_size).drop("block_pos")
+def build_active_rows(e: EnrolmentInputs, names: DataFrame | None = None, block_size: int = 10) -> DataFrame:
+    """Path enrolments and diary-course enrolments (path 0) with a role, in
+    numbered blocks per course, with ``block_pos``: each row's 0-based place in
+    its block.  ``names`` has more columns for the courses (IdCommunity, Id_Path).
+
+    Members are put in order once per community, in lists.  A course takes its
+    members from each list in that order, so a row's number is its place among
+    those taken from its list plus what the course took from earlier lists.  Only
+    lists are shuffled and sorted, not the rows of every course."""
+    order = ["username", "roleId", F.col("TPRL_nome").asc_nulls_first()]
+    members = row_index(e.members().where(F.col("roleId") != 0), ["IdCommunity"], order, "_n")
+    member = F.struct("_n", "username", "roleId", "TPRL_nome", member_of_group().alias("member_of_group"), "roles", not_blocked(F.col("roles")).alias("open"))
+    lists = members.groupBy("IdCommunity", F.floor(F.col("_n") / LIST_LENGTH).alias("_list")).agg(F.sort_array(F.collect_list(member)).alias("_members"))
+    diary = e.courses.where(F.col("Id_Path") == 0).distinct()
+    courses = e.path_courses().unionByName(diary, allowMissingColumns=True)
+    taken = F.filter("_members", lambda m: F.when(F.col("Id_Path") == 0, m["open"]).otherwise(F.arrays_overlap(m["roles"], F.col("assigned"))))
+
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = lists.select("IdCommunity", "_list").join(courses, "IdCommunity").repartition(tasks, "IdCommunity", "_list")
+    counts = pairs.join(lists, ["IdCommunity", "_list"]).select(*COURSE, "_list", "assigned", F.size(taken).alias("_taken")).where("_taken > 0")
+    earlier = Window.partitionBy(*COURSE).orderBy("_list").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.withColumn("_before", F.coalesce(F.sum("_taken").over(earlier), F.lit(0))).drop("_taken")
+    if names is not None:
+        parts = parts.join(names, COURSE)
+    rows = parts.repartition(tasks, "IdCommunity", "_list").join(lists, ["IdCommunity", "_list"]).select(
+        *(c for c in parts.columns if c not in ("_list", "assigned")), F.posexplode(taken).alias("_place", "_member"))
+    number = F.col("_before") + F.col("_place")
+    return rows.select(*COURSE, "_member.username", "_member.roleId", "_member.TPRL_nome", F.floor(number / block_size).cast("int").alias("block_id"),
+                       (number % block_size).cast("int").alias("block_pos"), "_member.member_of_group", *(names.drop(*COURSE).columns if names is not None else []))
 
 
 def active_enrolment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active enrolments in blocks of ten per course, with the group each row joins."""
-    e = EnrolmentInputs(Source(spark, source_dir))
-    return build_active_plan(e.community_enrolments(), e.path_enrolments())
+    return build_active_rows(EnrolmentInputs(Source(spark, source_dir))).drop("block_pos")
 
 
 def enrolment_requests(plan: DataFrame, courses: DataFrame) -> DataFrame:
