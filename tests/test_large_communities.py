@@ -49,6 +49,7 @@ def test_rows_of_one_community_come_from_several_tasks(spark, community, job, ro
 @pytest.mark.parametrize(("job", "rows"), [
     (enrolments.active_enrolment_plan, 300 * 10 + 600),
     (enrolments.enrolment_outbox, 3 * (300 * 10 + 600)),
+    (enrolments.group_member_outbox, 2 * 300),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_members_are_numbered_once_whatever_the_number_of_courses(spark, community, monkeypatch, job, rows):
     kept, stabilise = [], numbering.stabilise
