@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trasloco.operators import numbering
-from trasloco.plans import enrolments
+from trasloco.plans import enrolments, requests
 from trasloco.sources.schemas import SCHEMAS
 from trasloco.sources.tables import table_path
 
@@ -50,6 +50,7 @@ def test_rows_of_one_community_come_from_several_tasks(spark, community, job, ro
     (enrolments.active_enrolment_plan, 300 * 10 + 600),
     (enrolments.enrolment_outbox, 3 * (300 * 10 + 600)),
     (enrolments.group_member_outbox, 2 * 300),
+    (requests.suspended_enrolment_outbox, 6 * 300 * 13),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_members_are_numbered_once_whatever_the_number_of_courses(spark, community, monkeypatch, job, rows):
     kept, stabilise = [], numbering.stabilise
