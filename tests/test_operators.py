@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trasloco.operators.closure import ancestors
 from trasloco.operators.dedup import keep_max, keep_min
+from trasloco.operators.chains import chain_sums
 from trasloco.operators.numbering import row_index, with_blocks
 from trasloco.operators.outbox import outbox
 
@@ -101,3 +102,11 @@ def test_ancestors_match_breadth_first_search_on_random_graphs(spark):
                     q.append(p)
         expected += [(start, a, d) for a, d in dist.items() if a != start]
     assert got == sorted(expected)
+
+
+def test_size_estimates_stay_small_on_long_chains(spark):
+    links = spark.range(300).selectExpr("id AS node", "nullif(id + 1, 300) AS next", "1 AS steps")
+    found = chain_sums(links, ["steps"])
+    assert found.where("steps != 300 - node").count() == 0
+    assert found.count() == 300
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trasloco.operators.lineage import stabilise
+from trasloco.operators.lineage import stabilise, stabilise_measured
 from trasloco.operators.numbering import row_index
 
 
@@ -21,7 +21,7 @@ def chain_sums(links: DataFrame, weights: Sequence[str]) -> DataFrame:
     ``links`` has a unique ``node``, its ``next`` node (null at the end) and the
     weights, which are whole numbers.  Nodes whose chain runs into a loop are
     left out; a ``next`` that isn't a node ends the chain too."""
-    state = stabilise(links.select("node", "next", *(F.col(w).cast("long").alias(w) for w in weights)))
+    state = stabilise_measured(links.select("node", "next", *(F.col(w).cast("long").alias(w) for w in weights)))
     open_rows = None
     while True:
         left = state.where("next IS NOT NULL").count()
@@ -30,7 +30,7 @@ def chain_sums(links: DataFrame, weights: Sequence[str]) -> DataFrame:
             return state.where("next IS NULL").drop("next")
         open_rows = left
         ahead = state.select(F.col("node").alias("next"), F.col("next").alias("_next"), *(F.col(w).alias(f"_{w}") for w in weights))
-        state = stabilise(state.join(ahead, "next", "left").select(
+        state = stabilise_measured(state.join(ahead, "next", "left").select(
             "node", F.col("_next").alias("next"), *((F.col(w) + F.coalesce(f"_{w}", F.lit(0))).alias(w) for w in weights)))
 
 
