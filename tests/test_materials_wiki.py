@@ -305,6 +305,20 @@ def test_link_rewrite_leaves_longer_addresses_alone(spark):
                    "<a href='https://new.invalid/mod/resource/view.php?id=70'>c</a>")
 
 
+def test_modules_without_a_link_are_left_out_before_they_are_compared(spark):
+    from trasloco.plans.wiki import rewrite_module_links
+
+    texts = spark.createDataFrame([("t1", '<a href="https://old.invalid/Modules/View.aspx?idFile=5">a</a>')], "id string, body string")
+    placed = spark.createDataFrame([("t1", 1)], "id string, course_id long")
+    modules = spark.range(1000).selectExpr("1L AS course_id", "id AS file_id", "'resource' AS module", "id + 70 AS cm_id")
+    found = rewrite_module_links(texts, "id", "body", placed, modules, "https://new.invalid")
+    assert found.first()["body"] == '<a href="https://new.invalid/mod/resource/view.php?id=75">a</a>'
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    modules_read = plan[:plan.index("Range (0, 1000")].splitlines()
+    above = [line for line in modules_read if "LeftSemi" in line or "max(struct" in line or "min(struct" in line]
+    assert "LeftSemi" in above[-1]
+
+
 def test_items_land_on_the_last_subsection_below_their_order(spark):
     from trasloco.plans.layout import build_placement
 
