@@ -69,3 +69,16 @@ def test_blocks_follow_the_order_of_members_across_lists(spark, community):
     numbered = enrolments.build_active_rows(e)
     again = enrolments.number_active_rows(e.community_enrolments(), e.path_enrolments())
     assert numbered.exceptAll(again).count() == again.exceptAll(numbered).count() == 0
+
+
+def test_group_members_keep_their_place_in_blocks_that_span_lists(spark, community):
+    found = enrolments.group_member_outbox(spark, community)
+    again = enrolments.group_member_requests(enrolments.active_enrolment_plan(spark, community))
+    assert found.count() == again.count() > 0
+    assert found.exceptAll(again).count() == again.exceptAll(found).count() == 0
+
+
+def test_rows_of_courses_are_never_shuffled_for_their_group_requests(spark, community):
+    plan = enrolments.group_member_outbox(spark, community)._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if " Window " in f" {line.lstrip(' :+-')}"]
+    assert windows and not any("Id_Path" in line for line in windows)

@@ -214,35 +214,96 @@ def number_active_rows(community: DataFrame, path: DataFrame, block_size: int =
     return blocks.select(*COURSE, "username", "roleId", "TPRL_nome", "block_id", "block_pos", member_of_group().alias("member_of_group"))
 
 
+class ActiveMembers:
+    """Members of communities in the order in which every course numbers its enrolments.
+
+    They are put in order once per community and kept in lists.  A course takes
+    the members of some roles from each list, so a member's number there is its
+    place among those taken from its list plus what the course took from earlier
+    lists.  Each list says how many members of which roles come before it, so
+    only members are shuffled and sorted, never the rows of every course."""
+
+    def __init__(self, e: EnrolmentInputs, names: DataFrame | None = None, block_size: int = 10):
+        self.block_size = block_size
+        courses = e.path_courses().unionByName(e.courses.where(F.col("Id_Path") == 0).distinct(), allowMissingColumns=True)
+        self.courses = courses if names is None else courses.join(names, COURSE)
+        self.names = [] if names is None else names.drop(*COURSE).columns
+        self.in_courses = self._lists(e).join(
+            self.courses.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(MEMBER_GROUPS - 1)))), ["IdCommunity", "_group"])
+
+    def _lists(self, e: EnrolmentInputs) -> DataFrame:
+        """One row per list: its members by role, and how many of each role come before it, with the last of these."""
+        order = ["username", "roleId", F.col("TPRL_nome").asc_nulls_first()]
+        members = row_index(e.members().where(F.col("roleId") != 0), ["IdCommunity"], order, "_n")
+        member = F.struct("_n", "username", remove_all_ws("username").alias("login"), "roleId", "TPRL_nome", member_of_group().alias("member_of_group"))
+        key = ["IdCommunity", "roles"]
+        held = members.withColumn("roles", F.sort_array("roles")).groupBy(*key, F.floor(F.col("_n") / LIST_LENGTH).alias("_list")).agg(
+            F.sort_array(F.collect_list(member)).alias("_members"))
+
+        until = Window.partitionBy(*key).orderBy("_list")
+        ends = held.select(*key, "_list", F.size("_members").alias("_size"), last_of("_members", self.block_size).alias("_last")).select(
+            *key, "_list", F.sum("_size").over(until).alias("_count"), F.lead("_list").over(until).alias("_next"),
+            F.flatten(F.collect_list("_last").over(until.rowsBetween(1 - self.block_size, 0))).alias("_last"))
+        final = members.groupBy("IdCommunity").agg(F.floor(F.max("_n") / LIST_LENGTH).alias("_final"))
+        earlier = ends.join(final, "IdCommunity").where(F.col("_list") < F.col("_final")).select(
+            *key, F.explode(F.sequence(F.col("_list") + 1, F.coalesce("_next", "_final"))).alias("_list"), "_count",
+            last_of("_last", self.block_size).alias("_last"))
+
+        def by_role(column: str) -> Column:
+            return F.collect_list(F.when(F.col(column).isNotNull(), F.struct("roles", F.col(column).alias("of")))).alias(column)
+
+        tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lists = held.unionByName(earlier, allowMissingColumns=True).groupBy("IdCommunity", "_list").agg(*map(by_role, ("_members", "_count", "_last")))
+        return lists.withColumn("_group", F.pmod("_list", F.lit(MEMBER_GROUPS))).repartition(tasks, "IdCommunity", "_group")
+
+    @staticmethod
+    def _taken(column: str) -> Column:
+        """What the course takes of a list's ``column``: a diary course everyone but blocked members, a path course the roles assigned to it."""
+        return F.transform(F.filter(column, lambda x: F.when(F.col("Id_Path") == 0, not_blocked(x["roles"])).otherwise(
+            F.arrays_overlap(x["roles"], F.col("assigned")))), lambda x: x["of"])
+
+    def _numbered(self, *columns: str) -> DataFrame:
+        """Each course with each list of its community, and ``_before``: the members that it took from earlier lists."""
+        before = F.aggregate(self._taken("_count"), F.lit(0).cast("long"), lambda n, x: n + x)
+        return self.in_courses.select(*COURSE, "assigned", *self.names, *columns, before.alias("_before"))
+
+    def rows(self) -> DataFrame:
+        """Every enrolment with its block and its 0-based place there."""
+        rows = self._numbered("_members").select(
+            *COURSE, *self.names, "_before", F.posexplode(F.sort_array(F.flatten(self._taken("_members")))).alias("_place", "_member"))
+        number = F.col("_before") + F.col("_place")
+        return rows.select(*COURSE, "_member.username", "_member.roleId", "_member.TPRL_nome", F.floor(number / self.block_size).cast("int").alias("block_id"),
+                           (number % self.block_size).cast("int").alias("block_pos"), "_member.member_of_group", *self.names, "_member.login")
+
+    def group_rows(self) -> DataFrame:
+        """The enrolments that join a group, with ``group_pos``: their 0-based place among those of their block.
+
+        A list may start inside a block, whose first members are then put before
+        it, so that the rows can be cut into whole blocks."""
+        size = self.block_size
+        begun = (F.col("_before") % size).cast("int")
+        rows = self._numbered("_list", "_members", "_last").select(
+            *COURSE, "_list", F.floor(F.col("_before") / size).alias("_first"),
+            F.concat(last_of(F.sort_array(F.flatten(self._taken("_last"))), begun), F.sort_array(F.flatten(self._taken("_members")))).alias("_rows"))
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size("_rows") - 1) / size).cast("int")), lambda b: F.filter(
+            F.slice("_rows", b * size + 1, size), lambda m: m["member_of_group"].isNotNull()))
+        joining = rows.select(*COURSE, "_list", "_first", F.posexplode(F.when(F.size("_rows") > 0, blocks)).alias("_block", "_joining")).select(
+            *COURSE, "_list", (F.col("_first") + F.col("_block")).cast("int").alias("block_id"), F.posexplode("_joining").alias("group_pos", "_member"))
+        return joining.where(F.col("_member._n") >= F.col("_list") * LIST_LENGTH).select(
+            *COURSE, "block_id", "group_pos", "_member.member_of_group", "_member.login")
+
+
+def last_of(rows: Column | str, n: Column | int) -> Column:
+    """The last ``n`` entries of an array, or all if it has fewer."""
+    n = F.lit(n) if isinstance(n, int) else n
+    return F.slice(rows, F.greatest(F.size(rows) - n, F.lit(0)) + 1, n)
+
+
 def build_active_rows(e: EnrolmentInputs, names: DataFrame | None = None, block_size: int = 10) -> DataFrame:
     """Path enrolments and diary-course enrolments (path 0) with a role, in
     numbered blocks per course, with ``block_pos``: each row's 0-based place in
-    its block.  ``names`` has more columns for the courses (IdCommunity, Id_Path).
-
-    Members are put in order once per community, in lists.  A course takes its
-    members from each list in that order, so a row's number is its place among
-    those taken from its list plus what the course took from earlier lists.  Only
-    lists are shuffled and sorted, not the rows of every course."""
-    order = ["username", "roleId", F.col("TPRL_nome").asc_nulls_first()]
-    members = row_index(e.members().where(F.col("roleId") != 0), ["IdCommunity"], order, "_n")
-    member = F.struct("_n", "username", "roleId", "TPRL_nome", member_of_group().alias("member_of_group"), "roles", not_blocked(F.col("roles")).alias("open"))
-    lists = members.groupBy("IdCommunity", F.floor(F.col("_n") / LIST_LENGTH).alias("_list")).agg(F.sort_array(F.collect_list(member)).alias("_members"))
-    diary = e.courses.where(F.col("Id_Path") == 0).distinct()
-    courses = e.path_courses().unionByName(diary, allowMissingColumns=True)
-    taken = F.filter("_members", lambda m: F.when(F.col("Id_Path") == 0, m["open"]).otherwise(F.arrays_overlap(m["roles"], F.col("assigned"))))
-
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = lists.select("IdCommunity", "_list").join(courses, "IdCommunity").repartition(tasks, "IdCommunity", "_list")
-    counts = pairs.join(lists, ["IdCommunity", "_list"]).select(*COURSE, "_list", "assigned", F.size(taken).alias("_taken")).where("_taken > 0")
-    earlier = Window.partitionBy(*COURSE).orderBy("_list").rowsBetween(Window.unboundedPreceding, -1)
-    parts = counts.withColumn("_before", F.coalesce(F.sum("_taken").over(earlier), F.lit(0))).drop("_taken")
-    if names is not None:
-        parts = parts.join(names, COURSE)
-    rows = parts.repartition(tasks, "IdCommunity", "_list").join(lists, ["IdCommunity", "_list"]).select(
-        *(c for c in parts.columns if c not in ("_list", "assigned")), F.posexplode(taken).alias("_place", "_member"))
-    number = F.col("_before") + F.col("_place")
-    return rows.select(*COURSE, "_member.username", "_member.roleId", "_member.TPRL_nome", F.floor(number / block_size).cast("int").alias("block_id"),
-                       (number % block_size).cast("int").alias("block_pos"), "_member.member_of_group", *(names.drop(*COURSE).columns if names is not None else []))
+    its block.  ``names`` has more columns for the courses (IdCommunity, Id_Path)."""
+    return ActiveMembers(e, names, block_size).rows().drop("login")
 
 
 def active_enrolment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -250,6 +311,11 @@ def active_enrolment_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_active_rows(EnrolmentInputs(Source(spark, source_dir))).drop("block_pos")
 
 
+def login_of(plan: DataFrame) -> Column:
+    """The login under which accounts are created, read from the plan if it has one."""
+    return F.col("login") if "login" in plan.columns else remove_all_ws("username")
+
+
 def enrolment_requests(plan: DataFrame, courses: DataFrame | None = None) -> DataFrame:
     """Outbox of enrolment requests: one request per (course, block).
 
@@ -266,17 +332,22 @@ def enrolment_requests(plan: DataFrame, courses: DataFrame | None = None) -> Dat
             Window.partitionBy("IdCommunity", "Id_Path", "block_id").orderBy("username", "roleId", "TPRL_nome")) - 1)
     if courses is not None:
         numbered = numbered.join(courses.select(*COURSE, "shortname"), COURSE)
-    fields = {"courseid": F.col("shortname"), "roleid": F.col("roleId"), "userid": remove_all_ws("username")}
+    fields = {"courseid": F.col("shortname"), "roleid": F.col("roleId"), "userid": login_of(plan)}
     return outbox(numbered, "enrol_manual_enrol_users", "enrolments", "block_id", "_i", fields,
                   keys=["IdCommunity", "Id_Path"])
 
 
 def group_member_requests(plan: DataFrame) -> DataFrame:
-    """Outbox of group member requests for the rows of each block that join a group."""
-    g = plan.where(F.col("member_of_group").isNotNull())
-    numbered = g.withColumn("_i", F.row_number().over(
-        Window.partitionBy("IdCommunity", "Id_Path", "block_id").orderBy("username", "roleId", "TPRL_nome")) - 1)
-    fields = {"groupid": F.col("member_of_group"), "userid": remove_all_ws("username")}
+    """Outbox of group member requests for the rows of each block that join a group.
+
+    Rows from ``ActiveMembers.group_rows`` carry their place in the request
+    (``group_pos``); any other plan gets it here."""
+    if "group_pos" in plan.columns:
+        numbered = plan.withColumnRenamed("group_pos", "_i")
+    else:
+        numbered = plan.where(F.col("member_of_group").isNotNull()).withColumn("_i", F.row_number().over(
+            Window.partitionBy("IdCommunity", "Id_Path", "block_id").orderBy("username", "roleId", "TPRL_nome")) - 1)
+    fields = {"groupid": F.col("member_of_group"), "userid": login_of(plan)}
     return outbox(numbered, "core_group_add_group_members", "members", "block_id", "_i", fields,
                   keys=["IdCommunity", "Id_Path"])
 
@@ -422,9 +493,9 @@ FROM ruolo_persona_comunita GROUP BY RLPC_TPRL_id
 def enrolment_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrolment requests of the active plan, one request per course and block."""
     s = Source(spark, source_dir)
-    return enrolment_requests(build_active_rows(EnrolmentInputs(s), courses_of(s).select(*COURSE, "shortname")))
+    return enrolment_requests(ActiveMembers(EnrolmentInputs(s), courses_of(s).select(*COURSE, "shortname")).rows())
 
 
 def group_member_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group member requests for the rows of each enrolment block that join a group."""
-    return group_member_requests(active_enrolment_plan(spark, source_dir))
+    return group_member_requests(ActiveMembers(EnrolmentInputs(Source(spark, source_dir))).group_rows())
