@@ -46,6 +46,13 @@ def test_rows_of_one_community_come_from_several_tasks(spark, community, job, ro
     assert len(tasks) > 1
 
 
+@pytest.mark.parametrize("job", [requests.suspended_enrolment_outbox, enrolments.inactive_enrolments, enrolments.community_enrolments],
+                         ids=lambda job: job.__name__)
+def test_members_small_enough_to_broadcast_still_give_rows_from_several_tasks(spark, community, job):
+    tasks = job(spark, community).groupBy("Id_Path", F.spark_partition_id().alias("task")).count()
+    assert min(r["tasks"] for r in tasks.groupBy("Id_Path").agg(F.countDistinct("task").alias("tasks")).collect()) > 2
+
+
 @pytest.mark.parametrize(("job", "rows"), [
     (enrolments.active_enrolment_plan, 300 * 10 + 600),
     (enrolments.enrolment_outbox, 3 * (300 * 10 + 600)),
