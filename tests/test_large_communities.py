@@ -11,6 +11,12 @@ from trasloco.sources.tables import table_path
 MEMBERS, PATHS = 600, 12
 
 
+def write_tables(spark, folder, tables):
+    for name, rows in tables.items():
+        schema = SCHEMAS[name]
+        spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema).write.parquet(table_path(folder, name))
+
+
 @pytest.fixture(scope="module")
 def community(spark, tmp_path_factory):
     """600 people in one community: half students, who are assigned to ten of its twelve paths, half former members."""
@@ -25,9 +31,7 @@ def community(spark, tmp_path_factory):
         "ep_assignment": [{"Id": p, "IdCommunity": 7, "IdPath": p, "IdRoleCommunity": 4} for p in range(1, PATHS - 1)],
         "orario": [{"ORRI_id": 1, "EVNT_CMNT_id": 7}],
     }
-    for name, rows in tables.items():
-        schema = SCHEMAS[name]
-        spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema).write.parquet(table_path(folder, name))
+    write_tables(spark, folder, tables)
     return folder
 
 
@@ -85,6 +89,49 @@ def test_group_members_keep_their_place_in_blocks_that_span_lists(spark, communi
     assert found.exceptAll(again).count() == again.exceptAll(found).count() == 0
 
 
+def exchanges(node):
+    """The columns of every shuffle in a physical plan."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        node = node.initialPlan()
+    below = [node.children().apply(i) for i in range(node.children().size())]
+    return [node.output().mkString(" ")] * (node.nodeName() == "Exchange") + [x for child in below for x in exchanges(child)]
+
+
+@pytest.mark.parametrize(("table", "column"), [
+    (lambda e: e.members(), "RLPC_CMNT_id#"),
+    (lambda e: enrolments.build_active_rows(e), "username#"),
+], ids=["memberships", "numbered members"])
+def test_members_are_shuffled_once(spark, community, table, column):
+    """Memberships meet their accounts, and numbered members the courses, in one shuffle each; nothing collected from them is shuffled."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        e = enrolments.EnrolmentInputs(enrolments.Source(spark, community))
+        shuffled = exchanges(table(e)._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len([x for x in shuffled if column in x]) == 1
+    assert not any("IdCommunity#" in x and "buf#" in x and "roles#" in x for x in shuffled)
+
+
+def test_repeated_people_and_memberships_are_enrolled_once_per_account(spark, tmp_path):
+    """Made up for this test: person 1 is stored twice with two logins, and some memberships repeat or lack values."""
+    member = {"RLPC_CMNT_id": 7, "RLPC_PRSN_id": 1, "RLPC_TPRL_id": 4, "RLPC_TPRL_nome": "Studente"}
+    write_tables(spark, str(tmp_path), {
+        "comunita": [{"CMNT_id": 7, "CMNT_idPadre": 0, "CMNT_nome": "Alfa"}],
+        "persona": [{"PRSN_id": i, "PRSN_login": x, "PRSN_mail": f"{x}@x.it"} for i, x in ((1, "a"), (1, "b"), (2, "c"), (None, "d"))],
+        "ruolo_persona_comunita": [member, member, {**member, "RLPC_TPRL_nome": None}, {**member, "RLPC_CMNT_id": None}, {**member, "RLPC_PRSN_id": None},
+                                   {**member, "RLPC_PRSN_id": 2, "RLPC_TPRL_id": -4}, {**member, "RLPC_PRSN_id": 2}],
+        "ep_path": [], "ep_unit": [], "ep_assignment": [],
+        "orario": [{"ORRI_id": 1, "EVNT_CMNT_id": 7}],
+    })
+    enrolled = [("a", None), ("a", "Studente"), ("b", None), ("b", "Studente"), ("c", "Studente")]
+    rows = enrolments.community_enrolments(spark, str(tmp_path)).collect()
+    assert sorted(((r.username, r.TPRL_nome) for r in rows), key=str) == sorted(enrolled, key=str)
+    plan = enrolments.active_enrolment_plan(spark, str(tmp_path)).collect()
+    assert sorted(((r.username, r.TPRL_nome) for r in plan), key=str) == sorted(enrolled, key=str)
+    assert {(r.IdCommunity, r.Id_Path, r.roleId, r.block_id) for r in plan} == {(7, 0, 6, 0)}
+
+
 def test_rows_of_courses_are_never_shuffled_for_their_group_requests(spark, community):
     plan = enrolments.group_member_outbox(spark, community)._jdf.queryExecution().optimizedPlan().toString()
     windows = [line for line in plan.splitlines() if " Window " in f" {line.lstrip(' :+-')}"]

active_enrolment_plan: shuffle members once to meet the courses

Symptom: active_enrolment_plan shuffled about ten times what it read.
Evidence: the plan shuffled numbered members for the offset of their community, twice to collect them by role and twice more to put those lists together and next to the courses; before that, it shuffled memberships again to make them distinct, right after the join with the accounts.
Fix: number all members in one order by community, which needs one offset per partition instead of one per community; send them once to the task where their list meets the courses and collect them there; count earlier members from one small row per list and role; group memberships by person too, so they stay where the join has put them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2193 -> 2334 s, shuffle 1.31 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 149 -> 75 MB; at 6 GB of input CPU 9549 -> 9416 s, shuffle 8.69 -> 2.97 GB, spill 0.00 -> 0.08 GB, read 0.59 -> 0.59 GB, longest task 89 -> 79 s, peak JVM execution memory of a task 638 -> 319 MB; with hot keys, at 1 GB of input CPU 1668 -> 1411 s, shuffle 1.15 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 115 -> 104 MB.

@@ -95,8 +95,9 @@ class EnrolmentInputs:
         the many rows after it are distinct without a shuffle of their own."""
         r = self.s.ruolo_persona_comunita
         m = r.join(self.accounts, r["RLPC_PRSN_id"] == self.accounts["_acc_id"], "inner")
-        return m.groupBy(F.col("RLPC_CMNT_id").alias("IdCommunity"), "username", target_role(F.col("RLPC_TPRL_id")).alias("roleId"),
-                         F.col("RLPC_TPRL_nome").alias("TPRL_nome")).agg(F.collect_set("RLPC_TPRL_id").alias("roles"))
+        # a username has one person: grouped by both, rows stay where the join has put them
+        return m.groupBy("RLPC_PRSN_id", F.col("RLPC_CMNT_id").alias("IdCommunity"), "username", target_role(F.col("RLPC_TPRL_id")).alias("roleId"),
+                         F.col("RLPC_TPRL_nome").alias("TPRL_nome")).agg(F.collect_set("RLPC_TPRL_id").alias("roles")).drop("RLPC_PRSN_id")
 
     def path_courses(self) -> DataFrame:
         """The path courses that community roles are assigned to, with these ``assigned`` roles."""
@@ -233,20 +234,25 @@ class ActiveMembers:
             self.courses.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(MEMBER_GROUPS - 1)))).hint("merge"), ["IdCommunity", "_group"])
 
     def _lists(self, e: EnrolmentInputs) -> DataFrame:
-        """One row per list: its members by role, and how many of each role come before it, with the last of these."""
-        order = ["username", "roleId", F.col("TPRL_nome").asc_nulls_first()]
-        members = row_index(e.members().where(F.col("roleId") != 0), ["IdCommunity"], order, "_n")
+        """One row per list: its members by role, and how many of each role come before it, with the last of these.
+
+        All members are numbered in one order, by community first, so a list is a
+        run of these numbers.  Members are shuffled once more, to the task where
+        their list meets the courses; the counts come from one small row per list
+        and role."""
+        order = ["IdCommunity", "username", "roleId", F.col("TPRL_nome").asc_nulls_first()]
+        members = row_index(e.members().where(F.col("roleId") != 0), [], order, "_n").withColumn("roles", F.sort_array("roles")).withColumn(
+            "_list", F.floor(F.col("_n") / LIST_LENGTH))
         member = F.struct("_n", "username", remove_all_ws("username").alias("login"), "roleId", "TPRL_nome", member_of_group().alias("member_of_group"))
-        key = ["IdCommunity", "roles"]
-        held = members.withColumn("roles", F.sort_array("roles")).groupBy(*key, F.floor(F.col("_n") / LIST_LENGTH).alias("_list")).agg(
-            F.sort_array(F.collect_list(member)).alias("_members"))
+        in_order = F.sort_array(F.collect_list(F.when(F.col("_n").isNotNull(), member)))
 
+        key = ["IdCommunity", "roles"]
         until = Window.partitionBy(*key).orderBy("_list")
-        ends = held.select(*key, "_list", F.size("_members").alias("_size"), last_of("_members", self.block_size).alias("_last")).select(
-            *key, "_list", F.sum("_size").over(until).alias("_count"), F.lead("_list").over(until).alias("_next"),
+        ends = members.groupBy(*key, "_list").agg(F.count(F.lit(1)).alias("_size"), last_of(in_order, self.block_size).alias("_last"))
+        ends = ends.withColumn("_final", F.max("_list").over(Window.partitionBy("IdCommunity"))).select(
+            *key, "_list", "_final", F.sum("_size").over(until).alias("_count"), F.lead("_list").over(until).alias("_next"),
             F.flatten(F.collect_list("_last").over(until.rowsBetween(1 - self.block_size, 0))).alias("_last"))
-        final = members.groupBy("IdCommunity").agg(F.floor(F.max("_n") / LIST_LENGTH).alias("_final"))
-        earlier = ends.join(final, "IdCommunity").where(F.col("_list") < F.col("_final")).select(
+        earlier = ends.where(F.col("_list") < F.col("_final")).select(
             *key, F.explode(F.sequence(F.col("_list") + 1, F.coalesce("_next", "_final"))).alias("_list"), "_count",
             last_of("_last", self.block_size).alias("_last"))
 
@@ -254,8 +260,11 @@ class ActiveMembers:
             return F.collect_list(F.when(F.col(column).isNotNull(), F.struct("roles", F.col(column).alias("of")))).alias(column)
 
         tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lists = held.unionByName(earlier, allowMissingColumns=True).groupBy("IdCommunity", "_list").agg(*map(by_role, ("_members", "_count", "_last")))
-        return lists.withColumn("_group", F.pmod("_list", F.lit(MEMBER_GROUPS))).repartition(tasks, "IdCommunity", "_group")
+        rows = members.unionByName(earlier, allowMissingColumns=True).withColumn("_group", F.pmod("_list", F.lit(MEMBER_GROUPS))).repartition(
+            tasks, "IdCommunity", "_group")
+        place = ["IdCommunity", "_group", "_list"]
+        held = rows.groupBy(*place, "roles").agg(in_order.alias("_members"), F.max("_count").alias("_count"), F.max("_last").alias("_last"))
+        return held.groupBy(*place).agg(*map(by_role, ("_members", "_count", "_last")))
 
     @staticmethod
     def _taken(column: str) -> Column:
