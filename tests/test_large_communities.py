@@ -136,3 +136,9 @@ def test_rows_of_courses_are_never_shuffled_for_their_group_requests(spark, comm
     plan = enrolments.group_member_outbox(spark, community)._jdf.queryExecution().optimizedPlan().toString()
     windows = [line for line in plan.splitlines() if " Window " in f" {line.lstrip(' :+-')}"]
     assert windows and not any("Id_Path" in line for line in windows)
+
+
+def test_parameters_of_former_members_are_written_before_they_meet_the_courses(spark, community):
+    plan = requests.suspended_enrolment_outbox(spark, community)._jdf.queryExecution().optimizedPlan().toString()
+    after_courses = plan.partition("Join ")[0]
+    assert after_courses != plan and "Generate " not in after_courses

suspended_enrolment_outbox: write a member's parameters once, not in every course

Symptom: suspended_enrolment_outbox took far more CPU per result row than community_enrolments, though both only join members with courses and write the rows.
Evidence: nearly all of its CPU time was in the last stage, which put together the parameter names and values again for every member in every course, and joined members with courses twice, once for each kind of request.
Fix: write the parameters of both requests once per member and then join them with the courses, which only add the course's name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1189 -> 966 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 106 -> 102 MB; at 6 GB of input CPU 5094 -> 3966 s, shuffle 1.93 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.21 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 241 -> 241 MB; with hot keys, at 1 GB of input CPU 947 -> 796 s, shuffle 0.27 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 106 -> 71 MB.

@@ -8,6 +8,8 @@ and 'Formazione permanente' memberships become course groups.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,12 +126,15 @@ def path_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:
     return EnrolmentInputs(Source(spark, source_dir)).path_enrolments()
 
 
-def build_inactive(e: EnrolmentInputs, names: DataFrame | None = None, block_size: int = 20) -> DataFrame:
+def build_inactive(e: EnrolmentInputs, names: DataFrame | None = None, block_size: int = 20,
+                   prepare: Callable[[DataFrame], DataFrame] = lambda members: members) -> DataFrame:
     """Suspended enrolments in numbered blocks per course, with ``block_pos``: each row's 0-based place in its block.
 
     Every course left has all 'Formazione permanente' members of its community,
     so they are numbered once per community and not in each course.  ``names``
-    has more columns for the courses (IdCommunity, Id_Path)."""
+    has more columns for the courses (IdCommunity, Id_Path).  ``prepare`` does
+    once per member what would be the same in each course; it keeps the columns
+    IdCommunity and username."""
     members = e.members().where(F.col("TPRL_nome") == PERMANENT)
     roles = members.select("IdCommunity", F.explode("roles").alias("role")).groupBy("IdCommunity").agg(F.collect_set("role").alias("roles"))
     covered = e.path_courses().join(roles, "IdCommunity").where(F.arrays_overlap("roles", "assigned"))
@@ -138,7 +143,7 @@ def build_inactive(e: EnrolmentInputs, names: DataFrame | None = None, block_siz
         courses = courses.join(names, COURSE)
     kept = members.where(not_blocked(F.col("roles"))).select("IdCommunity", "username", "roleId", remove_all_ws("username").alias("login"))
     blocks = with_blocks(kept, ["IdCommunity"], ["username", "roleId"], block_size, index_col="block_pos")
-    return in_courses(blocks, courses).withColumn("timeend", F.lit(SUSPENDED_UNTIL).cast("long"))
+    return in_courses(prepare(blocks.withColumn("timeend", F.lit(SUSPENDED_UNTIL).cast("long"))), courses)
 
 
 def inactive_enrolments(spark: SparkSession, source_dir: str) -> DataFrame:

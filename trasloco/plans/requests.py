@@ -74,13 +74,21 @@ def group_create_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def suspended_enrolment_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Requests that enrol former members with a past end date and add them to their course's group."""
-    keys = ["IdCommunity", "Id_Path"]
-    rows = enrolments.build_inactive(enrolments.EnrolmentInputs(Source(spark, source_dir)), _shortnames(spark, source_dir))
+    """Requests that enrol former members with a past end date and add them to their course's group.
+
+    A member's parameters are the same in every course but for the course's name,
+    so they are written once per member and only then meet the courses."""
     group = F.concat(F.col("IdCommunity").cast("string"), F.lit(enrolments.PERMANENT_GROUP_SUFFIX))
-    enrol = {"courseid": F.col("shortname"), "roleid": F.col("roleId"), "userid": F.col("login"), "timeend": F.col("timeend")}
-    return outbox(rows, "enrol_manual_enrol_users", "enrolments", "block_id", "block_pos", enrol, keys).unionByName(
-        outbox(rows, "core_group_add_group_members", "members", "block_id", "block_pos", {"groupid": group, "userid": F.col("login")}, keys))
+    enrol = {"courseid": F.lit(None), "roleid": F.col("roleId"), "userid": F.col("login"), "timeend": F.col("timeend")}
+
+    def parameters(members: DataFrame) -> DataFrame:
+        keys = ["IdCommunity", "username"]
+        return outbox(members, "enrol_manual_enrol_users", "enrolments", "block_id", "block_pos", enrol, keys).unionByName(
+            outbox(members, "core_group_add_group_members", "members", "block_id", "block_pos", {"groupid": group, "userid": F.col("login")}, keys))
+
+    rows = enrolments.build_inactive(enrolments.EnrolmentInputs(Source(spark, source_dir)), _shortnames(spark, source_dir), prepare=parameters)
+    # the course's name is the only value that members leave open
+    return rows.select("endpoint", "IdCommunity", "Id_Path", "block_id", "param", F.coalesce("value", "shortname").alias("value"))
 
 
 def attendance_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
